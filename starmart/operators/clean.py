@@ -75,13 +75,27 @@ def positive_quantities(df: DataFrame, column: str = "Quantity") -> DataFrame:
     return df.withColumn(column, lenient_int(column)).filter(F.col(column) > 0)
 
 
+def clean_customer_rows(df: DataFrame) -> DataFrame:
+    """The silver customer rules that act on one row: email, country and dates."""
+    return standardize_dates(canonical_countries(normalize_emails(df)), ["DOB", "RegistrationDate"])
+
+
+def clean_product_rows(df: DataFrame) -> DataFrame:
+    """The silver product rules that act on one row: prices read and brand defaulted."""
+    return default_brands(clean_prices(df))
+
+
+def clean_order_rows(df: DataFrame) -> DataFrame:
+    """The silver order rules that act on one row: keys present, quantity above 0, ISO date."""
+    df = positive_quantities(require_keys(df, ["CustomerID", "ProductID"]))
+    return standardize_dates(df, ["OrderDate"]).select(*ORDER_COLUMNS)
+
+
 def silver_customers(bronze: DataFrame) -> DataFrame:
     """One typed row per CustomerID: the latest landed record, email and country normalised."""
     df = require_keys(bronze, ["CustomerID"])
     df = latest_per_key(df, "CustomerID", list(CUSTOMER_COLUMNS))
-    df = normalize_emails(df)
-    df = canonical_countries(df)
-    return standardize_dates(df, ["DOB", "RegistrationDate"])
+    return clean_customer_rows(df)
 
 
 def silver_products(bronze: DataFrame) -> DataFrame:
@@ -92,8 +106,7 @@ def silver_products(bronze: DataFrame) -> DataFrame:
     """
     df = require_keys(bronze, ["ProductID"])
     df = latest_per_key(df, "ProductID", list(PRODUCT_COLUMNS))
-    df = clean_prices(df)
-    return default_brands(df)
+    return clean_product_rows(df)
 
 
 def silver_orders(bronze: DataFrame) -> DataFrame:
@@ -104,7 +117,4 @@ def silver_orders(bronze: DataFrame) -> DataFrame:
     ``distinct`` is a hash aggregate with a map-side step, so a hot customer
     or product never lands in one task whole.
     """
-    df = require_keys(bronze, ["CustomerID", "ProductID"])
-    df = positive_quantities(df)
-    df = standardize_dates(df, ["OrderDate"])
-    return df.select(*ORDER_COLUMNS).distinct()
+    return clean_order_rows(bronze).distinct()

@@ -22,11 +22,9 @@ def dense_keys(df: DataFrame, key: str, out: str, suffix_chars: int = 3, start:
     string order, and with N keys of one layout each bucket holds at most
     ``10 ** suffix_chars`` digit keys.
     """
-    width = df.agg(F.max(F.length(key)).alias("_width"))
-    bucketed = (df.crossJoin(F.broadcast(width))
-                  .withColumn("_bucket", F.substring(F.col(key), F.lit(1),
-                                                     F.greatest(F.col("_width") - suffix_chars, F.lit(1))))
-                  .drop("_width"))
+    width = df.agg(F.max(F.length(key))).scalar()
+    prefix = F.greatest(F.coalesce(width, F.lit(0)) - F.lit(suffix_chars), F.lit(1))
+    bucketed = df.withColumn("_bucket", F.substring(F.col(key), F.lit(1), prefix))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

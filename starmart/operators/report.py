@@ -132,13 +132,12 @@ def top_customers(facts: DataFrame, metric: str = "Revenue", limit: int = 10,
 def by_status(facts: DataFrame, filters: Mapping[str, Any] | None = None) -> DataFrame:
     """Line count per Status with its percentage of all selected lines (NULL statuses included)."""
     lines = select_lines(facts, filters)
-    total = lines.agg(F.count(F.lit(1)).alias("_total"))
+    total = lines.agg(F.count(F.lit(1))).scalar()
     grouped = (lines.where(F.col("Status").isNotNull())
                     .groupBy(F.col("Status").alias("label"))
                     .agg(F.count(F.lit(1)).cast("bigint").alias("orders")))
     out = ranked(grouped, [F.col("orders").desc(), F.col("label").asc()])
-    out = out.crossJoin(F.broadcast(total))
-    pct = F.try_divide(F.col("orders").cast("double") * F.lit(100.0), F.col("_total").cast("double"))
+    pct = F.try_divide(F.col("orders").cast("double") * F.lit(100.0), total.cast("double"))
     return out.select("rank", "label", "orders", pct.alias("pct"))
 
 
@@ -155,13 +154,16 @@ def monthly_trend(facts: DataFrame, metric: str = "Revenue",
 
 def share_of_total(facts: DataFrame, dimension: str, metric: str = "Revenue",
                    limit: int | None = None, filters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Each label's percentage of the selection's metric total; NULL when the total is 0."""
+    """Each label's percentage of the selection's metric total; NULL when the total is 0.
+
+    The total is a scalar subquery over the same selection, including lines
+    whose label is NULL.
+    """
     lines = select_lines(facts, filters)
-    total = lines.agg(F.sum(metric_column(metric)).cast(MONEY_SUM).alias("_total"))
+    total = lines.agg(F.sum(metric_column(metric)).cast(MONEY_SUM)).scalar()
     parts = ranked_breakdown(facts, dimension, metric, limit, filters)
-    share = F.when(F.col("_total") != 0,
-                   F.col("value").cast("double") * F.lit(100.0) / F.col("_total").cast("double"))
-    return parts.crossJoin(F.broadcast(total)).select("rank", "label", "value", share.alias("share"))
+    share = F.when(total != 0, F.col("value").cast("double") * F.lit(100.0) / total.cast("double"))
+    return parts.select("rank", "label", "value", share.alias("share"))
 
 
 def selection_coverage(facts: DataFrame, filters: Mapping[str, Any] | None = None) -> DataFrame:
@@ -271,3 +273,93 @@ def report_cube(facts: DataFrame, filters: Mapping[str, Any] | None = None) -> D
         label = F.when(F.col(f"_g_{g}") == 0, F.col(g)).otherwise(label)
     return cube.select(name.alias("grouping"), label.alias("label"), "revenue", "profit",
                        "quantity", "orders")
+
+
+def _visual_sums(lines: DataFrame, key: Column) -> DataFrame:
+    return lines.groupBy(key).agg(
+        F.sum("Revenue").cast(MONEY_SUM).alias("revenue_gbp"),
+        F.sum("Profit").cast(MONEY_SUM).alias("profit_gbp"),
+        F.sum("Quantity").cast("bigint").alias("quantity"),
+        F.count(F.lit(1)).cast("bigint").alias("orders"))
+
+
+# The report's visuals: name, label column and the top-k kept (None keeps all).
+SUMMARY_VISUALS = (
+    ("brand", "Brand", 10), ("category", "Category", None), ("city", "City", 10),
+    ("gender", "Gender", None), ("payment", "PaymentMethod", None), ("status", "Status", None),
+)
+SUMMARY_COLUMNS = ("visual", "rank", "label", "revenue_gbp", "profit_gbp", "quantity", "orders")
+
+
+def report_summary(facts: DataFrame, filters: Mapping[str, Any] | None = None) -> DataFrame:
+    """The eight visuals of the report as one table of revenue, profit, quantity and lines per label.
+
+    The ranked visuals order by revenue, ties by label (by key for
+    customers); months run oldest first and are labelled like 'March 2024'.
+    """
+    lines = select_lines(facts, filters)
+    parts = []
+    for visual, column, limit in SUMMARY_VISUALS:
+        sums = _visual_sums(lines.where(F.col(column).isNotNull()), F.col(column).alias("label"))
+        out = ranked(sums, [F.col("revenue_gbp").desc(), F.col("label").asc()], limit)
+        parts.append(out.withColumn("visual", F.lit(visual)).select(*SUMMARY_COLUMNS))
+    customers = lines.groupBy("CustomerKey").agg(
+        F.sum("Revenue").cast(MONEY_SUM).alias("revenue_gbp"),
+        F.sum("Profit").cast(MONEY_SUM).alias("profit_gbp"),
+        F.sum("Quantity").cast("bigint").alias("quantity"),
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.max("CustomerName").alias("_name")).where(F.col("CustomerKey").isNotNull())
+    top = top_rows(customers, [F.col("revenue_gbp").desc(), F.col("CustomerKey").asc()], 10)
+    label = F.coalesce(F.col("_name"), F.concat(F.lit("Customer "), F.col("CustomerKey").cast("string")))
+    parts.append(top.select(F.lit("customer").alias("visual"), "rank", label.alias("label"),
+                            "revenue_gbp", "profit_gbp", "quantity", "orders"))
+    dated = lines.where(F.col("Year").isNotNull() & F.col("Month").isNotNull())
+    months = _visual_sums(dated, F.make_date("Year", "Month", F.lit(1)).alias("_month"))
+    month_rank = F.dense_rank().over(Window.orderBy("_month")).cast("int")
+    parts.append(months.select(F.lit("month").alias("visual"), month_rank.alias("rank"),
+                               F.date_format("_month", "MMMM yyyy").alias("label"),
+                               "revenue_gbp", "profit_gbp", "quantity", "orders"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def executive_report(facts: DataFrame, metric: str = "Revenue",
+                     filters: Mapping[str, Any] | None = None) -> DataFrame:
+    """Headline KPIs and the nine series of the report for one selection, in long form.
+
+    Columns: section, rank, label, value (double), orders.  KPI rows have
+    section 'kpi' and the KPI name as label.  Series rows carry the chosen
+    metric: brand, city, customer and customer_name are top ten; category,
+    gender, payment and status are complete; month runs oldest first.
+    """
+    kpis = kpi_summary(facts, filters)
+    names = ("revenue", "profit", "quantity", "orders", "customers", "products", "aov", "margin")
+    kpi_rows = kpis.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("label"), F.col(n).cast("double").alias("value")) for n in names]))
+        .alias("k")).select(F.lit("kpi").alias("section"), F.lit(None).cast("int").alias("rank"),
+                            "k.label", "k.value", F.lit(None).cast("bigint").alias("orders"))
+    series = [
+        ("brand", "Brand", 10), ("category", "Category", None), ("city", "City", 10),
+        ("gender", "Gender", None), ("payment", "PaymentMethod", None),
+        ("customer_name", "CustomerName", 10),
+    ]
+    out = kpi_rows
+    for section, dim, limit in series:
+        part = ranked_breakdown(facts, dim, metric, limit, filters)
+        out = out.unionByName(part.select(F.lit(section).alias("section"), "rank", "label",
+                                          F.col("value").cast("double").alias("value"), "orders"))
+    cust = top_customers(facts, metric, 10, filters)
+    out = out.unionByName(cust.select(F.lit("customer").alias("section"), "rank", "label",
+                                      F.col("value").cast("double").alias("value"), "orders"))
+    status = by_status(facts, filters)
+    out = out.unionByName(status.select(F.lit("status").alias("section"), "rank", "label",
+                                        F.col("pct").alias("value"), "orders"))
+    trend = monthly_trend(facts, metric, filters)
+    out = out.unionByName(trend.select(
+        F.lit("month").alias("section"),
+        F.dense_rank().over(Window.orderBy("month_start")).cast("int").alias("rank"),
+        F.date_format("month_start", "yyyy-MM").alias("label"),
+        F.col("value").cast("double").alias("value"), "orders"))
+    return out

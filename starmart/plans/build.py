@@ -12,7 +12,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import clean, star
+from starmart.operators import clean, merge, quality, star
 from starmart.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
 from starmart.sources import Workspace, read_raw, write_table
 
@@ -21,6 +21,7 @@ RAW_TABLES = {
     "products": ("bronze_products", PRODUCT_COLUMNS),
     "orders": ("bronze_orders", ORDER_COLUMNS),
 }
+PRODUCTS_V2_TABLE = "bronze_products_v2"
 
 
 def raw_path(source_dir: str, table: str) -> str:
@@ -48,6 +49,10 @@ class RetailBuild:
     def bronze(self, entity: str) -> DataFrame:
         return read_bronze(self.spark, self.source_dir, entity)
 
+    def raw_table(self, table: str) -> DataFrame:
+        """A raw table exactly as stored, with whatever columns it has."""
+        return self.spark.read.parquet(raw_path(self.source_dir, table))
+
     def _stored(self, name: str, build) -> DataFrame:
         with self._lock:
             if name not in self._tables:
@@ -81,6 +86,15 @@ class RetailBuild:
             self.fact_sales(), self.dim_product(), self.dim_customer(), self.dim_date()))
 
 
+    def order_rejects(self) -> DataFrame:
+        """The quarantine table: raw order lines silver drops, with the reason."""
+        return self._stored("quarantine/orders", lambda: quality.order_rejects(self.bronze("orders")))
+
+    def current_order_lines(self) -> DataFrame:
+        return self._stored("silver/current_orders",
+                            lambda: merge.current_order_lines(self.bronze("orders")))
+
+
 _BUILDS: dict[tuple[str, str], RetailBuild] = {}
 _BUILDS_LOCK = threading.Lock()
 

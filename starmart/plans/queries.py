@@ -12,9 +12,13 @@ operators in ``starmart.operators.report`` take both as arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.operators import report
-from starmart.plans.build import shared_build
+from starmart.operators import clean, encode, gate, merge, quality, report
+from starmart.plans import publish, refresh
+from starmart.plans.build import PRODUCTS_V2_TABLE, shared_build
+from starmart.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
+from starmart.sources import VersionedTable, Workspace, write_table
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,7 +130,6 @@ def report_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def city_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines of the city with the most lines, typed in upper case with stray spaces."""
-    from pyspark.sql import functions as F
     facts = _facts(spark, source_dir)
     busiest = (facts.where(F.col("City").isNotNull()).groupBy("City").count()
                     .orderBy(F.desc("count"), "City").limit(1).collect())
@@ -140,3 +143,128 @@ def approx_kpi_distincts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.approx_monthly_customers(_facts(spark, source_dir))
+
+
+# Data quality -----------------------------------------------------------------
+
+def order_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order lines that silver drops, with the reason, as stored in the quarantine table."""
+    return shared_build(spark, source_dir).order_rejects()
+
+
+def fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = shared_build(spark, source_dir)
+    return quality.fact_rejects(b.silver_orders(), b.dim_product(), b.dim_customer())
+
+
+def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = shared_build(spark, source_dir)
+    return quality.check_references(b.silver_orders(), b.silver_customers(), b.silver_products())
+
+
+def find_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = shared_build(spark, source_dir)
+    return quality.find_duplicates(b.bronze("customers"), b.bronze("products"), b.bronze("orders"))
+
+
+def validate_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw table, the later product feed included, against its declared schema."""
+    b = shared_build(spark, source_dir)
+    checks = [("bronze_customers", "customers"), ("bronze_products", "products"),
+              (PRODUCTS_V2_TABLE, "products"), ("bronze_orders", "orders")]
+    out = None
+    for table, entity in checks:
+        columns, types = quality.DECLARED_SCHEMAS[entity]
+        part = quality.validate_schema(b.raw_table(table), table, columns, types)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def gold_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three gold checks over the built fact and product dimension; raises when one fails."""
+    b = shared_build(spark, source_dir)
+    checks = gate.gold_checks(b.fact_sales(), b.dim_product())
+    gate.enforce(checks)
+    return checks
+
+
+# Merging and recovery ---------------------------------------------------------
+
+def conform_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = shared_build(spark, source_dir)
+    return merge.conform_products(b.raw_table("bronze_products"), b.raw_table(PRODUCTS_V2_TABLE))
+
+
+def upsert_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both product feeds upserted, batch by batch, into a versioned silver products table."""
+    b = shared_build(spark, source_dir)
+    store = VersionedTable(spark, b.workspace.table_path("silver/products_merged"))
+    state = store.latest()
+    for table in ("bronze_products", PRODUCTS_V2_TABLE):
+        batch = merge.conform_products(b.raw_table(table))
+        state = store.commit(merge.merge_latest(state, batch, "ProductID", PRODUCT_COLUMNS))
+    return clean.clean_product_rows(state).select(*PRODUCT_COLUMNS)
+
+
+def current_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shared_build(spark, source_dir).current_order_lines()
+
+
+def recover_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = shared_build(spark, source_dir)
+    return merge.recover_dates(b.raw_table("bronze_orders").select("OrderID", "OrderDate", "_ingested_at"))
+
+
+# Refresh entry points ---------------------------------------------------------
+
+def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_silver(spark, source_dir, Workspace(spark).path)
+
+
+def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Workspace(spark).path
+    refresh.refresh_silver(spark, source_dir, lake)
+    return refresh.refresh_gold(spark, lake)
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_all(spark, source_dir, Workspace(spark).path)
+
+
+# Publishing and exports -------------------------------------------------------
+
+def sink_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = shared_build(spark, source_dir)
+    return publish.partition_counts(b.analytics_facts(), b.workspace.table_path("serving/analytics_by_month"))
+
+
+def land_bronze_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = ("bronze_customers", "bronze_products", PRODUCTS_V2_TABLE, "bronze_orders")
+    return publish.land_files(spark, source_dir, Workspace(spark).table_path("landing"), tables)
+
+
+def export_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines paid by credit card, exported as CSV."""
+    b = shared_build(spark, source_dir)
+    facts = b.analytics_facts()
+    return publish.export_selection(facts, Workspace(spark).table_path("exports/selection"),
+                                    {"PaymentMethod": "Credit Card"})
+
+
+def export_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = shared_build(spark, source_dir)
+    return publish.export_summary(b.analytics_facts(), Workspace(spark).table_path("exports/summary"))
+
+
+def encoded_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The coded fact, written with its lookup table beside it."""
+    b = shared_build(spark, source_dir)
+    facts = b.analytics_facts()
+    codes = {k: write_table(v, b.workspace.table_path(f"encoded/codes/{k}"))
+             for k, v in encode.code_tables(facts).items()}
+    write_table(encode.code_lookup(facts, codes), b.workspace.table_path("encoded/lookup"))
+    return write_table(encode.encoded_facts(facts, codes), b.workspace.table_path("encoded/facts"))
+
+
+def executive_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report.executive_report(_facts(spark, source_dir), "Revenue")

@@ -8,9 +8,12 @@ from starmart.sources.tables import (
     land_parquet,
     land_jsonl,
     read_landed_csv,
+    read_csv,
+    text_schema,
     write_csv,
     write_partitioned,
 )
+from starmart.sources.versioned import VersionedTable
 from starmart.sources.workspace import Workspace, workspace_root
 
 __all__ = [
@@ -21,8 +24,11 @@ __all__ = [
     "land_parquet",
     "land_jsonl",
     "read_landed_csv",
+    "read_csv",
+    "text_schema",
     "write_csv",
     "write_partitioned",
+    "VersionedTable",
     "Workspace",
     "workspace_root",
 ]

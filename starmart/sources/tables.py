@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.schemas import LANDING_COLUMNS
 
@@ -35,18 +36,27 @@ def write_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+def write_partitioned(df: DataFrame, path: str, columns: Sequence[str],
+                      files_per_partition: int = 4) -> DataFrame:
     """Write one folder per value of ``columns`` so that filters on them skip whole folders.
 
-    Rows are first shuffled on the partition columns, so each folder gets few,
-    large files instead of one small file per task.
+    Rows are shuffled on the partition columns plus a hash bucket of the
+    whole row, so each folder gets at most ``files_per_partition`` large
+    files, written by as many tasks: one busy value, such as a peak month,
+    is never written by a single task.  A rewrite replaces every earlier
+    folder, including values that no longer occur.
     """
     cols = list(columns)
-    (df.repartition(*cols).write.mode("overwrite").partitionBy(*cols)
+    bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_partition))
+    (df.repartition(*[F.col(c) for c in cols], bucket).write.mode("overwrite")
+       .option("partitionOverwriteMode", "static").partitionBy(*cols)
        .option("compression", "snappy").parquet(path))
     return df.sparkSession.read.parquet(path)
 
 
+# Landing times keep their microseconds in text formats.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # CSV options that keep text exactly: no trimming, quotes doubled as in RFC 4180.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -55,7 +65,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
+    "emptyValue": "",
+    "timestampFormat": TIMESTAMP_FORMAT,
 }
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -65,6 +76,7 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "mode": "PERMISSIVE",
+    "timestampFormat": TIMESTAMP_FORMAT,
 }
 
 
@@ -78,20 +90,37 @@ def land_csv(df: DataFrame, path: str) -> None:
 
 
 def land_parquet(df: DataFrame, path: str) -> None:
-    """Land a raw table as Parquet, every column as text."""
+    """Land a raw table as Parquet, every column but the landing time as text."""
     _as_text(df).write.mode("overwrite").parquet(path)
 
 
 def land_jsonl(df: DataFrame, path: str) -> None:
     """Land a raw table as JSON Lines, keeping NULL fields."""
-    _as_text(df).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    (_as_text(df).write.mode("overwrite").option("ignoreNullFields", "false")
+       .option("timestampFormat", TIMESTAMP_FORMAT).json(path))
 
 
-def read_landed_csv(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
-    """Read landed CSV by header name, every requested column as text, without inference."""
+def read_landed_csv(spark: SparkSession, path: str, columns: Iterable[str],
+                    timestamps: Iterable[str] = ("_ingested_at",)) -> DataFrame:
+    """Read landed CSV by header name: every column as text, bar ``timestamps``; no inference."""
     df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
+    stamps = set(timestamps)
+    return df.select(*[F.col(f"`{c}`").cast("timestamp" if c in stamps else "string").alias(c)
+                       for c in columns])
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV written by ``write_csv`` with a declared schema."""
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+
+
+def text_schema(df: DataFrame) -> T.StructType:
+    """``df``'s schema with every column text, except timestamps, which stay timestamps."""
+    return T.StructType([T.StructField(f.name, f.dataType if isinstance(f.dataType, T.TimestampType)
+                                       else T.StringType()) for f in df.schema.fields])
 
 
 def _as_text(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    """Every column as text, except timestamps, which keep their type."""
+    return df.select(*[F.col(f"`{f.name}`") if isinstance(f.dataType, T.TimestampType)
+                       else F.col(f"`{f.name}`").cast("string").alias(f.name) for f in df.schema.fields])
