@@ -58,11 +58,13 @@ def order_rejects(bronze: DataFrame, chunk: int = 100_000) -> DataFrame:
     return invalid.unionByName(copies.withColumn("reason", F.lit(DUPLICATE)))
 
 
-def explode_counts(groups: DataFrame, count, chunk: int = 100_000) -> DataFrame:
+def explode_counts(groups: DataFrame, count, chunk: int = 100_000,
+                   with_index: str | None = None) -> DataFrame:
     """One output row per unit of ``count`` for each group row.
 
     Counts are first split into chunk ranges, the ranges are spread over
-    tasks by a round-robin repartition, and only then expanded.
+    tasks by a round-robin repartition, and only then expanded.  With
+    ``with_index`` each output row also carries its number, 1 to count.
     """
     n = groups.withColumn("_k", count.cast("bigint"))
     starts = n.withColumn("_start", F.explode(F.sequence(F.lit(0).cast("bigint"),
@@ -70,6 +72,8 @@ def explode_counts(groups: DataFrame, count, chunk: int = 100_000) -> DataFrame:
     spread = starts.repartition(starts.sparkSession.sparkContext.defaultParallelism)
     end = F.least(F.col("_start") + F.lit(chunk), F.col("_k")) - 1
     expanded = spread.withColumn("_i", F.explode(F.sequence(F.col("_start"), end)))
+    if with_index:
+        expanded = expanded.withColumn(with_index, F.col("_i") + 1)
     return expanded.drop("_k", "_start", "_i")
 
 

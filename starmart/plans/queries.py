@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import clean, encode, gate, merge, quality, report
+from starmart.operators import clean, encode, faults, gate, merge, quality, report
 from starmart.plans import publish, refresh
 from starmart.plans.build import PRODUCTS_V2_TABLE, shared_build
 from starmart.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
@@ -268,3 +268,47 @@ def encoded_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def executive_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.executive_report(_facts(spark, source_dir), "Revenue")
+
+
+# Fault injection (default rates, seed 42) ------------------------------------
+
+FAULT_SEED = 42
+
+
+def inject_missing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return faults.inject_missing(shared_build(spark, source_dir).raw_table("bronze_customers"),
+                                 seed=FAULT_SEED)
+
+
+def corrupt_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return faults.corrupt_dates(shared_build(spark, source_dir).raw_table("bronze_orders"), seed=FAULT_SEED)
+
+
+def corrupt_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    return faults.corrupt_emails(shared_build(spark, source_dir).raw_table("bronze_customers"),
+                                 seed=FAULT_SEED)
+
+
+def corrupt_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return faults.corrupt_prices(shared_build(spark, source_dir).raw_table("bronze_products"),
+                                 seed=FAULT_SEED)
+
+
+def inject_markup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return faults.inject_markup(shared_build(spark, source_dir).raw_table("bronze_products"),
+                                seed=FAULT_SEED)
+
+
+def inject_emoji(spark: SparkSession, source_dir: str) -> DataFrame:
+    return faults.inject_emoji(shared_build(spark, source_dir).raw_table("bronze_products"),
+                               seed=FAULT_SEED)
+
+
+def negate_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return faults.negate_quantities(shared_build(spark, source_dir).raw_table("bronze_orders"),
+                                    seed=FAULT_SEED)
+
+
+def inject_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return faults.inject_duplicates(shared_build(spark, source_dir).raw_table("bronze_orders"),
+                                    seed=FAULT_SEED)
