@@ -60,13 +60,13 @@ def order_rejects(bronze: DataFrame, chunk: int = 100_000) -> DataFrame:
 
 def explode_counts(groups: DataFrame, count, chunk: int = 100_000,
                    with_index: str | None = None) -> DataFrame:
-    """One output row per unit of ``count`` for each group row.
+    """One output row per unit of ``count`` for each group row; counts of 0 or less give none.
 
     Counts are first split into chunk ranges, the ranges are spread over
     tasks by a round-robin repartition, and only then expanded.  With
     ``with_index`` each output row also carries its number, 1 to count.
     """
-    n = groups.withColumn("_k", count.cast("bigint"))
+    n = groups.withColumn("_k", count.cast("bigint")).where(F.col("_k") > 0)
     starts = n.withColumn("_start", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                            F.col("_k") - 1, F.lit(chunk).cast("bigint"))))
     spread = starts.repartition(starts.sparkSession.sparkContext.defaultParallelism)
