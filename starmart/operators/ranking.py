@@ -42,6 +42,22 @@ def rank_all(df: DataFrame, order: Sequence[Column], out: str = "rank",
                     .drop("_range", "_offset", "_rn"))
 
 
+def rank_within(df: DataFrame, group: str, groups: Sequence[str], order: Sequence[Column],
+                out: str = "rank") -> DataFrame:
+    """Number rows 1..n inside each value of ``group`` by ``order``, for a known list of groups.
+
+    One distributed ``rank_all`` over (group, order), then each group's
+    first global number is subtracted; the table of firsts has one row per
+    entry of ``groups``, so broadcasting it is bounded.
+    """
+    position = F.array_position(F.array(*[F.lit(g) for g in groups]), F.col(group))
+    numbered = rank_all(df.withColumn("_grp", position), [F.col("_grp").asc(), *order], "_global")
+    firsts = numbered.groupBy("_grp").agg(F.min("_global").alias("_first"))
+    return (numbered.join(F.broadcast(firsts), "_grp")
+                    .withColumn(out, (F.col("_global") - F.col("_first") + F.lit(1)).cast("int"))
+                    .drop("_grp", "_global", "_first"))
+
+
 def ranked(df: DataFrame, order: Sequence[Column], limit: int | None = None,
            out: str = "rank") -> DataFrame:
     """``top_rows`` when a limit is given, else ``rank_all``."""

@@ -14,8 +14,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.ranking import ranked, top_rows
+from starmart.operators.ranking import rank_within, ranked, top_rows
 from starmart.schemas import FILTER_COLUMNS, METRICS, MONEY_SUM, MONTH_NAMES
+from starmart.sources.workspace import workspace_root
 
 DIMENSIONS = ("Category", "Brand", "PaymentMethod", "Gender", "Status", "City", "CustomerName")
 
@@ -325,6 +326,51 @@ def report_summary(facts: DataFrame, filters: Mapping[str, Any] | None = None) -
     return out
 
 
+# The report's nine series: section, limit (None keeps every label).
+REPORT_SERIES = (
+    ("brand", 10), ("category", None), ("city", 10), ("gender", None), ("payment", None),
+    ("status", None), ("customer", 10), ("customer_name", 10), ("month", None),
+)
+
+
+def _series_sums(lines: DataFrame, metric: str) -> DataFrame:
+    """(section, label, _key, value, orders) for every series label and the total, in one aggregate.
+
+    Grouping sets expand each selected line once per series before the
+    map-side partial aggregate, so the selection is scanned once.  ``_key``
+    is the tie-break: the label, or the zero-padded key for customers.
+    """
+    labelled = lines.select(
+        F.col("Brand").alias("brand"), F.col("Category").alias("category"), F.col("City").alias("city"),
+        F.col("Gender").alias("gender"), F.col("PaymentMethod").alias("payment"),
+        F.col("Status").alias("status"), F.col("CustomerKey").alias("customer"),
+        F.col("CustomerName").alias("customer_name"),
+        F.when(F.col("Year").isNotNull() & F.col("Month").isNotNull(),
+               F.make_date("Year", "Month", F.lit(1))).alias("month"),
+        metric_column(metric).alias("_m"), F.col("CustomerName").alias("_name"))
+    keys = [name for name, _ in REPORT_SERIES]
+    sums = labelled.groupingSets([[]] + [[k] for k in keys], *keys).agg(
+        F.sum("_m").cast(MONEY_SUM).alias("value"),
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.max("_name").alias("_name"),
+        *[F.grouping(k).alias(f"_g_{k}") for k in keys])
+    section, label, key = F.lit("total"), F.lit(None).cast("string"), F.lit(None).cast("string")
+    for k in reversed(keys):
+        active = F.col(f"_g_{k}") == 0
+        section = F.when(active, F.lit(k)).otherwise(section)
+        if k == "customer":
+            text = F.coalesce(F.col("_name"), F.concat(F.lit("Customer "), F.col(k).cast("string")))
+            sort = F.lpad(F.col(k).cast("string"), 20, "0")
+        elif k == "month":
+            text = sort = F.date_format(F.col(k), "yyyy-MM")
+        else:
+            text = sort = F.col(k)
+        label = F.when(active, text).otherwise(label)
+        key = F.when(active, sort).otherwise(key)
+    return sums.select(section.alias("section"), label.alias("label"), key.alias("_key"),
+                       "value", "orders")
+
+
 def executive_report(facts: DataFrame, metric: str = "Revenue",
                      filters: Mapping[str, Any] | None = None) -> DataFrame:
     """Headline KPIs and the nine series of the report for one selection, in long form.
@@ -333,33 +379,46 @@ def executive_report(facts: DataFrame, metric: str = "Revenue",
     section 'kpi' and the KPI name as label.  Series rows carry the chosen
     metric: brand, city, customer and customer_name are top ten; category,
     gender, payment and status are complete; month runs oldest first.
+    Status rows rank by line count and carry their percentage of selected
+    lines as value.  Ties go by label, customers by key.
+
+    The KPIs are one aggregate and the series one grouping-sets aggregate,
+    checkpointed to the shared folder, so the selection is read twice in
+    all; each series is then ranked from the small aggregated table.
     """
+    lines = select_lines(facts, filters)
     kpis = kpi_summary(facts, filters)
     names = ("revenue", "profit", "quantity", "orders", "customers", "products", "aov", "margin")
     kpi_rows = kpis.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("label"), F.col(n).cast("double").alias("value")) for n in names]))
         .alias("k")).select(F.lit("kpi").alias("section"), F.lit(None).cast("int").alias("rank"),
                             "k.label", "k.value", F.lit(None).cast("bigint").alias("orders"))
-    series = [
-        ("brand", "Brand", 10), ("category", "Category", None), ("city", "City", 10),
-        ("gender", "Gender", None), ("payment", "PaymentMethod", None),
-        ("customer_name", "CustomerName", 10),
-    ]
-    out = kpi_rows
-    for section, dim, limit in series:
-        part = ranked_breakdown(facts, dim, metric, limit, filters)
-        out = out.unionByName(part.select(F.lit(section).alias("section"), "rank", "label",
-                                          F.col("value").cast("double").alias("value"), "orders"))
-    cust = top_customers(facts, metric, 10, filters)
-    out = out.unionByName(cust.select(F.lit("customer").alias("section"), "rank", "label",
-                                      F.col("value").cast("double").alias("value"), "orders"))
-    status = by_status(facts, filters)
-    out = out.unionByName(status.select(F.lit("status").alias("section"), "rank", "label",
-                                        F.col("pct").alias("value"), "orders"))
-    trend = monthly_trend(facts, metric, filters)
-    out = out.unionByName(trend.select(
-        F.lit("month").alias("section"),
-        F.dense_rank().over(Window.orderBy("month_start")).cast("int").alias("rank"),
-        F.date_format("month_start", "yyyy-MM").alias("label"),
-        F.col("value").cast("double").alias("value"), "orders"))
+    workspace_root(facts.sparkSession)
+    sums = _series_sums(lines, metric).checkpoint(eager=True)
+    total_lines = sums.where(F.col("section") == "total").select("orders").scalar()
+    labelled = sums.where((F.col("section") != "total") & F.col("_key").isNotNull())
+    is_status = F.col("section") == F.lit("status")
+    out_value = F.when(is_status, F.try_divide(F.col("orders").cast("double") * F.lit(100.0),
+                                               total_lines.cast("double"))
+                       ).otherwise(F.col("value").cast("double"))
+    columns = ["section", "rank", "label", out_value.alias("value"), "orders"]
+    parts = [kpi_rows]
+    order = [F.col("value").desc(), F.col("_key").asc()]
+    for section, limit in REPORT_SERIES:
+        if limit is not None:
+            parts.append(top_rows(labelled.where(F.col("section") == section), order, limit)
+                         .select(*columns))
+    complete = [s for s, limit in REPORT_SERIES if limit is None and s != "month"]
+    sort_value = F.when(is_status, F.col("orders").cast("decimal(38,2)")).otherwise(
+        F.col("value").cast("decimal(38,2)"))
+    ranked_parts = rank_within(labelled.where(F.col("section").isin(*complete))
+                               .withColumn("_v", sort_value),
+                               "section", complete, [F.col("_v").desc(), F.col("_key").asc()])
+    parts.append(ranked_parts.select(*columns))
+    months = labelled.where(F.col("section") == "month")
+    parts.append(months.withColumn("rank", F.row_number().over(Window.orderBy("_key")).cast("int"))
+                       .select(*columns))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
