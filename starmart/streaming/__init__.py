@@ -4,7 +4,10 @@ Each job reads a landing folder as a file stream and applies every
 micro-batch with ``foreachBatch``.  A batch's output goes to a folder named
 by its batch id and is written with overwrite, so when Spark replays the
 last batch after a restart (its input files are fixed in the checkpoint's
-offset log) it rewrites the same folder: nothing is lost or repeated.
+offset log, its state in the state store's versions) it rewrites the same
+folder: nothing is lost or repeated.  Duplicate lines and the latest record
+per customer are kept in Spark's state store, so a micro-batch never reads
+back the history it appended.
 """
 
 from starmart.streaming.jobs import (

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators import clean, merge, star
+from starmart.operators import clean, star
 from starmart.schemas import CUSTOMER_COLUMNS, MONEY_SUM, ORDER_COLUMNS, SILVER_CUSTOMER_SCHEMA
-from starmart.sources import VersionedTable
 
 BATCH_COLUMN = "batch"
 
@@ -25,45 +24,10 @@ def read_landing(spark: SparkSession, landing_dir: str, columns, files_per_batch
                  .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, root):
-        return None
-    df = spark.read.parquet(root)
-    return df.where(F.col(BATCH_COLUMN) < F.lit(batch_id)).drop(BATCH_COLUMN)
-
-
-def new_order_lines(batch: DataFrame, silver_root: str, batch_id: int) -> DataFrame:
-    """This batch's cleaned, distinct lines that no earlier batch appended.
-
-    The anti-join reads earlier batch folders only, so a replayed batch
-    compares against the same rows as its first run.
-    """
-    lines = clean.clean_order_rows(batch).distinct()
-    earlier = _earlier_batches(batch.sparkSession, silver_root, batch_id)
-    if earlier is None:
-        return lines
-    return _anti_join_null_safe(lines, earlier, ORDER_COLUMNS)
-
-
-def _anti_join_null_safe(left: DataFrame, right: DataFrame, columns) -> DataFrame:
-    """Rows of ``left`` equal to no row of ``right``, NULL matching NULL (OrderDate may be NULL)."""
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return left.join(right, cond, "left_anti")
-
-
 def silver_orders_table(spark: SparkSession, silver_root: str) -> DataFrame:
     """The streamed silver order lines: every batch folder together."""
     return spark.read.parquet(silver_root).drop(BATCH_COLUMN).select(*ORDER_COLUMNS)
@@ -74,19 +38,26 @@ def run_silver_orders(spark: SparkSession, landing_dir: str, silver_root: str, c
                       totals_root: str | None = None) -> DataFrame:
     """Clean landed order lines into ``silver_root`` until the landing folder is drained.
 
+    Equal cleaned lines are merged by the stateful ``dropDuplicates`` on the
+    seven order columns: the state store, hash-partitioned across tasks and
+    saved with the checkpoint, remembers every line already appended, so a
+    batch is checked against earlier ones by key lookups instead of by
+    reading back what was written.  The state holds one entry per distinct
+    line; on a cluster use the RocksDB state store provider.
+
     With ``priced`` = (dim_product, dim_customer) and ``totals_root``, each
     batch also writes its new lines' per-day totals there (see ``sales_by_day``).
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_order_lines(batch, silver_root, batch_id)
         written_path = _batch_path(silver_root, batch_id)
-        fresh.write.mode("overwrite").parquet(written_path)
+        batch.write.mode("overwrite").parquet(written_path)
         if priced is not None and totals_root is not None:
             written = spark.read.parquet(written_path)
             day_totals(written, *priced).write.mode("overwrite").parquet(_batch_path(totals_root, batch_id))
 
-    query = (read_landing(spark, landing_dir, ORDER_COLUMNS, files_per_batch)
+    lines = clean.clean_order_rows(read_landing(spark, landing_dir, ORDER_COLUMNS, files_per_batch))
+    query = (lines.dropDuplicates(list(ORDER_COLUMNS))
              .writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -126,35 +97,43 @@ def run_sales_by_day(spark: SparkSession, landing_dir: str, products: DataFrame,
     return sales_by_day(spark, f"{root}/day_totals")
 
 
-CUSTOMER_STATE_COLUMNS = list(CUSTOMER_COLUMNS)
-
-
-def silver_customers_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The silver customers table from the latest state version."""
-    state = VersionedTable(spark, state_root).latest()
-    if state is None:
+def silver_customers_state(spark: SparkSession, changes_root: str) -> DataFrame:
+    """The silver customers table: the latest landed record per key over the whole change log."""
+    if not _exists(spark, changes_root):
         return spark.createDataFrame([], SILVER_CUSTOMER_SCHEMA)
-    return clean.clean_customer_rows(state.drop("_ingested_at")).select(*CUSTOMER_COLUMNS)
+    changes = spark.read.parquet(changes_root).drop(BATCH_COLUMN)
+    latest = clean.latest_per_key(changes, "CustomerID", ["CustomerID", "_ingested_at", *CUSTOMER_COLUMNS[1:]])
+    return clean.clean_customer_rows(latest.drop("_ingested_at")).select(*CUSTOMER_COLUMNS)
 
 
-def run_silver_customers(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
+def run_silver_customers(spark: SparkSession, landing_dir: str, changes_root: str, checkpoint: str,
                          files_per_batch: int = 1) -> DataFrame:
     """Upsert landed customer records by CustomerID, the latest landed record winning.
 
-    The state keeps the raw winning row with its landing time as version
-    ``batch id``; a batch merges into the newest version before its own, so
-    a replayed batch rebuilds the same version.
+    A streaming aggregate keeps, per CustomerID, the maximum of (landing
+    time, other columns) in the state store, so ties on the landing time
+    are broken the same way as in batch cleaning.  In update mode each
+    micro-batch emits only the customers it changed, and they are appended
+    to ``changes_root`` as one folder per batch; nothing already written is
+    rewritten.  Readers fold the change log with the same map-side combined
+    latest-per-key aggregate.
     """
-    store = VersionedTable(spark, state_root)
+    rest = ["_ingested_at", *CUSTOMER_COLUMNS[1:]]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in store.versions() if v < batch_id]
-        current = spark.read.parquet(store.version_path(earlier[-1])) if earlier else None
-        state = merge.merge_latest(current, batch, "CustomerID", CUSTOMER_STATE_COLUMNS)
-        store.commit(state, batch_id)
-
-    query = (read_landing(spark, landing_dir, CUSTOMER_COLUMNS, files_per_batch)
-             .writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+        flat = batch.select("CustomerID", *[F.col(f"_best.{c}").alias(c) for c in rest])
+        flat.write.mode("overwrite").parquet(_batch_path(changes_root, batch_id))
+
+    raw = clean.require_keys(read_landing(spark, landing_dir, CUSTOMER_COLUMNS, files_per_batch),
+                             ["CustomerID"])
+    best = raw.groupBy("CustomerID").agg(F.max(F.struct(*[F.col(c) for c in rest])).alias("_best"))
+    query = (best.writeStream.outputMode("update").foreachBatch(apply)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return silver_customers_state(spark, state_root)
+    return silver_customers_state(spark, changes_root)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
