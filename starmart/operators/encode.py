@@ -67,8 +67,9 @@ def code_lookup(facts: DataFrame, codes: dict[str, DataFrame] | None = None) ->
     for _, col, dim in CODED_COLUMNS:
         t = codes[col]
         if col == "CustomerKey":
-            names = facts.where(F.col("CustomerKey").isNotNull()).groupBy("CustomerKey").agg(
-                F.max("CustomerName").alias("_name"))
+            per_name = (facts.where(F.col("CustomerKey").isNotNull())
+                             .groupBy("CustomerKey", "CustomerName").agg(F.count(F.lit(1)).alias("_c")))
+            names = per_name.groupBy("CustomerKey").agg(F.max("CustomerName").alias("_name"))
             t = t.join(names, "CustomerKey", "left")
             label = F.coalesce(F.col("_name"), F.concat(F.lit("Customer "), F.col(col).cast("string")))
         else:

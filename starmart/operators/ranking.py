@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.sources.workspace import workspace_root
+from starmart.sources.workspace import materialize
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], limit: int, out: str = "rank") -> DataFrame:
@@ -26,13 +26,12 @@ def rank_all(df: DataFrame, order: Sequence[Column], out: str = "rank",
 
     Rows are range-partitioned on the order, numbered inside each range and
     shifted by the sizes of the ranges before it.  The range-partitioned
-    rows are checkpointed to the shared checkpoint folder first, so the
-    sampled range bounds cannot change between the two uses of the data.
+    rows are written once to the shared workspace first, so the sampled
+    range bounds cannot change between the two uses of the data.
     """
-    workspace_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "ranked")
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.ranking import rank_within, ranked, top_rows
 from starmart.schemas import FILTER_COLUMNS, METRICS, MONEY_SUM, MONTH_NAMES
-from starmart.sources.workspace import workspace_root
+from starmart.sources.workspace import materialize
 
 DIMENSIONS = ("Category", "Brand", "PaymentMethod", "Gender", "Status", "City", "CustomerName")
 
@@ -119,12 +119,18 @@ def ranked_breakdown(facts: DataFrame, dimension: str, metric: str = "Revenue",
 
 def top_customers(facts: DataFrame, metric: str = "Revenue", limit: int = 10,
                   filters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Top customers by surrogate key, so namesakes stay apart, labelled by name."""
+    """Top customers by surrogate key, so namesakes stay apart, labelled by name.
+
+    Lines are summed per (key, name), a hash aggregate, and those
+    per-customer rows are folded by key to take the greatest name.
+    """
     lines = select_lines(facts, filters)
-    grouped = lines.groupBy(F.col("CustomerKey").alias("customer_key")).agg(
-        F.sum(metric_column(metric)).cast(MONEY_SUM).alias("value"),
-        F.count(F.lit(1)).cast("bigint").alias("orders"),
-        F.max("CustomerName").alias("_name"))
+    per_name = lines.groupBy(F.col("CustomerKey").alias("customer_key"), F.col("CustomerName").alias("_n")).agg(
+        F.sum(metric_column(metric)).alias("_v"), F.count(F.lit(1)).alias("_c"))
+    grouped = per_name.groupBy("customer_key").agg(
+        F.sum("_v").cast(MONEY_SUM).alias("value"),
+        F.sum("_c").cast("bigint").alias("orders"),
+        F.max("_n").alias("_name"))
     head = top_rows(grouped, [F.col("value").desc(), F.col("customer_key").asc()], limit)
     label = F.coalesce(F.col("_name"), F.concat(F.lit("Customer "), F.col("customer_key").cast("string")))
     return head.select("rank", "customer_key", label.alias("label"), "value", "orders")
@@ -276,18 +282,9 @@ def report_cube(facts: DataFrame, filters: Mapping[str, Any] | None = None) -> D
                        "quantity", "orders")
 
 
-def _visual_sums(lines: DataFrame, key: Column) -> DataFrame:
-    return lines.groupBy(key).agg(
-        F.sum("Revenue").cast(MONEY_SUM).alias("revenue_gbp"),
-        F.sum("Profit").cast(MONEY_SUM).alias("profit_gbp"),
-        F.sum("Quantity").cast("bigint").alias("quantity"),
-        F.count(F.lit(1)).cast("bigint").alias("orders"))
-
-
-# The report's visuals: name, label column and the top-k kept (None keeps all).
+# The report's visuals by label column: name and the top-k kept (None keeps all).
 SUMMARY_VISUALS = (
-    ("brand", "Brand", 10), ("category", "Category", None), ("city", "City", 10),
-    ("gender", "Gender", None), ("payment", "PaymentMethod", None), ("status", "Status", None),
+    ("brand", 10), ("category", None), ("city", 10), ("gender", None), ("payment", None), ("status", None),
 )
 SUMMARY_COLUMNS = ("visual", "rank", "label", "revenue_gbp", "profit_gbp", "quantity", "orders")
 
@@ -297,33 +294,22 @@ def report_summary(facts: DataFrame, filters: Mapping[str, Any] | None = None) -
 
     The ranked visuals order by revenue, ties by label (by key for
     customers); months run oldest first and are labelled like 'March 2024'.
+    All eight come from one grouping-sets aggregate over the selection.
     """
-    lines = select_lines(facts, filters)
-    parts = []
-    for visual, column, limit in SUMMARY_VISUALS:
-        sums = _visual_sums(lines.where(F.col(column).isNotNull()), F.col(column).alias("label"))
-        out = ranked(sums, [F.col("revenue_gbp").desc(), F.col("label").asc()], limit)
-        parts.append(out.withColumn("visual", F.lit(visual)).select(*SUMMARY_COLUMNS))
-    customers = lines.groupBy("CustomerKey").agg(
-        F.sum("Revenue").cast(MONEY_SUM).alias("revenue_gbp"),
-        F.sum("Profit").cast(MONEY_SUM).alias("profit_gbp"),
-        F.sum("Quantity").cast("bigint").alias("quantity"),
-        F.count(F.lit(1)).cast("bigint").alias("orders"),
-        F.max("CustomerName").alias("_name")).where(F.col("CustomerKey").isNotNull())
-    top = top_rows(customers, [F.col("revenue_gbp").desc(), F.col("CustomerKey").asc()], 10)
-    label = F.coalesce(F.col("_name"), F.concat(F.lit("Customer "), F.col("CustomerKey").cast("string")))
-    parts.append(top.select(F.lit("customer").alias("visual"), "rank", label.alias("label"),
-                            "revenue_gbp", "profit_gbp", "quantity", "orders"))
-    dated = lines.where(F.col("Year").isNotNull() & F.col("Month").isNotNull())
-    months = _visual_sums(dated, F.make_date("Year", "Month", F.lit(1)).alias("_month"))
-    month_rank = F.dense_rank().over(Window.orderBy("_month")).cast("int")
-    parts.append(months.select(F.lit("month").alias("visual"), month_rank.alias("rank"),
-                               F.date_format("_month", "MMMM yyyy").alias("label"),
-                               "revenue_gbp", "profit_gbp", "quantity", "orders"))
+    series = [*SUMMARY_VISUALS, ("customer", 10), ("month", None)]
+    sums = _stored_series(select_lines(facts, filters), "Revenue", [s for s, _ in series])
+    labelled = sums.where((F.col("section") != "total") & F.col("_key").isNotNull())
+    label = F.when(F.col("section") == "month",
+                   F.date_format(F.to_date(F.concat(F.col("_key"), F.lit("-01"))), "MMMM yyyy")
+                   ).otherwise(F.col("label"))
+    columns = [F.col("section").alias("visual"), "rank", label.alias("label"),
+               F.col("revenue").alias("revenue_gbp"), F.col("profit").alias("profit_gbp"),
+               "quantity", "orders"]
+    parts = _rank_series(labelled, series, [F.col("revenue").desc(), F.col("_key").asc()], columns)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select(*SUMMARY_COLUMNS)
 
 
 # The report's nine series: section, limit (None keeps every label).
@@ -333,42 +319,88 @@ REPORT_SERIES = (
 )
 
 
-def _series_sums(lines: DataFrame, metric: str) -> DataFrame:
-    """(section, label, _key, value, orders) for every series label and the total, in one aggregate.
+def _section_sources() -> dict[str, Column]:
+    return {
+        "brand": F.col("Brand"), "category": F.col("Category"), "city": F.col("City"),
+        "gender": F.col("Gender"), "payment": F.col("PaymentMethod"), "status": F.col("Status"),
+        "customer": F.col("CustomerKey"), "customer_name": F.col("CustomerName"),
+        "month": F.when(F.col("Year").isNotNull() & F.col("Month").isNotNull(),
+                        F.make_date("Year", "Month", F.lit(1))),
+    }
 
-    Grouping sets expand each selected line once per series before the
-    map-side partial aggregate, so the selection is scanned once.  ``_key``
-    is the tie-break: the label, or the zero-padded key for customers.
+
+def _series_sums(lines: DataFrame, metric: str, sections) -> DataFrame:
+    """(section, label, _key, value, revenue, profit, quantity, orders) per label of each section.
+
+    One grouping-sets aggregate, with the empty set giving the 'total' row:
+    each selected line is expanded once per section before the map-side
+    partial aggregate, so the selection is scanned once.  Customers are
+    grouped by (key, name), which keeps every aggregate buffer fixed-width
+    and so hash-based; the per-customer rows are then folded by key to take
+    the greatest name.  ``_key`` is the tie-break: the label, the
+    zero-padded key for customers, or 'yyyy-MM' for months; ``value`` is the
+    sum of ``metric``.
     """
-    labelled = lines.select(
-        F.col("Brand").alias("brand"), F.col("Category").alias("category"), F.col("City").alias("city"),
-        F.col("Gender").alias("gender"), F.col("PaymentMethod").alias("payment"),
-        F.col("Status").alias("status"), F.col("CustomerKey").alias("customer"),
-        F.col("CustomerName").alias("customer_name"),
-        F.when(F.col("Year").isNotNull() & F.col("Month").isNotNull(),
-               F.make_date("Year", "Month", F.lit(1))).alias("month"),
-        metric_column(metric).alias("_m"), F.col("CustomerName").alias("_name"))
-    keys = [name for name, _ in REPORT_SERIES]
-    sums = labelled.groupingSets([[]] + [[k] for k in keys], *keys).agg(
+    sources = _section_sources()
+    labelled = lines.select(*[sources[k].alias(k) for k in sections],
+                            metric_column(metric).alias("_m"), "Revenue", "Profit", "Quantity",
+                            F.col("CustomerName").alias("_name"))
+    sets = [[]] + [[k, "_name"] if k == "customer" else [k] for k in sections]
+    sums = labelled.groupingSets(sets, *sections, "_name").agg(
         F.sum("_m").cast(MONEY_SUM).alias("value"),
+        F.sum("Revenue").cast(MONEY_SUM).alias("revenue"),
+        F.sum("Profit").cast(MONEY_SUM).alias("profit"),
+        F.sum("Quantity").cast("bigint").alias("quantity"),
         F.count(F.lit(1)).cast("bigint").alias("orders"),
-        F.max("_name").alias("_name"),
-        *[F.grouping(k).alias(f"_g_{k}") for k in keys])
+        *[F.grouping(k).alias(f"_g_{k}") for k in sections])
     section, label, key = F.lit("total"), F.lit(None).cast("string"), F.lit(None).cast("string")
-    for k in reversed(keys):
+    for k in reversed(list(sections)):
         active = F.col(f"_g_{k}") == 0
         section = F.when(active, F.lit(k)).otherwise(section)
         if k == "customer":
-            text = F.coalesce(F.col("_name"), F.concat(F.lit("Customer "), F.col(k).cast("string")))
-            sort = F.lpad(F.col(k).cast("string"), 20, "0")
+            text, sort = F.col("_name"), F.lpad(F.col(k).cast("string"), 20, "0")
         elif k == "month":
             text = sort = F.date_format(F.col(k), "yyyy-MM")
         else:
             text = sort = F.col(k)
         label = F.when(active, text).otherwise(label)
         key = F.when(active, sort).otherwise(key)
-    return sums.select(section.alias("section"), label.alias("label"), key.alias("_key"),
-                       "value", "orders")
+    measures = ["value", "revenue", "profit", "quantity", "orders"]
+    flat = sums.select(section.alias("section"), label.alias("label"), key.alias("_key"), *measures)
+    if "customer" not in sections:
+        return flat
+    is_customer = F.col("section") == F.lit("customer")
+    folded = flat.where(is_customer).groupBy("section", "_key").agg(
+        F.max("label").alias("label"),
+        *[F.sum(m).cast(MONEY_SUM if m in ("value", "revenue", "profit") else "bigint").alias(m)
+          for m in measures])
+    named = F.coalesce(F.col("label"), F.concat(F.lit("Customer "),
+                                                F.col("_key").cast("bigint").cast("string")))
+    folded = folded.select("section", named.alias("label"), "_key", *measures)
+    return flat.where(~is_customer).unionByName(folded)
+
+
+def _stored_series(lines: DataFrame, metric: str, sections) -> DataFrame:
+    """``_series_sums`` written once to the shared workspace, so each series reads the small result."""
+    return materialize(_series_sums(lines, metric, sections), "series")
+
+
+def _rank_series(labelled: DataFrame, series, order, columns, complete_order=None) -> list[DataFrame]:
+    """Top-k series by take-ordered, complete series by one shared ranking, months by date."""
+    parts = []
+    for section, limit in series:
+        if limit is not None:
+            parts.append(top_rows(labelled.where(F.col("section") == section), order, limit)
+                         .select(*columns))
+    complete = [s for s, limit in series if limit is None and s != "month"]
+    if complete:
+        parts.append(rank_within(labelled.where(F.col("section").isin(*complete)), "section", complete,
+                                 complete_order or order).select(*columns))
+    if any(s == "month" for s, _ in series):
+        months = labelled.where(F.col("section") == "month")
+        parts.append(months.withColumn("rank", F.row_number().over(Window.orderBy("_key")).cast("int"))
+                           .select(*columns))
+    return parts
 
 
 def executive_report(facts: DataFrame, metric: str = "Revenue",
@@ -383,7 +415,7 @@ def executive_report(facts: DataFrame, metric: str = "Revenue",
     lines as value.  Ties go by label, customers by key.
 
     The KPIs are one aggregate and the series one grouping-sets aggregate,
-    checkpointed to the shared folder, so the selection is read twice in
+    written once to the shared workspace, so the selection is read twice in
     all; each series is then ranked from the small aggregated table.
     """
     lines = select_lines(facts, filters)
@@ -393,31 +425,18 @@ def executive_report(facts: DataFrame, metric: str = "Revenue",
         F.struct(F.lit(n).alias("label"), F.col(n).cast("double").alias("value")) for n in names]))
         .alias("k")).select(F.lit("kpi").alias("section"), F.lit(None).cast("int").alias("rank"),
                             "k.label", "k.value", F.lit(None).cast("bigint").alias("orders"))
-    workspace_root(facts.sparkSession)
-    sums = _series_sums(lines, metric).checkpoint(eager=True)
+    sums = _stored_series(lines, metric, [name for name, _ in REPORT_SERIES])
     total_lines = sums.where(F.col("section") == "total").select("orders").scalar()
     labelled = sums.where((F.col("section") != "total") & F.col("_key").isNotNull())
     is_status = F.col("section") == F.lit("status")
+    labelled = labelled.withColumn("_v", F.when(is_status, F.col("orders").cast("decimal(38,2)"))
+                                            .otherwise(F.col("value").cast("decimal(38,2)")))
     out_value = F.when(is_status, F.try_divide(F.col("orders").cast("double") * F.lit(100.0),
                                                total_lines.cast("double"))
                        ).otherwise(F.col("value").cast("double"))
     columns = ["section", "rank", "label", out_value.alias("value"), "orders"]
-    parts = [kpi_rows]
-    order = [F.col("value").desc(), F.col("_key").asc()]
-    for section, limit in REPORT_SERIES:
-        if limit is not None:
-            parts.append(top_rows(labelled.where(F.col("section") == section), order, limit)
-                         .select(*columns))
-    complete = [s for s, limit in REPORT_SERIES if limit is None and s != "month"]
-    sort_value = F.when(is_status, F.col("orders").cast("decimal(38,2)")).otherwise(
-        F.col("value").cast("decimal(38,2)"))
-    ranked_parts = rank_within(labelled.where(F.col("section").isin(*complete))
-                               .withColumn("_v", sort_value),
-                               "section", complete, [F.col("_v").desc(), F.col("_key").asc()])
-    parts.append(ranked_parts.select(*columns))
-    months = labelled.where(F.col("section") == "month")
-    parts.append(months.withColumn("rank", F.row_number().over(Window.orderBy("_key")).cast("int"))
-                       .select(*columns))
+    parts = [kpi_rows] + _rank_series(labelled, REPORT_SERIES, [F.col("value").desc(), F.col("_key").asc()],
+                                      columns, [F.col("_v").desc(), F.col("_key").asc()])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

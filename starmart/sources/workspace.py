@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -35,3 +35,14 @@ class Workspace:
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once to a new folder in the shared workspace and return a reader over it.
+
+    Unlike ``checkpoint()`` on a plan that is not cached, the plan runs
+    once; the reader starts a short lineage that survives lost executors.
+    """
+    path = f"{workspace_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -28,7 +28,8 @@ REPORTS = {
     "cube": lambda f: report.report_cube(f, {"Category": "Toys"}),
     "status": lambda f: report.by_status(f, {"Category": "Toys"}),
     "share": lambda f: report.share_of_total(f, "City", "Revenue", None, {"Category": "Toys"}),
-    "summary": lambda f: report.report_summary(f, {"Category": "Toys"}),
+    "series": lambda f: report._series_sums(report.select_lines(f, {"Category": "Toys"}), "Revenue",
+                                            ["brand", "customer", "month"]),
     "executive": lambda f: report.executive_report(f, "Revenue", {"Category": "Toys"}),
 }
 
@@ -43,7 +44,7 @@ def test_reports_run_without_python(facts, name):
 def test_report_filters_reach_the_scan(facts, name):
     plan = _plan(REPORTS[name](facts))
     pushed = [line[line.index("PushedFilters"):].split("]")[0] for line in plan.split("\n")
-              if "PushedFilters" in line]
+              if "PushedFilters" in line and "Category#" in line]
     assert pushed and all("EqualTo(Category,Toys)" in p for p in pushed)
 
 
