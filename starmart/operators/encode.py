@@ -2,9 +2,11 @@
 
 Each label column and each surrogate key gets dense codes ``0..n-1`` in
 ascending order of its distinct values (NULL is ``-1``); money becomes
-whole pence.  Code tables are computed from distinct values, which Spark
-finds with a map-side combined aggregate, and are joined back by equi-join,
-so AQE broadcasts them only when their measured size allows.
+whole pence.  All nine columns are coded in one pass: their values are
+stacked, made distinct by one map-side combined aggregate, numbered by one
+distributed ranking per column and written once.  The code tables are
+joined back by equi-join, so AQE broadcasts them only when their measured
+size allows.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import dense_codes
+from starmart.operators.ranking import rank_within
+from starmart.sources.workspace import materialize
 
 # (output code column, analytics column, lookup dimension name)
 CODED_COLUMNS = (
@@ -35,8 +38,25 @@ ENCODED_COLUMNS = (
 
 
 def code_tables(facts: DataFrame) -> dict[str, DataFrame]:
-    """Per analytics column, (value, code) over its distinct non-NULL values."""
-    return {col: dense_codes(facts, col, "code", start=0) for _, col, _ in CODED_COLUMNS}
+    """Per analytics column, (value, code) over its distinct non-NULL values.
+
+    Text sorts by code point; numbers by value, through a zero-padded sort
+    key (years and surrogate keys are never negative).
+    """
+    types = dict(facts.dtypes)
+    columns = [col for _, col, _ in CODED_COLUMNS]
+    entries = []
+    for col in columns:
+        value = F.col(col).cast("string")
+        sort = value if types[col] == "string" else F.lpad(F.col(col).cast("bigint").cast("string"), 20, "0")
+        entries.append(F.struct(F.lit(col).alias("_col"), value.alias("_value"), sort.alias("_sort")))
+    stacked = (facts.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+                    .where(F.col("_value").isNotNull()).distinct())
+    numbered = rank_within(stacked, "_col", columns, [F.col("_sort").asc()], out="_rank")
+    codes = materialize(numbered.select("_col", "_value", (F.col("_rank") - 1).cast("bigint").alias("code")),
+                        "codes")
+    return {col: codes.where(F.col("_col") == col).select(F.col("_value").cast(types[col]).alias(col), "code")
+            for col in columns}
 
 
 def pence(c: str):

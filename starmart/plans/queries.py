@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.operators import clean, encode, faults, gate, merge, quality, report
 from starmart.plans import publish, refresh
 from starmart.plans.build import PRODUCTS_V2_TABLE, shared_build
-from starmart.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
+from starmart.schemas import PRODUCT_COLUMNS
 from starmart.sources import VersionedTable, Workspace, write_table
 
 
@@ -260,8 +260,7 @@ def encoded_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The coded fact, written with its lookup table beside it."""
     b = shared_build(spark, source_dir)
     facts = b.analytics_facts()
-    codes = {k: write_table(v, b.workspace.table_path(f"encoded/codes/{k}"))
-             for k, v in encode.code_tables(facts).items()}
+    codes = encode.code_tables(facts)
     write_table(encode.code_lookup(facts, codes), b.workspace.table_path("encoded/lookup"))
     return write_table(encode.encoded_facts(facts, codes), b.workspace.table_path("encoded/facts"))
 
