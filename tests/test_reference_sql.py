@@ -8,7 +8,7 @@ import pytest
 
 from starmart.plans import queries as q
 from starmart.plans.reference import available, reference_sql
-from tests.oracle import assert_same_rows, duck
+from tests.duckdb_compare import assert_same_rows, duck
 
 JOBS = [name for name in available() if hasattr(q, name)]
 
