@@ -193,7 +193,9 @@ def filter_options(facts: DataFrame) -> DataFrame:
     """(filter, value, position) for every filter, over the whole table, in display order.
 
     Years sort by number; text sorts by code point; months are always the
-    twelve names in calendar order.
+    twelve names in calendar order.  Positions come from one distributed
+    ranking, so a filter with very many values (cities) is not numbered in
+    one task.
     """
     spark = facts.sparkSession
     text_cols = [(name, col) for name, col in FILTER_OPTION_COLUMNS if col not in ("Year", "Month")]
@@ -206,9 +208,10 @@ def filter_options(facts: DataFrame) -> DataFrame:
         )).alias("o")).select("o.*").where(F.col("value").isNotNull()).distinct()
     months = spark.createDataFrame([("month", m, i + 1) for i, m in enumerate(MONTH_NAMES)],
                                    "filter string, value string, _num bigint")
-    order = Window.partitionBy("filter").orderBy(F.col("_num").asc_nulls_last(), F.col("value").asc())
-    options = stacked.unionByName(months).withColumn("position", F.row_number().over(order).cast("int"))
-    display = F.array_position(F.array(*[F.lit(n) for n, _ in FILTER_OPTION_COLUMNS]), F.col("filter"))
+    names = [n for n, _ in FILTER_OPTION_COLUMNS]
+    options = rank_within(stacked.unionByName(months), "filter", names,
+                          [F.col("_num").asc_nulls_last(), F.col("value").asc()], out="position")
+    display = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("filter"))
     return options.orderBy(display, "position").select("filter", "value", "position")
 
 
