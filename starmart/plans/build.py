@@ -13,8 +13,8 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import clean, merge, quality, star
-from starmart.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
-from starmart.sources import Workspace, read_raw, write_table
+from starmart.schemas import CUSTOMER_COLUMNS, LANDING_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
+from starmart.sources import Workspace, read_landed_csv, read_raw, write_table
 
 RAW_TABLES = {
     "customers": ("bronze_customers", CUSTOMER_COLUMNS),
@@ -28,9 +28,22 @@ def raw_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_bronze(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
+RAW_FORMATS = ("parquet", "csv")
+
+
+def read_bronze(spark: SparkSession, source_dir: str, entity: str, raw_format: str = "parquet") -> DataFrame:
+    """One raw entity, every business column as text, bound by column name.
+
+    ``parquet`` reads ``<source_dir>/<table>.parquet``; ``csv`` reads the
+    folder ``<source_dir>/<table>`` of landed CSV files with a header, where
+    empty fields come back as NULL.
+    """
     table, columns = RAW_TABLES[entity]
-    return read_raw(spark, raw_path(source_dir, table), columns)
+    if raw_format == "parquet":
+        return read_raw(spark, raw_path(source_dir, table), columns)
+    if raw_format == "csv":
+        return read_landed_csv(spark, f"{source_dir.rstrip('/')}/{table}", [*columns, *LANDING_COLUMNS])
+    raise ValueError(f"unknown raw format {raw_format!r}; expected one of {RAW_FORMATS}")
 
 
 class RetailBuild:

@@ -61,13 +61,22 @@ def _build_all(lake: Lake, builders: Sequence[tuple[str, Callable[[], DataFrame]
     return [lake.write(name, build()) for name, build in builders]
 
 
-def refresh_silver(spark: SparkSession, source_dir: str, lake_root: str) -> DataFrame:
-    """Rebuild the three silver tables from the raw tables; raw columns are bound by name as text."""
+def refresh_silver(spark: SparkSession, source_dir: str, lake_root: str,
+                   raw_format: str = "parquet") -> DataFrame:
+    """Rebuild the three silver tables from the raw tables; raw columns are bound by name as text.
+
+    ``raw_format`` is ``parquet`` for ``<table>.parquet`` files or ``csv``
+    for folders of landed CSV files (see ``read_bronze``).
+    """
     lake = Lake(spark, lake_root)
+
+    def raw(entity: str) -> DataFrame:
+        return read_bronze(spark, source_dir, entity, raw_format)
+
     rows = _build_all(lake, [
-        ("silver_customers", lambda: clean.silver_customers(read_bronze(spark, source_dir, "customers"))),
-        ("silver_products", lambda: clean.silver_products(read_bronze(spark, source_dir, "products"))),
-        ("silver_orders", lambda: clean.silver_orders(read_bronze(spark, source_dir, "orders"))),
+        ("silver_customers", lambda: clean.silver_customers(raw("customers"))),
+        ("silver_products", lambda: clean.silver_products(raw("products"))),
+        ("silver_orders", lambda: clean.silver_orders(raw("orders"))),
     ])
     return _report(spark, rows)
 
@@ -104,9 +113,11 @@ def publish_analytics(spark: SparkSession, lake_root: str) -> tuple[str, int]:
         lake.read("dim_date")))
 
 
-def refresh_all(spark: SparkSession, source_dir: str, lake_root: str) -> DataFrame:
+def refresh_all(spark: SparkSession, source_dir: str, lake_root: str,
+                raw_format: str = "parquet") -> DataFrame:
     """Silver, then gold, then the gate, then the analytics table; a failed gate raises."""
-    silver = [(r["table"], r["rows"]) for r in refresh_silver(spark, source_dir, lake_root).collect()]
+    silver = [(r["table"], r["rows"]) for r in
+              refresh_silver(spark, source_dir, lake_root, raw_format).collect()]
     gold = _write_gold(Lake(spark, lake_root))
     analytics = publish_analytics(spark, lake_root)
     return _report(spark, silver + gold + [analytics])

@@ -59,3 +59,25 @@ def test_partitioned_sink_prunes_folders(spark, tmp_path):
     assert sorted(r.v for r in picked.collect()) == [2, 3]
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "Year" in plan
+
+
+def test_refresh_reads_landed_csv_like_parquet(spark, edge_dir, tmp_path):
+    from starmart.plans import refresh
+    from starmart.plans.build import RAW_TABLES
+
+    landing = str(tmp_path / "landing")
+    for table, _ in RAW_TABLES.values():
+        land_csv(spark.read.parquet(f"{edge_dir}/{table}.parquet"), f"{landing}/{table}")
+    from_csv = dict(tuple(r) for r in refresh.refresh_all(spark, landing, str(tmp_path / "a"), "csv").collect())
+    from_parquet = dict(tuple(r) for r in refresh.refresh_all(spark, edge_dir, str(tmp_path / "b")).collect())
+    assert from_csv == from_parquet
+    assert from_csv["fact_sales"] == 4
+
+
+def test_unknown_raw_format_is_refused(spark, edge_dir):
+    import pytest
+
+    from starmart.plans.build import read_bronze
+
+    with pytest.raises(ValueError, match="raw format"):
+        read_bronze(spark, edge_dir, "orders", "xml")
