@@ -2,8 +2,9 @@
 
 Tables live under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), so a lost executor never takes a built table with
-it and later stages read a short lineage.  When the session names no such
-folder, as in a local test session, one is created and registered.
+it and later stages read a short lineage.  When a local session names no
+such folder, as in a test, one is created and registered; a cluster session
+must name one.
 """
 
 from __future__ import annotations
@@ -15,11 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def workspace_root(spark: SparkSession) -> str:
-    """The shared folder named by the session, set up once when it is unset."""
+    """The shared folder named by the session.
+
+    A session on a ``local`` master without one gets a new folder on this
+    machine; any other session must name a shared folder, since executors
+    elsewhere could not read a local one.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                               "built tables are written there")
         root = tempfile.mkdtemp(prefix="starmart-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
