@@ -70,3 +70,32 @@ def test_explode_counts_spreads_large_groups(spark):
     counts = dict(out.groupBy("k").count().collect())
     assert counts == {"hot": 2500, "cold": 1}
     assert sorted(r.i for r in out.where("k = 'hot'").collect()) == list(range(1, 2501))
+
+
+def test_failed_gate_leaves_the_published_table_unchanged(spark, edge_dir, tmp_path):
+    import datetime as dt
+
+    from starmart.plans import refresh
+
+    lake = str(tmp_path / "lake")
+    first = dict(tuple(r) for r in refresh.refresh_all(spark, edge_dir, lake).collect())
+    published = refresh.Lake(spark, lake).table("analytics_facts")
+    version, rows = published.latest_version(), published.latest().count()
+    assert rows == first["analytics_facts"]
+
+    # Made-up feed: a product sold for nothing, so one fact line has revenue 0.
+    bad = str(tmp_path / "bad")
+    stamp = dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc)
+    for table in ("bronze_customers", "bronze_products", "bronze_products_v2", "bronze_orders"):
+        df = spark.read.parquet(f"{edge_dir}/{table}.parquet")
+        extra = {
+            "bronze_products": [("P5", "Toys", "Free", "1.00", "0.00", None, None, "p.csv", stamp)],
+            "bronze_orders": [("O10", "C1", "P5", "1", "2024-03-05", "Delivered", "Credit Card", "o.csv", stamp)],
+        }.get(table, [])
+        if extra:
+            df = df.unionByName(spark.createDataFrame(extra, df.schema))
+        df.write.parquet(f"{bad}/{table}.parquet")
+    with pytest.raises(gate.QualityGateError, match="check_positive=1"):
+        refresh.refresh_all(spark, bad, lake)
+    assert published.latest_version() == version
+    assert published.latest().count() == rows
