@@ -103,3 +103,18 @@ def test_share_of_total_adds_up_with_the_null_share(facts):
     total = report.kpi_summary(facts).first().revenue
     nulls = facts.where(F.col("Category").isNull()).agg(F.sum("Revenue")).first()[0] or Decimal(0)
     assert sum(r.share for r in shares) + float(nulls) * 100 / float(total) == pytest.approx(100.0)
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, tiny_dir, facts):
+    from starmart.plans.build import RetailBuild
+
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false" if old == "true" else "true")
+    try:
+        other = RetailBuild(spark, tiny_dir)
+        flipped = _sorted(other.analytics_facts().collect())
+        rejects = _sorted(other.order_rejects().collect())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert flipped == _sorted(facts.collect())
+    assert rejects == _sorted(shared_build(spark, tiny_dir).order_rejects().collect())
