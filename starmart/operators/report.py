@@ -71,10 +71,8 @@ def _money_sum(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM)
 
 
-def kpi_summary(facts: DataFrame, filters: Mapping[str, Any] | None = None) -> DataFrame:
-    """One row of headline KPIs; an empty selection gives zeros."""
-    lines = select_lines(facts, filters)
-    totals = lines.agg(
+def _kpi_aggregates() -> list[Column]:
+    return [
         _money_sum(F.col("Revenue")).alias("revenue"),
         _money_sum(F.col("Profit")).alias("profit"),
         F.coalesce(F.sum("Quantity"), F.lit(0)).cast("bigint").alias("quantity"),
@@ -82,7 +80,11 @@ def kpi_summary(facts: DataFrame, filters: Mapping[str, Any] | None = None) -> D
         F.count_distinct("CustomerKey").cast("bigint").alias("customers"),
         F.count_distinct("ProductKey").cast("bigint").alias("products"),
         F.count_distinct("City").cast("bigint").alias("cities"),
-    )
+    ]
+
+
+def _kpi_ratios(totals: DataFrame) -> DataFrame:
+    """Average order value per line and margin as a percentage of revenue; 0 when undefined."""
     return totals.withColumns({
         "aov": F.coalesce(F.try_divide(F.col("revenue").cast("double"), F.col("orders").cast("double")),
                           F.lit(0.0)),
@@ -91,6 +93,32 @@ def kpi_summary(facts: DataFrame, filters: Mapping[str, Any] | None = None) -> D
     })
 
 
+def kpi_summary(facts: DataFrame, filters: Mapping[str, Any] | None = None) -> DataFrame:
+    """One row of headline KPIs; an empty selection gives zeros."""
+    return _kpi_ratios(select_lines(facts, filters).agg(*_kpi_aggregates()))
+
+
+def kpis_by_filter_value(facts: DataFrame, dimension: str = "Category",
+                         filters: Mapping[str, Any] | None = None) -> DataFrame:
+    """The headline KPIs for every value of one report filter, in one grouped job.
+
+    Each row equals ``kpi_summary`` with ``{dimension: value}`` added to
+    ``filters``; lines whose ``dimension`` is NULL match no value, as with a
+    filter.  Values are text: years as digits, months as English names.
+    The distinct counts are planned as one expand-and-aggregate, combined
+    map-side, so a value holding most lines is never gathered in one task.
+    """
+    if dimension not in FILTER_COLUMNS:
+        raise ValueError(f"unknown filter {dimension!r}; expected one of {FILTER_COLUMNS}")
+    if dimension == "Month":
+        value = F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.col("Month").cast("int"))
+    else:
+        value = F.col(dimension).cast("string")
+    lines = select_lines(facts, filters).where(F.col(dimension).isNotNull())
+    grouped = lines.groupBy(value.alias("value")).agg(*_kpi_aggregates())
+    return _kpi_ratios(grouped.select(F.lit(dimension).alias("filter"), "*"))
+
+
 def approx_kpi_distincts(facts: DataFrame, filters: Mapping[str, Any] | None = None,
                          rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct customers, products and cities, mergeable across tasks."""

@@ -137,6 +137,11 @@ def city_search(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.city_search(facts, typed)
 
 
+def kpis_by_filter_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The headline KPIs for each product category."""
+    return report.kpis_by_filter_value(_facts(spark, source_dir), "Category")
+
+
 def approx_kpi_distincts(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.approx_kpi_distincts(_facts(spark, source_dir))
 

@@ -118,3 +118,21 @@ def test_results_do_not_depend_on_ansi_mode(spark, tiny_dir, facts):
         spark.conf.set("spark.sql.ansi.enabled", old)
     assert flipped == _sorted(facts.collect())
     assert rejects == _sorted(shared_build(spark, tiny_dir).order_rejects().collect())
+
+
+@pytest.mark.parametrize("dimension", ["Category", "Month", "Year", "Gender"])
+def test_kpis_by_filter_value_equal_one_filter_at_a_time(facts, dimension):
+    from starmart.schemas import MONTH_NAMES
+
+    got = {r.value: r for r in report.kpis_by_filter_value(facts, dimension, {"PaymentMethod": "Credit Card"})
+           .collect()}
+    values = [r[0] for r in facts.where(F.col(dimension).isNotNull()).select(dimension).distinct().collect()]
+    assert len(got) <= len(values)
+    for v in values:
+        label = MONTH_NAMES[v - 1] if dimension == "Month" else str(v)
+        want = report.kpi_summary(facts, {"PaymentMethod": "Credit Card", dimension: v}).first()
+        if want.orders == 0:
+            assert label not in got
+            continue
+        row = got[label]
+        assert tuple(row)[2:] == tuple(want)
