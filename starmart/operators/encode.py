@@ -59,12 +59,20 @@ def code_tables(facts: DataFrame) -> dict[str, DataFrame]:
             for col in columns}
 
 
-def pence(c: str):
-    """Amount x 100 rounded half to even, NULL as 0, floored at 0."""
-    return F.greatest(F.coalesce(F.bround(F.col(c) * F.lit(100), 0), F.lit(0)), F.lit(0)).cast("bigint")
+def pence(c: str, floor_losses: bool = True):
+    """Amount x 100 rounded half to even, NULL as 0; negative amounts become 0 unless ``floor_losses`` is off."""
+    amount = F.coalesce(F.bround(F.col(c) * F.lit(100), 0), F.lit(0))
+    return (F.greatest(amount, F.lit(0)) if floor_losses else amount).cast("bigint")
 
 
-def encoded_facts(facts: DataFrame, codes: dict[str, DataFrame] | None = None) -> DataFrame:
+def encoded_facts(facts: DataFrame, codes: dict[str, DataFrame] | None = None,
+                  floor_losses: bool = True) -> DataFrame:
+    """The coded fact: one row per analytics line, every column an integer.
+
+    Money is in whole pence; by default a line sold at a loss shows 0
+    profit, as a compact report expects, and ``floor_losses=False`` keeps
+    the loss.
+    """
     codes = codes or code_tables(facts)
     df = facts
     for out, col, _ in CODED_COLUMNS:
@@ -74,8 +82,8 @@ def encoded_facts(facts: DataFrame, codes: dict[str, DataFrame] | None = None) -
         F.coalesce(F.col("year_code"), F.lit(-1)).cast("bigint").alias("year_code"),
         F.coalesce(F.col("Month"), F.lit(0)).cast("int").alias("month"),
         *[F.coalesce(F.col(o), F.lit(-1)).cast("bigint").alias(o) for o in ENCODED_COLUMNS[2:10]],
-        pence("Revenue").alias("revenue_pence"),
-        pence("Profit").alias("profit_pence"),
+        pence("Revenue", floor_losses).alias("revenue_pence"),
+        pence("Profit", floor_losses).alias("profit_pence"),
         F.coalesce(F.col("Quantity"), F.lit(0)).cast("int").alias("quantity"),
     )
 

@@ -131,3 +131,11 @@ def test_encoded_facts_round_trip(spark, edge_dir, facts):
     assert money == []
     total = coded.agg(F.sum([c for c in coded.columns if "revenue" in c.lower()][0])).first()[0]
     assert total == 8500
+
+
+def test_encoded_profit_floors_losses_unless_asked_not_to(facts):
+    from starmart.operators import encode
+
+    floored = encode.encoded_facts(facts).agg(F.sum("profit_pence")).first()[0]
+    kept = encode.encoded_facts(facts, floor_losses=False).agg(F.sum("profit_pence")).first()[0]
+    assert (floored, kept) == (5400, 5100)
