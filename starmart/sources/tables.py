@@ -37,20 +37,32 @@ def write_table(df: DataFrame, path: str, compression: str = "snappy") -> DataFr
 
 
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str],
-                      files_per_partition: int = 4) -> DataFrame:
+                      rows_per_file: int = 5_000_000) -> DataFrame:
     """Write one folder per value of ``columns`` so that filters on them skip whole folders.
 
-    Rows are shuffled on the partition columns plus a hash bucket of the
-    whole row, so each folder gets at most ``files_per_partition`` large
-    files, written by as many tasks: one busy value, such as a peak month,
-    is never written by a single task.  A rewrite replaces every earlier
-    folder, including values that no longer occur.
+    Each folder is cut into ``ceil(rows / rows_per_file)`` buckets: rows are
+    counted per folder first (one small aggregate, with a row per folder),
+    then shuffled on the partition columns plus a hash bucket of the whole
+    row below that folder's count, into as many partitions as there are
+    buckets in all.  A busy value, such as a peak month, is written by
+    about as many tasks as its size needs, and a quiet one is not split
+    into tiny files.  A rewrite replaces every earlier folder, including
+    values that no longer occur.
     """
     cols = list(columns)
-    bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_partition))
-    (df.repartition(*[F.col(c) for c in cols], bucket).write.mode("overwrite")
-       .option("partitionOverwriteMode", "static").partitionBy(*cols)
-       .option("compression", "snappy").parquet(path))
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+    files = counts.select(*[F.col(c).alias(f"_p_{c}") for c in cols],
+                          F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).alias("_files"))
+    match = None
+    for c in cols:
+        term = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+        match = term if match is None else match & term
+    sized = df.join(F.broadcast(files), match, "left").drop(*[f"_p_{c}" for c in cols])
+    bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("_files"))
+    total = int(files.agg(F.sum("_files")).first()[0] or 1)
+    (sized.repartition(total, *[F.col(c) for c in cols], bucket).drop("_files").write.mode("overwrite")
+          .option("partitionOverwriteMode", "static").partitionBy(*cols)
+          .option("compression", "snappy").parquet(path))
     return df.sparkSession.read.parquet(path)
 
 

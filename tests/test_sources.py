@@ -81,3 +81,24 @@ def test_unknown_raw_format_is_refused(spark, edge_dir):
 
     with pytest.raises(ValueError, match="raw format"):
         read_bronze(spark, edge_dir, "orders", "xml")
+
+
+def test_busy_folders_get_more_files(spark, tmp_path):
+    import os
+
+    rows = [(2024, 1, i) for i in range(500)] + [(2024, 2, i) for i in range(20)] + [(None, None, 1)]
+    df = spark.createDataFrame(rows, "Year int, Month int, v int")
+    # Large folders are never merged into one task; stop adaptive execution merging these small ones.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        back = write_partitioned(df, str(tmp_path / "p"), ["Year", "Month"], rows_per_file=100)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert back.count() == len(rows)
+
+    def files(folder):
+        return [f for f in os.listdir(folder) if f.endswith(".parquet")]
+
+    assert 3 <= len(files(tmp_path / "p" / "Year=2024" / "Month=1")) <= 5
+    assert len(files(tmp_path / "p" / "Year=2024" / "Month=2")) == 1
+    assert back.where("Year IS NULL").count() == 1
