@@ -13,19 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.ranking import number_by_range
 
-def dense_keys(df: DataFrame, key: str, out: str, suffix_chars: int = 3, start: int = 1) -> DataFrame:
+# Largest prefix bucket numbered by one task before range numbering is used.
+MAX_BUCKET_ROWS = 1_000_000
+
+
+def dense_keys(df: DataFrame, key: str, out: str, suffix_chars: int = 3, start: int = 1,
+               max_bucket: int = MAX_BUCKET_ROWS) -> DataFrame:
     """Number rows ``start..start+N-1`` in ascending binary order of the text ``key``.
 
     Keys must be unique and not NULL.  The bucket is the key's prefix of
     length ``max(length) - suffix_chars``; a fixed-length prefix never breaks
     string order, and with N keys of one layout each bucket holds at most
-    ``10 ** suffix_chars`` digit keys.
+    ``10 ** suffix_chars`` digit keys.  If any bucket holds more than
+    ``max_bucket`` rows, all rows are numbered by ``number_by_range``.
     """
     width = df.agg(F.max(F.length(key))).scalar()
     prefix = F.greatest(F.coalesce(width, F.lit(0)) - F.lit(suffix_chars), F.lit(1))
     bucketed = df.withColumn("_bucket", F.substring(F.col(key), F.lit(1), prefix))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    largest = counts.agg(F.max("_n")).scalar()
+    if largest is not None and largest > max_bucket:
+        return number_by_range(df, [F.col(key).asc()], out, start=start)
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(F.col(key))

@@ -20,14 +20,15 @@ def top_rows(df: DataFrame, order: Sequence[Column], limit: int, out: str = "ran
     return head.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], out: str = "rank",
-             partitions: int | None = None) -> DataFrame:
-    """Number every row 1..N by ``order`` (which must be a total order).
+def number_by_range(df: DataFrame, order: Sequence[Column], out: str, start: int = 1,
+                    partitions: int | None = None) -> DataFrame:
+    """Number every row ``start..start+N-1`` by ``order`` (a total order), as a long.
 
     Rows are range-partitioned on the order, numbered inside each range and
     shifted by the sizes of the ranges before it.  The range-partitioned
     rows are written once to the shared workspace first, so the sampled
-    range bounds cannot change between the two uses of the data.
+    range bounds cannot change between the two uses of the data.  Only the
+    table of range sizes, one row per range, is ordered globally.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
@@ -37,10 +38,21 @@ def rank_all(df: DataFrame, order: Sequence[Column], out: str = "rank",
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     return (numbered.join(F.broadcast(offsets), "_range")
-                    .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("int"))
+                    .withColumn(out, (F.col("_offset") + F.col("_rn") + F.lit(start - 1)).cast("bigint"))
                     .drop("_range", "_offset", "_rn"))
 
 
+def rank_all(df: DataFrame, order: Sequence[Column], out: str = "rank",
+             partitions: int | None = None) -> DataFrame:
+    """Number every row 1..N by ``order`` (which must be a total order), as an int.
+
+    See ``number_by_range``; the offsets table has one row per range, so
+    broadcasting it is bounded by the partition count.
+    """
+    numbered = number_by_range(df, order, out, partitions=partitions)
+    return numbered.withColumn(out, F.col(out).cast("int"))
+
+
 def rank_within(df: DataFrame, group: str, groups: Sequence[str], order: Sequence[Column],
                 out: str = "rank") -> DataFrame:
     """Number rows 1..n inside each value of ``group`` by ``order``, for a known list of groups.

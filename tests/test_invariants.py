@@ -33,6 +33,23 @@ def test_dense_keys_with_one_shared_prefix(spark):
     assert got == _global_numbers(df, "id")
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_dense_keys_fall_back_to_range_numbering_for_a_hot_bucket(spark, partitions):
+    # Keys of mixed layouts: a third share one long prefix, the rest are short.
+    keys = [f"HOT-{i:06d}" for i in range(0, 600)] + [f"K{i}" for i in range(1200)] + ["", "z", "HOT"]
+    df = spark.createDataFrame([(k,) for k in keys], "id string").repartition(partitions)
+    got = dict(dense_keys(df, "id", "key", suffix_chars=2, max_bucket=50).select("id", "key").collect())
+    assert got == _global_numbers(df, "id")
+    assert sorted(got.values()) == list(range(1, len(keys) + 1))
+
+
+def test_dense_keys_start_offset_in_range_numbering(spark):
+    df = spark.createDataFrame([(f"A{i:03d}",) for i in range(40)], "id string")
+    got = dense_keys(df, "id", "key", start=0, max_bucket=1).orderBy("id").collect()
+    assert [r["key"] for r in got] == list(range(40))
+    assert dict(dense_keys(df, "id", "key", start=0, max_bucket=1).dtypes)["key"] == "bigint"
+
+
 def test_dense_codes_keep_numeric_order(spark):
     df = spark.createDataFrame([(v,) for v in [2024, 9, 2023, None, 9, 100]], "y int")
     got = dict(dense_codes(df, "y", "code").select("y", "code").collect())
