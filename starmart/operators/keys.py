@@ -1,60 +1,16 @@
-"""Dense surrogate keys without a single-partition window.
-
-A global ``row_number()`` over an unpartitioned window sends every row to
-one task.  Instead rows are grouped into order-preserving buckets (a fixed
-length prefix of the key text), numbered inside their bucket, and shifted by
-the number of rows in all lower buckets.  Only the small table of bucket
-counts is ordered globally.  Buckets depend on the key alone, so the plan is
-deterministic however often Spark re-evaluates it.
-"""
+"""Dense surrogate keys, numbered by many tasks at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import number_by_range
 
-# Largest prefix bucket numbered by one task before range numbering is used.
-MAX_BUCKET_ROWS = 1_000_000
-
 
-def dense_keys(df: DataFrame, key: str, out: str, suffix_chars: int = 3, start: int = 1,
-               max_bucket: int = MAX_BUCKET_ROWS) -> DataFrame:
+def dense_keys(df: DataFrame, key: str, out: str, start: int = 1) -> DataFrame:
     """Number rows ``start..start+N-1`` in ascending binary order of the text ``key``.
 
-    Keys must be unique and not NULL.  The bucket is the key's prefix of
-    length ``max(length) - suffix_chars``; a fixed-length prefix never breaks
-    string order, and with N keys of one layout each bucket holds at most
-    ``10 ** suffix_chars`` digit keys.  If any bucket holds more than
-    ``max_bucket`` rows, all rows are numbered by ``number_by_range``.
-    """
-    width = df.agg(F.max(F.length(key))).scalar()
-    prefix = F.greatest(F.coalesce(width, F.lit(0)) - F.lit(suffix_chars), F.lit(1))
-    bucketed = df.withColumn("_bucket", F.substring(F.col(key), F.lit(1), prefix))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    largest = counts.agg(F.max("_n")).scalar()
-    if largest is not None and largest > max_bucket:
-        return number_by_range(df, [F.col(key).asc()], out, start=start)
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(F.col(key))
-    numbered = bucketed.withColumn("_rn", F.row_number().over(within))
-    return (numbered.join(offsets, "_bucket")
-                    .withColumn(out, (F.col("_offset") + F.col("_rn") + F.lit(start - 1)).cast("bigint"))
-                    .drop("_bucket", "_offset", "_rn"))
-
-
-def dense_codes(values: DataFrame, column: str, out: str = "code", start: int = 0) -> DataFrame:
-    """Distinct non-NULL values of ``column`` coded ``start..`` in ascending order.
-
-    Text values use bucketed numbering; other types are cast to text with a
-    fixed-width sort key so that numeric order is kept.
+    Keys must be unique and not NULL.
     """
-    distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
-    dtype = dict(distinct.dtypes)[column]
-    if dtype == "string":
-        return dense_keys(distinct, column, out, start=start)
-    sort_key = F.lpad(F.col(column).cast("bigint").cast("string"), 20, "0")
-    keyed = distinct.withColumn("_sort", sort_key)
-    return dense_keys(keyed, "_sort", out, start=start).drop("_sort")
+    return number_by_range(df, [F.col(key).asc()], out, start=start)

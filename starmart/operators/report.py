@@ -44,6 +44,8 @@ def selection_predicate(filters: Mapping[str, Any] | None) -> Column:
         if _is_blank(value):
             continue
         if isinstance(value, (list, tuple, set)):
+            if len(value) > 1:
+                raise ValueError(f"filter {name!r} takes one value, got {len(value)}")
             value = next(iter(value))
         if name == "Month" and not isinstance(value, int):
             value = month_number(value)
@@ -240,7 +242,7 @@ def filter_options(facts: DataFrame) -> DataFrame:
     options = rank_within(stacked.unionByName(months), "filter", names,
                           [F.col("_num").asc_nulls_last(), F.col("value").asc()], out="position")
     display = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("filter"))
-    return options.orderBy(display, "position").select("filter", "value", "position")
+    return options.orderBy(display, "position").select("filter", "value", F.col("position").cast("int").alias("position"))
 
 
 def unresolved_counts(facts: DataFrame) -> DataFrame:
@@ -294,23 +296,27 @@ def report_cube(facts: DataFrame, filters: Mapping[str, Any] | None = None) -> D
 
     Grouping sets expand each row once per grouping before the map-side
     aggregate, so the selection is read once; ``grouping()`` tells a NULL
-    label apart from a rolled-up column.
+    label apart from a rolled-up column.  One added row that counts as no
+    line keeps the total of an empty selection, with NULL sums.
     """
-    labelled = _cube_labels(select_lines(facts, filters))
+    labelled = _cube_labels(select_lines(facts, filters)).withColumn("_lines", F.lit(1))
+    no_line = facts.sparkSession.range(1).select(
+        *[F.lit(None).cast(t).alias(c) for c, t in labelled.dtypes if c != "_lines"], F.lit(0).alias("_lines"))
+    labelled = labelled.unionByName(no_line)
     sets = [[]] + [[g] for g in CUBE_GROUPINGS]
     cube = labelled.groupingSets(sets, *CUBE_GROUPINGS).agg(
         F.sum("Revenue").cast(MONEY_SUM).alias("revenue"),
         F.sum("Profit").cast(MONEY_SUM).alias("profit"),
         F.sum("Quantity").cast("bigint").alias("quantity"),
-        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.sum("_lines").cast("bigint").alias("orders"),
         *[F.grouping(g).alias(f"_g_{g}") for g in CUBE_GROUPINGS])
     name = F.lit("total")
     label = F.lit(None).cast("string")
     for g in reversed(CUBE_GROUPINGS):
         name = F.when(F.col(f"_g_{g}") == 0, F.lit(g)).otherwise(name)
         label = F.when(F.col(f"_g_{g}") == 0, F.col(g)).otherwise(label)
-    return cube.select(name.alias("grouping"), label.alias("label"), "revenue", "profit",
-                       "quantity", "orders")
+    named = cube.select(name.alias("grouping"), label.alias("label"), "revenue", "profit", "quantity", "orders")
+    return named.where((F.col("orders") > 0) | (F.col("grouping") == "total"))
 
 
 # The report's visuals by label column: name and the top-k kept (None keeps all).
@@ -425,8 +431,9 @@ def _rank_series(labelled: DataFrame, series, order, columns, complete_order=Non
                          .select(*columns))
     complete = [s for s, limit in series if limit is None and s != "month"]
     if complete:
-        parts.append(rank_within(labelled.where(F.col("section").isin(*complete)), "section", complete,
-                                 complete_order or order).select(*columns))
+        numbered = rank_within(labelled.where(F.col("section").isin(*complete)), "section", complete,
+                               complete_order or order)
+        parts.append(numbered.withColumn("rank", F.col("rank").cast("int")).select(*columns))
     if any(s == "month" for s, _ in series):
         months = labelled.where(F.col("section") == "month")
         parts.append(months.withColumn("rank", F.row_number().over(Window.orderBy("_key")).cast("int"))
@@ -451,7 +458,7 @@ def executive_report(facts: DataFrame, metric: str = "Revenue",
     """
     lines = select_lines(facts, filters)
     kpis = kpi_summary(facts, filters)
-    names = ("revenue", "profit", "quantity", "orders", "customers", "products", "aov", "margin")
+    names = ("revenue", "profit", "orders", "customers", "products", "aov", "margin", "cities")
     kpi_rows = kpis.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("label"), F.col(n).cast("double").alias("value")) for n in names]))
         .alias("k")).select(F.lit("kpi").alias("section"), F.lit(None).cast("int").alias("rank"),

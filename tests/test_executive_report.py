@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators import report
 from starmart.plans.build import shared_build
 
-KPI_NAMES = ("revenue", "profit", "quantity", "orders", "customers", "products", "aov", "margin")
+KPI_NAMES = ("revenue", "profit", "orders", "customers", "products", "aov", "margin", "cities")
 
 
 def _expected(facts, metric, filters):

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starmart.operators import report
-from starmart.operators.keys import dense_codes, dense_keys
+from starmart.operators.keys import dense_keys
 from starmart.plans.build import shared_build
 
 
@@ -29,31 +29,25 @@ def test_dense_keys_match_global_numbering(spark, partitions):
 def test_dense_keys_with_one_shared_prefix(spark):
     keys = [f"SHARED-PREFIX-{i:05d}" for i in range(0, 3000, 7)]
     df = spark.createDataFrame([(k,) for k in keys], "id string").repartition(5)
-    got = dict(dense_keys(df, "id", "key", suffix_chars=1).select("id", "key").collect())
+    got = dict(dense_keys(df, "id", "key").select("id", "key").collect())
     assert got == _global_numbers(df, "id")
 
 
 @pytest.mark.parametrize("partitions", [1, 4])
-def test_dense_keys_fall_back_to_range_numbering_for_a_hot_bucket(spark, partitions):
+def test_dense_keys_of_mixed_layouts(spark, partitions):
     # Keys of mixed layouts: a third share one long prefix, the rest are short.
     keys = [f"HOT-{i:06d}" for i in range(0, 600)] + [f"K{i}" for i in range(1200)] + ["", "z", "HOT"]
     df = spark.createDataFrame([(k,) for k in keys], "id string").repartition(partitions)
-    got = dict(dense_keys(df, "id", "key", suffix_chars=2, max_bucket=50).select("id", "key").collect())
+    got = dict(dense_keys(df, "id", "key").select("id", "key").collect())
     assert got == _global_numbers(df, "id")
     assert sorted(got.values()) == list(range(1, len(keys) + 1))
 
 
-def test_dense_keys_start_offset_in_range_numbering(spark):
+def test_dense_keys_start_offset(spark):
     df = spark.createDataFrame([(f"A{i:03d}",) for i in range(40)], "id string")
-    got = dense_keys(df, "id", "key", start=0, max_bucket=1).orderBy("id").collect()
+    got = dense_keys(df, "id", "key", start=0).orderBy("id").collect()
     assert [r["key"] for r in got] == list(range(40))
-    assert dict(dense_keys(df, "id", "key", start=0, max_bucket=1).dtypes)["key"] == "bigint"
-
-
-def test_dense_codes_keep_numeric_order(spark):
-    df = spark.createDataFrame([(v,) for v in [2024, 9, 2023, None, 9, 100]], "y int")
-    got = dict(dense_codes(df, "y", "code").select("y", "code").collect())
-    assert got == {9: 0, 100: 1, 2023: 2, 2024: 3}
+    assert dict(dense_keys(df, "id", "key", start=0).dtypes)["key"] == "bigint"
 
 
 @pytest.fixture(scope="module")
@@ -153,3 +147,13 @@ def test_kpis_by_filter_value_equal_one_filter_at_a_time(facts, dimension):
             continue
         row = got[label]
         assert tuple(row)[2:] == tuple(want)
+
+
+def test_cube_of_an_empty_selection_is_its_total_row(facts):
+    rows = report.report_cube(facts, {"City": "No such town"}).collect()
+    assert [tuple(r) for r in rows] == [("total", None, None, None, None, 0)]
+
+
+def test_a_filter_with_several_values_is_refused(facts):
+    with pytest.raises(ValueError, match="one value"):
+        report.kpi_summary(facts, {"Category": ["Toys", "Garden"]})
