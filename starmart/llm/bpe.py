@@ -24,6 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The published split pattern of the rank files.
@@ -214,7 +215,7 @@ def encode_documents(docs: DataFrame, text: str = "text", ranks: dict[bytes, int
                                              names=[*rest, "token_ids", "n_tokens"])
 
     rows = docs.select(*[F.col(f"`{c}`") for c in rest], F.col(f"`{text}`").cast("string").alias("_text"))
-    schema = docs.select(*[F.col(f"`{c}`") for c in rest]).schema.add("token_ids", "array<int>").add("n_tokens", "long")
+    schema = docs.select(*[F.col(f"`{c}`") for c in rest]).schema.add("token_ids", ArrayType(IntegerType())).add("n_tokens", "long")
     return rows.mapInArrow(encoded, schema)
 
 
