@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.graph import components
+from starmart.sources.workspace import materialize
 
 QUOTE = r"^(?:[ \t]*>)+[ \t]?"
 
@@ -53,6 +53,24 @@ def answered(messages: DataFrame, key: str, mailbox: str, text: str) -> DataFram
     return votes.groupBy(F.col("key").alias("node")).agg(F.max(F.struct("n", "writer"))["writer"].alias("root"))
 
 
+def first_messages(replies: DataFrame) -> DataFrame:
+    """(node, root) for every reply: the message that its chain of answers goes back to.
+
+    ``replies`` holds one row per reply, which is later than what it answers.
+    Each pass doubles how far back every open reply looks, so a chain of n
+    answers takes log2(n) passes.
+    """
+    known = replies.select(F.col("node").alias("root"), F.lit(True).alias("further"))
+    chains = materialize(replies.join(known, "root", "left")
+                                .select("node", "root", F.coalesce("further", F.lit(False)).alias("open")), "chains")
+    while not chains.where("open").isEmpty():
+        back = chains.select(F.col("node").alias("root"), F.col("root").alias("further"), F.col("open").alias("on"))
+        moved = (chains.where("open").join(back, "root")
+                       .select("node", F.col("further").alias("root"), F.col("on").alias("open")))
+        chains = materialize(moved.unionByName(chains.where("not open")), "chains")
+    return chains.select("node", "root")
+
+
 def conversations(messages: DataFrame, key: str = "message_id", mailbox: str = "mailbox", role: str = "role",
                   text: str = "text") -> DataFrame:
     """(conversation, key, answers, role, text) per message, without quotes, ordered by conversation and key.
@@ -63,8 +81,8 @@ def conversations(messages: DataFrame, key: str = "message_id", mailbox: str = "
     null key are left out, and of rows that repeat a key each is returned.
     """
     known = messages.where(F.col(key).isNotNull())
-    replies = answered(known, key, mailbox, text)
-    first = components(replies).select(F.col("node").alias("_node"), F.col("root").alias("conversation"))
+    replies = materialize(answered(known, key, mailbox, text), "replies")
+    first = first_messages(replies).select(F.col("node").alias("_node"), F.col("root").alias("conversation"))
     replies = replies.select(F.col("node").alias("_reply"), F.col("root").alias("answers"))
     rows = known.select(F.col(key).alias(key), F.col(role).alias("role"), own_text(text).alias("text"))
     return (rows.join(replies, rows[key] == F.col("_reply"), "left").join(first, rows[key] == F.col("_node"), "left")
