@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.vectors import matrix, usable
+from starmart.llm.words import gathered
 
 NEIGHBOURS = 20
 PROJECTIONS = 32
@@ -30,8 +31,9 @@ def _lifted(rows: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack((rows, np.sqrt(np.maximum(longest ** 2 - (rows ** 2).sum(axis=1), 0))))
 
 
-def candidates(rows: np.ndarray, queries: np.ndarray, seed: int = 11) -> np.ndarray:
-    """For each query, which rows collide often enough."""
+def candidates(rows: np.ndarray, queries: np.ndarray, least: int, seed: int = 11) -> np.ndarray:
+    """For each query, which rows collide often enough: ``least`` or more, or all if there are fewer."""
+    enough = max(VERIFIED * len(rows), min(least, len(rows)))
     longest = np.sqrt((rows ** 2).sum(axis=1).max())
     lines = np.random.default_rng(seed).standard_normal((rows.shape[1] + 1, PROJECTIONS))
     lines, _ = np.linalg.qr(lines) if lines.shape[0] >= PROJECTIONS else (lines, None)
@@ -54,7 +56,7 @@ def candidates(rows: np.ndarray, queries: np.ndarray, seed: int = 11) -> np.ndar
             for j in range(line.shape[1]):
                 hits += (place[j] - low[j, i]).view(np.uint32) < np.uint32(high[j, i] - low[j, i])
             found[query] = hits >= THRESHOLD * line.shape[1]
-        open_ = open_[found[open_].mean(axis=1) < VERIFIED]
+        open_ = open_[found[open_].sum(axis=1) < enough]
         width *= 1.4
     return found
 
@@ -96,8 +98,8 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
                                         block(query_blocks, 2).alias("q"))
 
     def searched(batches):
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        table = gathered(batches)
+        if table is None:
             return
         pair = table.column("r").to_numpy().astype(np.int64) * query_blocks + table.column("q").to_numpy()
         keys, asks, values = table.column("key").to_numpy(), table.column("asks").to_numpy(), table.column("vector")
@@ -109,7 +111,7 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
                 continue
             a, b = matrix(values.take(pa.array(row))), matrix(values.take(pa.array(query)))
             ids, out = keys[row], []
-            for place, maybe in enumerate(candidates(a, b)):
+            for place, maybe in enumerate(candidates(a, b, k + 1)):
                 verified = np.flatnonzero(maybe & (ids != keys[query[place]]))
                 scores = a[verified] @ b[place]
                 best = _best(scores, ids[verified], k)

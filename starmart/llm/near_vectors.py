@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.graph import components, local_roots
 from starmart.llm.vectors import matrix, sample, usable
+from starmart.llm.words import gathered
 from starmart.sources.workspace import materialize
 
 MIN_COSINE = 0.93
@@ -102,8 +103,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
                     names=["key", "group", "vector", "cell", "home"])
 
     def linked(batches):
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        table = gathered(batches)
+        if table is None:
             return
         ids, cell = table.column("key").to_numpy(), table.column("cell").to_numpy()
         _, kind = np.unique(np.array(table.column("group").to_pylist(), dtype=object).astype(str), return_inverse=True)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.graph import components, local_roots
-from starmart.llm.words import text_slices, word_spans
+from starmart.llm.words import gathered
 from starmart.sources.workspace import materialize
 
 SHINGLE_WORDS = 4
@@ -129,8 +129,8 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     shards = values.select("fp", F.explode(keys).alias("k")).select("fp", "k.mask", "k.bits")
 
     def linked(batches):
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        table = gathered(batches)
+        if table is None:
             return
         fp, mask, bits = (table.column(c).to_numpy() for c in ("fp", "mask", "bits"))
         order = np.lexsort((bits, mask))

@@ -16,6 +16,12 @@ _FACTOR = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
 
+def gathered(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
+    """All rows of a partition, or None if it is empty."""
+    batches = [b for b in batches if len(b)]
+    return pa.Table.from_batches(batches) if batches else None
+
+
 def text_slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a batch of texts into runs of whole texts of about ``max_bytes``.
 
