@@ -1,96 +1,131 @@
 """Cross-entropy difference scoring of documents against a target corpus.
 
-Two n-gram models with the same order, smoothing and vocabulary, the 256
-byte values, are counted over a target corpus and over the whole
-background corpus.  A document's score is the mean over its tokens of the
-target model's loss minus the background model's; low scores look more like
-the target.
+Two models of single words and word pairs, with the same smoothing and
+vocabulary, are counted over a target corpus and over the whole background
+corpus.  A document's score is the mean over its words of the target
+model's loss minus the background model's; low scores look more like the
+target.
+
+Both models grow with the corpus and stay distributed.  Texts are gathered in
+slices of bounded size, each slice sends its distinct words and pairs to be
+counted, and gets back only the counts it needs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.words import text_slices
+from starmart.llm.words import run_hashes, scramble, text_slices, word_spans
+from starmart.sources.workspace import materialize
 
 SMOOTHING = 4.0
+SLICE_BYTES = 1 << 23
+EMPTY = 0  # the code of the empty gram, which occurs once for each word
+
+
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(code of each word, code of the pair it ends, words per text); a text's first word ends no pair: EMPTY."""
+    words, pairs, sizes = [], [], []
+    for _, data, offsets in text_slices(texts):
+        starts, ends, places = word_spans(data, offsets)
+        word = run_hashes(data, starts, ends)
+        pair = np.zeros_like(word)
+        pair[1:] = scramble(word[:-1], 4) ^ word[1:]
+        size = np.diff(places)
+        pair[places[:-1][size > 0]] = EMPTY
+        words.append(word)
+        pairs.append(pair)
+        sizes.append(size)
+    none = np.zeros(0, dtype=np.uint64)
+    return tuple(np.concatenate(x or [none]) for x in (words, pairs, sizes))
+
+
+def _sliced(docs: DataFrame) -> DataFrame:
+    """(key, text) with the number of the slice that each text belongs to."""
+    def numbered(batches):
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            numbers = np.zeros(len(batch), dtype=np.int64)
+            for row, _, offsets in text_slices(batch.column("text"), SLICE_BYTES):
+                numbers[row:row + len(offsets) - 1] = number
+                number += 1
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers)], names=["key", "text", "slice"])
 
-
-def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The code (up to 24 bits) of the trigram ending at each byte; texts start with two zero bytes."""
-    one = np.concatenate(([0], data[:-1])).astype(np.int32)
-    two = np.concatenate(([0, 0], data[:-2])).astype(np.int32)[:len(data)]
-    starts = offsets[:-1][np.diff(offsets) > 0]
-    one[starts] = two[starts] = 0
-    two[starts[starts + 1 < len(data)] + 1] = 0
-    return (two << 16) | (one << 8) | data
+    return docs.mapInArrow(numbered, "key long, text string, slice long")
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """(gram, n) over all texts of a one-column table; there are 2**24 grams at most."""
+def _counted(texts: DataFrame) -> DataFrame:
+    """(slice, code, n) for the distinct grams of each slice of (text, slice)."""
     def counted(batches):
         for batch in batches:
-            for _, data, offsets in text_slices(batch.column(0), 1 << 23):
-                if len(data):
-                    gram, n = np.unique(_grams(data, offsets), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(gram, pa.int32()), pa.array(n, pa.int64())],
-                                                     names=["gram", "n"])
-
-    return texts.mapInArrow(counted, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _log_chances(counts: DataFrame, grams: np.ndarray) -> np.ndarray:
-    """log p(last byte | the bytes before it) of each gram, each order smoothed by the one below."""
-    table = counts.toArrow()
-    known, n = table.column("gram").to_numpy(), table.column("n").to_numpy().astype(float)
-    chance = np.full(len(grams), 1 / 256)
-    for bits in (8, 16, 24):
-        size = 1 << bits
-        seen = np.bincount(known & (size - 1), weights=n, minlength=size if bits < 24 else 0)
-        ahead = np.bincount((known & (size - 1)) >> 8, weights=n, minlength=size >> 8)
-        if bits < 24:
-            joint = seen[grams & (size - 1)]
-        else:
-            order = np.argsort(known)
-            at = np.minimum(np.searchsorted(known, grams, sorter=order), max(len(known) - 1, 0))
-            joint = np.where(known[order][at] == grams, n[order][at], 0) if len(known) else np.zeros(len(grams))
-        chance = (joint + SMOOTHING * chance) / (ahead[(grams & (size - 1)) >> 8] + SMOOTHING)
-    return np.log(chance)
+            number = batch.column("slice").to_numpy()
+            cuts = np.flatnonzero(np.diff(number, prepend=-1, append=-1))
+            for first, last in zip(cuts, cuts[1:]):
+                words, pairs, _ = _grams(batch.column("text").slice(first, last - first))
+                code, n = np.unique(np.concatenate((words, pairs[pairs != EMPTY])), return_counts=True)
+                code, n = np.append(code, np.uint64(EMPTY)), np.append(n, len(words))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(code), number[first])), pa.array(code.view(np.int64)), pa.array(n, pa.int64())],
+                    names=["slice", "code", "n"])
+
+    return texts.select("text", "slice").mapInArrow(counted, "slice long, code long, n long")
+
+
+def _losses(words: np.ndarray, pairs: np.ndarray, known: pa.Table) -> np.ndarray:
+    """Target loss minus background loss of each word, in nats."""
+    codes = known.column("code").to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    codes = codes[order]
+
+    def counts(column: str, grams: np.ndarray, otherwise: int) -> np.ndarray:
+        at = np.minimum(np.searchsorted(codes, grams), len(codes) - 1)
+        return np.where(codes[at] == grams, known.column(column).to_numpy()[order][at], otherwise)
+
+    total = np.array([EMPTY], dtype=np.uint64)
+    common = counts("background", words, 1) / counts("background", total, 1)
+    log_chance = {}
+    for model, otherwise in (("background", 1), ("target", 0)):
+        word = counts(model, words, otherwise)
+        before = np.concatenate(([0], word[:-1]))
+        pair = counts(model, pairs, otherwise)
+        before[pairs == EMPTY] = pair[pairs == EMPTY] = 0
+        chance = (word + SMOOTHING * common) / (counts(model, total, 0) + SMOOTHING)
+        log_chance[model] = np.log((pair + SMOOTHING * chance) / (before + SMOOTHING))
+    return log_chance["background"] - log_chance["target"]
 
 
 def loss_differences(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_tokens, score) per row of ``docs``: the mean loss difference, target minus background, in nats.
 
     ``target`` is a table of one text column; the background is all of
-    ``docs``.  Null and empty texts have no tokens and score 0.  The models'
-    tables have at most one entry for each trigram of bytes, so what reaches
-    the driver and the tasks is bounded whatever the corpus.
+    ``docs``.  A word's chance after another is smoothed by its chance alone,
+    and that by its share of the background; what is left over is the chance
+    that the text ends.  Null and wordless texts have no tokens and score 0.
     """
-    background = count_grams(docs.select(F.col(text).cast("string")))
-    wanted = count_grams(target.select(F.col(target.columns[0]).cast("string")))
-    background = background.persist()
-    grams = np.sort(background.select("gram").toArrow().column("gram").to_numpy())
-    difference = (_log_chances(background, grams) - _log_chances(wanted, grams)).astype(np.float32)
-    background.unpersist()
-    shared = docs.sparkSession.sparkContext.broadcast((grams, difference))
-
-    def scored(batches):
-        grams, difference = shared.value
-        dense = np.zeros(1 << 24, dtype=np.float32)
-        dense[grams] = difference
-        for batch in batches:
-            n, score = [], []
-            for _, data, offsets in text_slices(batch.column(1)):
-                sums = np.concatenate(([0.0], np.cumsum(dense[_grams(data, offsets)] if len(data) else [], dtype=float)))
-                size = np.diff(offsets)
-                n.append(size)
-                score.append((sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(size, 1))
-            if n:
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(n), pa.int64()),
-                                                  pa.array(np.concatenate(score))], names=[key, "n_tokens", "score"])
-
-    rows = docs.select(F.col(key).cast("long").alias(key), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(scored, f"`{key}` long, n_tokens long, score double")
+    texts = materialize(_sliced(docs.select(F.col(key).cast("long").alias("key"),
+                                            F.col(text).cast("string").alias("text"))), "slices")
+    wanted = target.select(F.col(f"`{target.columns[0]}`").cast("string").alias("text"), F.lit(-2).cast("long").alias("slice"))
+    grams = (_counted(texts).withColumn("wanted", F.lit(0).cast("long"))
+             .unionByName(_counted(wanted).select(F.lit(None).cast("long").alias("slice"), "code",
+                                                  F.lit(0).cast("long").alias("n"), F.col("n").alias("wanted"))))
+    # A gram has one row for each slice it occurs in, however common it is.
+    everywhere = Window.partitionBy("code")
+    known = (grams.select("slice", "code", F.sum("n").over(everywhere).alias("background"),
+                          F.sum("wanted").over(everywhere).alias("target"))
+                  # Grams that occur once in all are told by their absence.
+                  .where(F.col("slice").isNotNull() & ((F.col("background") + F.col("target") > 1)
+                                                       | (F.col("code") == EMPTY))))
+
+    def scored(rows: pa.Table, known: pa.Table) -> pa.Table:
+        words, pairs, sizes = (np.concatenate(x) for x in zip(*map(_grams, rows.column("text").chunks)))
+        sums = np.concatenate(([0.0], np.cumsum(_losses(words, pairs, known))))
+        ends = np.cumsum(sizes)
+        return pa.table({key: rows.column("key"), "n_tokens": pa.array(sizes, pa.int64()),
+                         "score": (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)})
+
+    return (texts.groupBy("slice").cogroup(known.groupBy("slice"))
+                 .applyInArrow(scored, f"`{key}` long, n_tokens long, score double"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -163,35 +164,33 @@ def test_mixed_stream_repeats_whole_rows(spark, texts):
         assert abs(counts.get(i, 0) * r.size - r.taken) <= max(1, r.size / 2 + 1)
 
 
-def test_loss_differences_equal_brute_force(spark):
-    docs = ["the cat sat", "dog", "", None, "zz", "a" * 5000, "é the"]
-    target = ["the cat", "cat"]
-
-    def chances(corpus):
-        counts = {}
-        for t in corpus:
-            data = b"\0\0" + (t or "").encode()
-            for i in range(2, len(data)):
-                counts[data[i - 2:i + 1]] = counts.get(data[i - 2:i + 1], 0) + 1
-
-        def chance(gram):
-            p = 1 / 256
-            for n in (1, 2, 3):
-                end = gram[3 - n:]
-                joint = sum(c for g, c in counts.items() if g[3 - n:] == end)
-                ahead = sum(c for g, c in counts.items() if g[3 - n:2] == end[:-1])
-                p = (joint + lm_scoring.SMOOTHING * p) / (ahead + lm_scoring.SMOOTHING)
-            return p
-        return chance
-
-    background, wanted = chances(docs), chances(target)
-    rows = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+def test_loss_differences_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "SLICE_BYTES", 16)
+    docs = ["the cat sat", "dog", "", None, " \n", "zz", "a " * 5000, "é the\tcat", "the cat sat", "the cat"]
+    target = ["the cat", "cat", None, "dog unseen"]
+
+    def grams(texts):
+        found = [WORD.findall(t or "") for t in texts]
+        return Counter(w for ws in found for w in ws), Counter(p for ws in found for p in zip(ws, ws[1:]))
+
+    common, _ = grams(docs)
+
+    def log_chance(model, before, word):
+        words, pairs = model
+        chance = ((words[word] + lm_scoring.SMOOTHING * common[word] / common.total())
+                  / (words.total() + lm_scoring.SMOOTHING))
+        return np.log((pairs[before, word] + lm_scoring.SMOOTHING * chance) / (words[before] + lm_scoring.SMOOTHING))
+
+    background, wanted = grams(docs), grams(target)
+    rows = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(docs)],
+                                 "doc_id long, text string, slice string, code int")
     good = spark.createDataFrame([(t,) for t in target], "text string")
-    for r in lm_scoring.loss_differences(rows, good).collect():
-        data = b"\0\0" + (docs[r.doc_id] or "").encode()
-        grams = [data[i - 2:i + 1] for i in range(2, len(data))]
-        want = np.mean([np.log(background(g)) - np.log(wanted(g)) for g in set(grams) for _ in range(grams.count(g))]) if grams else 0
-        assert r.n_tokens == len(grams) and r.score == pytest.approx(want, abs=1e-4)
+    got = lm_scoring.loss_differences(rows, good).collect()
+    assert sorted(r.doc_id for r in got) == list(range(len(docs)))
+    for r in got:
+        words = WORD.findall(docs[r.doc_id] or "")
+        losses = [log_chance(background, a, b) - log_chance(wanted, a, b) for a, b in zip([None, *words], words)]
+        assert r.n_tokens == len(words) and r.score == pytest.approx(np.mean(losses or [0]), abs=1e-9)
 
 
 def test_rules_separate_held_out_texts(spark):
