@@ -6,17 +6,18 @@ corpus.  A document's score is the mean over its words of the target
 model's loss minus the background model's; low scores look more like the
 target.
 
-Both models grow with the corpus and stay distributed.  Texts are gathered in
-slices of bounded size, each slice sends its distinct words and pairs to be
-counted, and gets back only the counts it needs.
+Both models grow with the corpus and stay distributed.  Texts are packed in
+slices of bounded size.  Each slice sends its distinct words and pairs to be
+counted, split by ranges of their codes, and gets back only their counts, in
+the same order.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.words import run_hashes, scramble, text_slices, word_spans
@@ -44,88 +45,115 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x or [none]) for x in (words, pairs, sizes))
 
 
-def _sliced(docs: DataFrame) -> DataFrame:
-    """(key, text) with the number of the slice that each text belongs to."""
-    def numbered(batches):
-        number = TaskContext.get().partitionId() << 32
+def _shrunk(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.tobytes())
+
+
+def _restored(column: pa.ChunkedArray, kind=np.int64) -> list[np.ndarray]:
+    return [np.frombuffer(zstandard.decompress(x.as_py()), dtype=kind) for x in column]
+
+
+def _distinct(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The codes of all grams in ascending order, which EMPTY leads."""
+    return np.unique(np.concatenate(([np.uint64(EMPTY)], words, pairs)))
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """(rows) per slice: whole rows of (key, text, wanted), compressed."""
+    def packed(batches):
         for batch in batches:
-            numbers = np.zeros(len(batch), dtype=np.int64)
-            for row, _, offsets in text_slices(batch.column("text"), SLICE_BYTES):
-                numbers[row:row + len(offsets) - 1] = number
-                number += 1
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers)], names=["key", "text", "slice"])
+            for first, _, offsets in text_slices(batch.column("text"), SLICE_BYTES):
+                part, sink = batch.slice(first, len(offsets) - 1), pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(part)
+                yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()])], names=["rows"])
+
+    return docs.mapInArrow(packed, "rows binary")
 
-    return docs.mapInArrow(numbered, "key long, text string, slice long")
 
+def _unpacked(rows: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
 
-def _counted(texts: DataFrame) -> DataFrame:
-    """(slice, code, n) for the distinct grams of each slice of (text, slice)."""
-    def counted(batches):
+
+def _pieces(slices: DataFrame, ranges: int) -> DataFrame:
+    """(slice, range, codes, background, target): the distinct grams of each slice and how often they occur
+    in all its texts and in its target texts, cut by ranges of their codes.  Codes are kept as differences."""
+    def cut(batches):
         for batch in batches:
-            number = batch.column("slice").to_numpy()
-            cuts = np.flatnonzero(np.diff(number, prepend=-1, append=-1))
-            for first, last in zip(cuts, cuts[1:]):
-                words, pairs, _ = _grams(batch.column("text").slice(first, last - first))
-                code, n = np.unique(np.concatenate((words, pairs[pairs != EMPTY])), return_counts=True)
-                code, n = np.append(code, np.uint64(EMPTY)), np.append(n, len(words))
+            for number, packed in zip(batch.column("slice"), batch.column("rows")):
+                rows = _unpacked(packed)
+                words, pairs, sizes = _grams(rows.column("text"))
+                code = _distinct(words, pairs)
+                wanted = np.repeat(rows.column("wanted").to_numpy(zero_copy_only=False), sizes)
+                counts = []
+                for word, pair in ((words, pairs), (words[wanted], pairs[wanted])):
+                    grams = np.searchsorted(code, np.concatenate((word, pair[pair != EMPTY])))
+                    counts.append(np.bincount(grams, minlength=len(code)))
+                    counts[-1][0] = len(word)
+                part = ((code >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+                first = np.flatnonzero(np.diff(part, prepend=-1))
+                cuts = [slice(*ends) for ends in zip(first, [*first[1:], len(code)])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(code), number[first])), pa.array(code.view(np.int64)), pa.array(n, pa.int64())],
-                    names=["slice", "code", "n"])
+                    [pa.array([number.as_py()] * len(first), pa.int64()), pa.array(part[first]),
+                     pa.array([_shrunk(np.diff(code[c], prepend=np.uint64(0))) for c in cuts], pa.binary()),
+                     *[pa.array([_shrunk(n[c]) for c in cuts], pa.binary()) for n in counts]],
+                    names=["slice", "range", "codes", "background", "target"])
+
+    return slices.select("slice", "rows").mapInArrow(
+        cut, "slice long, range long, codes binary, background binary, target binary")
 
-    return texts.select("text", "slice").mapInArrow(counted, "slice long, code long, n long")
 
+def _counted(pieces: pa.Table) -> pa.Table:
+    """The pieces of one range with their grams' counts over the whole corpus."""
+    codes = [np.cumsum(c, dtype=np.uint64) for c in _restored(pieces.column("codes"), np.uint64)]
+    ends = np.cumsum([len(c) for c in codes])[:-1]
+    _, gram = np.unique(np.concatenate(codes), return_inverse=True)
+    counts = {}
+    for model in ("background", "target"):
+        total = np.bincount(gram, np.concatenate(_restored(pieces.column(model))))[gram].astype(np.int64)
+        counts[model] = pa.array(map(_shrunk, np.split(total, ends)), pa.binary())
+    return pa.table({"slice": pieces.column("slice"), "range": pieces.column("range"), **counts})
 
-def _losses(words: np.ndarray, pairs: np.ndarray, known: pa.Table) -> np.ndarray:
+
+def _losses(words: np.ndarray, pairs: np.ndarray, counts: dict[str, np.ndarray]) -> np.ndarray:
     """Target loss minus background loss of each word, in nats."""
-    codes = known.column("code").to_numpy().view(np.uint64)
-    order = np.argsort(codes)
-    codes = codes[order]
-
-    def counts(column: str, grams: np.ndarray, otherwise: int) -> np.ndarray:
-        at = np.minimum(np.searchsorted(codes, grams), len(codes) - 1)
-        return np.where(codes[at] == grams, known.column(column).to_numpy()[order][at], otherwise)
-
-    total = np.array([EMPTY], dtype=np.uint64)
-    common = counts("background", words, 1) / counts("background", total, 1)
-    log_chance = {}
-    for model, otherwise in (("background", 1), ("target", 0)):
-        word = counts(model, words, otherwise)
-        before = np.concatenate(([0], word[:-1]))
-        pair = counts(model, pairs, otherwise)
-        before[pairs == EMPTY] = pair[pairs == EMPTY] = 0
-        chance = (word + SMOOTHING * common) / (counts(model, total, 0) + SMOOTHING)
-        log_chance[model] = np.log((pair + SMOOTHING * chance) / (before + SMOOTHING))
-    return log_chance["background"] - log_chance["target"]
-
-
-def loss_differences(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    codes = _distinct(words, pairs)
+    word_at, pair_at, starts = np.searchsorted(codes, words), np.searchsorted(codes, pairs), pairs == EMPTY
+    common = counts["background"][word_at] / max(counts["background"][0], 1)
+
+    def log_chance(n: np.ndarray) -> np.ndarray:
+        chance = (n[word_at] + SMOOTHING * common) / (n[0] + SMOOTHING)
+        before = np.where(starts, 0, np.roll(n[word_at], 1))
+        return np.log((np.where(starts, 0, n[pair_at]) + SMOOTHING * chance) / (before + SMOOTHING))
+
+    return log_chance(counts["background"]) - log_chance(counts["target"])
+
+
+def loss_differences(docs: DataFrame, is_target: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_tokens, score) per row of ``docs``: the mean loss difference, target minus background, in nats.
 
-    ``target`` is a table of one text column; the background is all of
-    ``docs``.  A word's chance after another is smoothed by its chance alone,
-    and that by its share of the background; what is left over is the chance
-    that the text ends.  Null and wordless texts have no tokens and score 0.
+    The target corpus is the rows of ``docs`` for which ``is_target`` holds;
+    the background is all of them.  A word's chance after another is smoothed
+    by its chance alone, and that by its share of the background; what is
+    left over is the chance that the text ends.  Null and wordless texts have
+    no tokens and score 0.
     """
-    texts = materialize(_sliced(docs.select(F.col(key).cast("long").alias("key"),
-                                            F.col(text).cast("string").alias("text"))), "slices")
-    wanted = target.select(F.col(f"`{target.columns[0]}`").cast("string").alias("text"), F.lit(-2).cast("long").alias("slice"))
-    grams = (_counted(texts).withColumn("wanted", F.lit(0).cast("long"))
-             .unionByName(_counted(wanted).select(F.lit(None).cast("long").alias("slice"), "code",
-                                                  F.lit(0).cast("long").alias("n"), F.col("n").alias("wanted"))))
-    # A gram has one row for each slice it occurs in, however common it is.
-    everywhere = Window.partitionBy("code")
-    known = (grams.select("slice", "code", F.sum("n").over(everywhere).alias("background"),
-                          F.sum("wanted").over(everywhere).alias("target"))
-                  # Grams that occur once in all are told by their absence.
-                  .where(F.col("slice").isNotNull() & ((F.col("background") + F.col("target") > 1)
-                                                       | (F.col("code") == EMPTY))))
-
-    def scored(rows: pa.Table, known: pa.Table) -> pa.Table:
-        words, pairs, sizes = (np.concatenate(x) for x in zip(*map(_grams, rows.column("text").chunks)))
-        sums = np.concatenate(([0.0], np.cumsum(_losses(words, pairs, known))))
-        ends = np.cumsum(sizes)
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"),
+                       F.coalesce(is_target, F.lit(False)).alias("wanted"))
+    slices = materialize(_packed(rows).withColumn("slice", F.monotonically_increasing_id()), "slices")
+    # As many ranges as slices: a range then holds about as many grams as a slice, at any size.
+    counts = _pieces(slices, max(slices.count(), 1)).groupBy("range").applyInArrow(
+        _counted, "slice long, range long, background binary, target binary")
+
+    def scored(packed: pa.Table, counts: pa.Table) -> pa.Table:
+        rows = _unpacked(packed.column("rows")[0])
+        words, pairs, sizes = _grams(rows.column("text"))
+        counts = counts.sort_by("range")
+        losses = _losses(words, pairs, {c: np.concatenate(_restored(counts.column(c)))
+                                        for c in ("background", "target")})
+        sums, ends = np.concatenate(([0.0], np.cumsum(losses))), np.cumsum(sizes)
         return pa.table({key: rows.column("key"), "n_tokens": pa.array(sizes, pa.int64()),
                          "score": (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)})
 
-    return (texts.groupBy("slice").cogroup(known.groupBy("slice"))
-                 .applyInArrow(scored, f"`{key}` long, n_tokens long, score double"))
+    return (slices.groupBy("slice").cogroup(counts.groupBy("slice"))
+                  .applyInArrow(scored, f"`{key}` long, n_tokens long, score double"))

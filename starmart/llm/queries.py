@@ -15,6 +15,7 @@ from starmart.llm import (ann, bpe, lm_scoring, mixing, near_vectors, quality, s
 
 QUERY_EVERY = 20
 FOLDS = 5
+BROADCAST_KEYS = 1 << 20
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -38,9 +39,12 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def likeness_to_good_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much better each document fits the texts labelled good than the corpus at large."""
-    docs = table(spark, source_dir, "documents")
-    good = table(spark, source_dir, "labels").where("quality = 1")
-    return lm_scoring.loss_differences(docs, docs.join(good, "doc_id", "left_semi").select("text"))
+    good = (table(spark, source_dir, "labels").where("quality = 1 and doc_id is not null")
+            .select("doc_id", F.lit(True).alias("good")).distinct())
+    if good.count() <= BROADCAST_KEYS:
+        good = F.broadcast(good)  # spares the texts a shuffle
+    docs = table(spark, source_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    return lm_scoring.loss_differences(docs, F.col("good"))
 
 
 def encoding_digests(spark: SparkSession, source_dir: str) -> DataFrame:

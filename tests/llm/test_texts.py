@@ -167,7 +167,7 @@ def test_mixed_stream_repeats_whole_rows(spark, texts):
 def test_loss_differences_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "SLICE_BYTES", 16)
     docs = ["the cat sat", "dog", "", None, " \n", "zz", "a " * 5000, "é the\tcat", "the cat sat", "the cat"]
-    target = ["the cat", "cat", None, "dog unseen"]
+    target = [0, 2, 3, 9]
 
     def grams(texts):
         found = [WORD.findall(t or "") for t in texts]
@@ -181,11 +181,10 @@ def test_loss_differences_equal_brute_force(spark, monkeypatch):
                   / (words.total() + lm_scoring.SMOOTHING))
         return np.log((pairs[before, word] + lm_scoring.SMOOTHING * chance) / (words[before] + lm_scoring.SMOOTHING))
 
-    background, wanted = grams(docs), grams(target)
+    background, wanted = grams(docs), grams(docs[i] for i in target)
     rows = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(docs)],
-                                 "doc_id long, text string, slice string, code int")
-    good = spark.createDataFrame([(t,) for t in target], "text string")
-    got = lm_scoring.loss_differences(rows, good).collect()
+                                 "doc_id long, text string, slice string, wanted int")
+    got = lm_scoring.loss_differences(rows, F.when(F.col("doc_id").isin(target), True)).collect()
     assert sorted(r.doc_id for r in got) == list(range(len(docs)))
     for r in got:
         words = WORD.findall(docs[r.doc_id] or "")
@@ -226,5 +225,5 @@ def test_empty_tables(spark):
     for out in (simhash.near_duplicates(docs), simhash.keep_one_per_group(docs), substrings.deduplicated_digest(docs),
                 substrings.remove_repeats(docs), mixing.mix_report(docs), mixing.mix_documents(docs),
                 quality.score_documents(docs, labels), quality.keep_good(docs, labels),
-                lm_scoring.loss_differences(docs, docs.select("text"))):
+                lm_scoring.loss_differences(docs, F.lit(True))):
         assert out.count() == 0
