@@ -55,7 +55,9 @@ def code_tables(facts: DataFrame) -> dict[str, DataFrame]:
     numbered = rank_within(stacked, "_col", columns, [F.col("_sort").asc()], out="_rank")
     codes = materialize(numbered.select("_col", "_value", (F.col("_rank") - 1).cast("bigint").alias("code")),
                         "codes")
-    return {col: codes.where(F.col("_col") == col).select(F.col("_value").cast(types[col]).alias(col), "code")
+    # Each column's codes are stored alone, so that a join with few of them is planned by their own size.
+    return {col: materialize(codes.where(F.col("_col") == col)
+                                  .select(F.col("_value").cast(types[col]).alias(col), "code"), f"codes-{col}")
             for col in columns}
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import iso_date, lenient_int
+from starmart.operators.star import line_measures
 from starmart.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
 
 # Reasons a raw order line does not reach silver, in the order they are tested.
@@ -80,13 +81,12 @@ def explode_counts(groups: DataFrame, count, chunk: int = 100_000,
 def fact_rejects(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Silver lines left out of the sales fact, with the first reason that applies."""
     prod = products.select(F.col("ProductID_BK").alias("ProductID"), F.lit(True).alias("_p"),
-                           F.col("SellingPrice").isNotNull().alias("_sp"),
-                           F.col("CostPrice").isNotNull().alias("_cp"))
+                           "SellingPrice", "CostPrice")
     cust = customers.select(F.col("CustomerID_BK").alias("CustomerID"), F.lit(True).alias("_c"))
-    lines = orders.join(prod, "ProductID", "left").join(cust, "CustomerID", "left")
+    lines = line_measures(orders.join(prod, "ProductID", "left").join(cust, "CustomerID", "left"))
     reason = (F.when(F.col("_p").isNull(), F.lit(UNKNOWN_PRODUCT))
                .when(F.col("_c").isNull(), F.lit(UNKNOWN_CUSTOMER))
-               .when(~(F.col("_sp") & F.col("_cp")), F.lit(UNPRICED)))
+               .when(F.col("Revenue").isNull() | F.col("Cost").isNull(), F.lit(UNPRICED)))
     return (lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
                  .select(*ORDER_COLUMNS, "reason"))
 

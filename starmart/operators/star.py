@@ -65,11 +65,11 @@ def dim_date(silver_orders: DataFrame) -> DataFrame:
 
 
 def line_measures(lines: DataFrame, money=MONEY) -> DataFrame:
-    """Revenue, Cost and Profit of each line, exact to the penny."""
-    revenue = (F.col("Quantity") * F.col("SellingPrice")).cast(money)
-    cost = (F.col("Quantity") * F.col("CostPrice")).cast(money)
+    """Revenue, Cost and Profit of each line, exact to the penny; NULL where an amount is too large to hold."""
+    revenue = (F.col("Quantity") * F.col("SellingPrice")).try_cast(money)
+    cost = (F.col("Quantity") * F.col("CostPrice")).try_cast(money)
     return lines.withColumns({"Revenue": revenue, "Cost": cost}).withColumn(
-        "Profit", (F.col("Revenue") - F.col("Cost")).cast(money))
+        "Profit", (F.col("Revenue") - F.col("Cost")).try_cast(money))
 
 
 def priced_lines(orders: DataFrame, products: DataFrame, customers: DataFrame,

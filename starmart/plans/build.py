@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import clean, merge, quality, star
 from starmart.schemas import CUSTOMER_COLUMNS, LANDING_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
 from starmart.sources import Workspace, read_landed_csv, read_raw, write_table
+from starmart.sources.tables import file_states
 
 RAW_TABLES = {
     "customers": ("bronze_customers", CUSTOMER_COLUMNS),
@@ -98,7 +99,6 @@ class RetailBuild:
         return self._stored("analytics/facts", lambda: star.analytics_facts(
             self.fact_sales(), self.dim_product(), self.dim_customer(), self.dim_date()))
 
-
     def order_rejects(self) -> DataFrame:
         """The quarantine table: raw order lines silver drops, with the reason."""
         return self._stored("quarantine/orders", lambda: quality.order_rejects(self.bronze("orders")))
@@ -108,14 +108,24 @@ class RetailBuild:
                             lambda: merge.current_order_lines(self.bronze("orders")))
 
 
-_BUILDS: dict[tuple[str, str], RetailBuild] = {}
+_BUILDS: dict[tuple[str, str], tuple[tuple, RetailBuild]] = {}
 _BUILDS_LOCK = threading.Lock()
 
 
+def _raw_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Path, length and modification time of every file of the raw tables."""
+    tables = [table for table, _ in RAW_TABLES.values()] + [PRODUCTS_V2_TABLE]
+    return tuple(state for table in tables for state in file_states(spark, raw_path(source_dir, table)))
+
+
 def shared_build(spark: SparkSession, source_dir: str) -> RetailBuild:
-    """The build of ``source_dir`` for this session, so queries in one process share its tables."""
+    """The build of ``source_dir`` for this session, so queries in one process share its tables.
+
+    A new build starts when a file of the raw tables was added, removed or replaced.
+    """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    state = _raw_state(spark, source_dir)
     with _BUILDS_LOCK:
-        if key not in _BUILDS:
-            _BUILDS[key] = RetailBuild(spark, source_dir)
-        return _BUILDS[key]
+        if key not in _BUILDS or _BUILDS[key][0] != state:
+            _BUILDS[key] = state, RetailBuild(spark, source_dir)
+        return _BUILDS[key][1]

@@ -79,5 +79,5 @@ def export_summary(facts: DataFrame, path: str,
     """Write the report's eight visuals as one CSV table and return it as read back."""
     spark = facts.sparkSession
     summary = report.report_summary(facts, filters)
-    tables.write_csv(summary.coalesce(1), path)
+    tables.write_csv(summary, path)
     return tables.read_csv(spark, path, SUMMARY_DDL)

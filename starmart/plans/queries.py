@@ -186,11 +186,14 @@ def validate_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The three gold checks over the built fact and product dimension; raises when one fails."""
+    """The three gold checks over the built fact and product dimension; raises when one fails.
+
+    The analytics table is published only once all have passed.
+    """
     b = shared_build(spark, source_dir)
-    checks = gate.gold_checks(b.fact_sales(), b.dim_product())
-    gate.enforce(checks)
-    return checks
+    passed = gate.enforce(gate.gold_checks(b.fact_sales(), b.dim_product()))
+    write_table(b.analytics_facts(), b.workspace.table_path("published/analytics_facts"))
+    return spark.createDataFrame(passed, "check string, violations bigint, passed boolean")
 
 
 # Merging and recovery ---------------------------------------------------------
@@ -208,7 +211,8 @@ def upsert_products(spark: SparkSession, source_dir: str) -> DataFrame:
     for table in ("bronze_products", PRODUCTS_V2_TABLE):
         batch = merge.conform_products(b.raw_table(table))
         state = store.commit(merge.merge_latest(state, batch, "ProductID", PRODUCT_COLUMNS))
-    return clean.clean_product_rows(state).select(*PRODUCT_COLUMNS)
+    return write_table(clean.clean_product_rows(state).select(*PRODUCT_COLUMNS),
+                       b.workspace.table_path("silver/products_current"))
 
 
 def current_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.schemas import LANDING_COLUMNS
+from starmart.sources.workspace import materialize
 
 
 def read_raw(spark: SparkSession, path: str, columns: Sequence[str],
@@ -26,6 +27,19 @@ def read_raw(spark: SparkSession, path: str, columns: Sequence[str],
     return df.select(*cols)
 
 
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of every file at or below ``path``, in order; none if it is missing."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -53,11 +67,12 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str],
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
     files = counts.select(*[F.col(c).alias(f"_p_{c}") for c in cols],
                           F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).alias("_files"))
+    files = materialize(files, "files")
     match = None
     for c in cols:
         term = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
         match = term if match is None else match & term
-    sized = df.join(F.broadcast(files), match, "left").drop(*[f"_p_{c}" for c in cols])
+    sized = df.join(files, match, "left").drop(*[f"_p_{c}" for c in cols])
     bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("_files"))
     total = int(files.agg(F.sum("_files")).first()[0] or 1)
     (sized.repartition(total, *[F.col(c) for c in cols], bucket).drop("_files").write.mode("overwrite")
@@ -84,6 +99,8 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "inferSchema": "false",
+    # A file whose header differs from the first one's fails instead of swapping columns.
+    "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import report
+from starmart.operators import quality, report, star
 from starmart.plans import queries as q
 from starmart.plans.build import shared_build
 
@@ -139,3 +140,27 @@ def test_encoded_profit_floors_losses_unless_asked_not_to(facts):
     floored = encode.encoded_facts(facts).agg(F.sum("profit_pence")).first()[0]
     kept = encode.encoded_facts(facts, floor_losses=False).agg(F.sum("profit_pence")).first()[0]
     assert (floored, kept) == (5400, 5100)
+
+
+def test_replaced_raw_tables_are_read_again(spark, edge_dir, tmp_path):
+    folder = tmp_path / "raw"
+    shutil.copytree(edge_dir, folder)
+    before = q.silver_products(spark, str(folder)).count()
+    assert shared_build(spark, str(folder)) is shared_build(spark, str(folder))
+    products = spark.read.parquet(f"{edge_dir}/bronze_products.parquet")
+    one = products.where("ProductID is not null").limit(1).collect()
+    spark.createDataFrame(one, products.schema).write.mode("overwrite").parquet(f"{folder}/bronze_products.parquet")
+    assert before > 1 and q.silver_products(spark, str(folder)).count() == 1
+
+
+def test_amounts_too_large_to_hold_are_rejected(spark):
+    orders = spark.createDataFrame(
+        [("O1", "C", "P", 2_000_000_000, None, "Paid", "Cash"), ("O2", "C", "P", 1, None, "Paid", "Cash")],
+        "OrderID string, CustomerID string, ProductID string, Quantity int, OrderDate date, Status string, PaymentMethod string")
+    products = spark.sql("select 'P' ProductID_BK, 1L ProductKey, 9999999999.00BD SellingPrice, 1.00BD CostPrice")
+    customers = spark.sql("select 'C' CustomerID_BK, 1L CustomerKey")
+    dates = spark.sql("select date'2024-01-01' Date, 20240101 DateKey")
+    kept = star.fact_sales(orders, products, customers, dates).collect()
+    rejected = quality.fact_rejects(orders, products, customers).collect()
+    assert [r.OrderID_BK for r in kept] == ["O2"]
+    assert [(r.OrderID, r.reason) for r in rejected] == [("O1", "unpriced")]
