@@ -9,6 +9,7 @@ costs at most the stage it was running.
 from __future__ import annotations
 
 import threading
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,7 @@ class RetailBuild:
         self.source_dir = source_dir.rstrip("/")
         self.workspace = workspace or Workspace(spark)
         self._tables: dict[str, DataFrame] = {}
+        self.built_at: dict[str, datetime] = {}
         self._lock = threading.RLock()
 
     def bronze(self, entity: str) -> DataFrame:
@@ -71,6 +73,7 @@ class RetailBuild:
         with self._lock:
             if name not in self._tables:
                 self._tables[name] = write_table(build(), self.workspace.table_path(name))
+                self.built_at[name] = datetime.now(UTC)
             return self._tables[name]
 
     def silver_customers(self) -> DataFrame:

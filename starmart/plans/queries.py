@@ -121,7 +121,10 @@ def unresolved_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return report.dataset_profile(_facts(spark, source_dir))
+    """Size of the analytics table and the time it was built."""
+    b = shared_build(spark, source_dir)
+    facts = b.analytics_facts()
+    return report.dataset_profile(facts, F.lit(b.built_at["analytics/facts"]))
 
 
 def report_cube(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -164,3 +164,8 @@ def test_amounts_too_large_to_hold_are_rejected(spark):
     rejected = quality.fact_rejects(orders, products, customers).collect()
     assert [r.OrderID_BK for r in kept] == ["O2"]
     assert [(r.OrderID, r.reason) for r in rejected] == [("O1", "unpriced")]
+
+
+def test_profile_gives_the_build_time(spark, edge_dir):
+    first, again = (q.dataset_profile(spark, edge_dir).first() for _ in range(2))
+    assert first == again and first.rows == 4
