@@ -172,13 +172,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                   .select(key, F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"))
 
 
-def keep_one_per_group(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents left when each group of near-duplicates keeps the one with the smallest key.
 
-    Of rows that repeat that key one is kept.  Documents with a null key
-    stay only if their whole group has none.
+    Every group keeps exactly one row, whatever its keys: a null key comes
+    after all others, and rows that share a key but not a group do not
+    affect each other.  The rows are stored with a number each first, so that
+    the row chosen is the row returned.
     """
-    found = near_duplicates(docs, key, **options)
-    kept = found.select(F.col("component_id").alias("_keep")).distinct()
-    rows = docs.join(kept, docs[key].eqNullSafe(kept["_keep"]), "left_semi")
-    return rows.dropDuplicates([key])
+    rows = materialize(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                                   F.monotonically_increasing_id().alias("number")), "numbered")
+    groups = near_duplicates(rows.select("number", F.col(f"row.`{text}`").alias("text")), "number", **options)
+    keys = rows.select("number", F.col(f"row.`{key}`").alias("key"))
+    first = F.min(F.struct(F.col("key").isNull(), "key", "number"))["number"]
+    kept = keys.join(groups, "number").groupBy("component_id").agg(first.alias("number")).select("number")
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -82,6 +82,17 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(groups)
 
 
+def test_null_and_repeated_keys_lose_only_near_duplicates(spark):
+    rng = random.Random(4)
+    different = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=60)) for _ in range(9)]
+    rows = [*((None, t) for t in different[:4]), *((7, t) for t in different[3:8]), (7, different[7]),
+            (None, different[8]), (None, different[8])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in simhash.keep_one_per_group(docs).collect()]
+    want = [*((None, t) for t in different[:3]), *((7, t) for t in different[3:8]), (None, different[8])]
+    assert sorted(got, key=lambda r: r[1]) == sorted(want, key=lambda r: r[1])
+
+
 def brute_kept(texts, window=35):
     seen = {}
     words = [WORD.findall(t or "") for t in texts]
