@@ -2,7 +2,9 @@
 
 Quoted lines start with one ``>`` for each level.  Each is normalised,
 hashed and joined to the earlier message of the same mailbox that wrote it;
-the message a reply quotes most at the first level is the one it answers.
+the message a reply quotes most at the first level is the one it answers.  If
+no message is found for that level, the next deeper one counts, so a reply to
+a lost message still joins the conversation it belongs to.
 """
 
 from __future__ import annotations
@@ -36,7 +38,9 @@ def answered(messages: DataFrame, key: str, mailbox: str, text: str) -> DataFram
     """(node, root): each reply's key and the key of the message it answers.
 
     A passage written several times counts for the latest message before the
-    reply; ties between messages quoted equally often go to the later one.
+    reply.  Of the levels at which a reply quotes known messages only the
+    lowest counts; ties between messages quoted equally often there go to the
+    later one.
     Writers and quoters of a passage are put in one ordered row, not joined,
     so a passage that very many messages share makes no more rows than it has.
     """
@@ -44,13 +48,14 @@ def answered(messages: DataFrame, key: str, mailbox: str, text: str) -> DataFram
                              F.explode(F.split(F.col(text), "\n")).alias("line"))
                      .select("key", "mailbox", _level(F.col("line")).alias("level"),
                              _passage(F.col("line")).alias("passage"))
-                     .where("passage is not null and level < 2").distinct())
+                     .where("passage is not null").distinct())
     before = (Window.partitionBy("mailbox", "passage").orderBy("key")
                     .rangeBetween(Window.unboundedPreceding, -1))
     writer = F.max(F.when(F.col("level") == 0, F.col("key"))).over(before)
-    quoted = lines.withColumn("writer", writer).where("level = 1 and writer is not null")
-    votes = quoted.groupBy("key", "writer").agg(F.count(F.lit(1)).alias("n"))
-    return votes.groupBy(F.col("key").alias("node")).agg(F.max(F.struct("n", "writer"))["writer"].alias("root"))
+    quoted = lines.withColumn("writer", writer).where("level > 0 and writer is not null")
+    votes = quoted.groupBy("key", "level", "writer").agg(F.count(F.lit(1)).alias("n"))
+    best = F.max(F.struct(-F.col("level"), "n", "writer"))["writer"]
+    return votes.groupBy(F.col("key").alias("node")).agg(best.alias("root"))
 
 
 def first_messages(replies: DataFrame) -> DataFrame:

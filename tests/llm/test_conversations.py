@@ -25,6 +25,14 @@ def test_replies_join_the_message_they_quote_and_lose_the_quotes(spark):
         (4, 4, None, "Something else"), (5, 5, None, "other mailbox")]
 
 
+def test_deeper_quotes_link_a_reply_whose_direct_message_is_missing(spark):
+    rows = [(1, 7, "user", "How do I sort a table?"), (2, 7, "user", "Which index?"),
+            (4, 7, "user", ">>> How do I sort a table?\n>> Which index?\n> a lost answer\nThanks"),
+            (5, 7, "user", ">> How do I sort a table?\n>> a lost answer\n> Which index?\nAny")]
+    assert linked(spark, rows) == [
+        (1, 1, None, "How do I sort a table?"), (2, 2, None, "Which index?"), (2, 4, 2, "Thanks"), (2, 5, 2, "Any")]
+
+
 def test_odd_messages(spark):
     rows = [(1, 7, "user", "same"), (2, 7, "user", "same"), (3, 7, None, "> same\nlatest writer"),
             (4, 7, "user", None), (5, 7, "user", ""), (None, 7, "user", "no key"), (6, None, "user", "> same\nno mailbox"),
