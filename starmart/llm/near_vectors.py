@@ -2,9 +2,8 @@
 
 Vectors are cut in two halves and each half has its own small codebook; the
 pairs of codewords form a grid of cells.  A vector lives in the cell of its
-nearest codewords.  To find its near-duplicates, cells are visited in the
-order in which a near-duplicate could have strayed there, until the recall
-asked for is met, and all vectors met are compared in full.
+nearest codewords.  To find its near-duplicates, it visits every cell into
+which one could have strayed, and all vectors met there are compared in full.
 """
 
 from __future__ import annotations
@@ -22,9 +21,6 @@ from starmart.sources.workspace import materialize
 MIN_COSINE = 0.93
 CODEWORDS = 8
 SAMPLE_ROWS = 8192
-# How far, in standard deviations, a near-duplicate may stray across a cell border and still be
-# found.  At 5 less than one pair in a million at the least cosine is missed.
-REACH = 5.0
 BLOCK_ROWS = 4096
 
 
@@ -72,7 +68,7 @@ def _compared(ids, vector, home, min_cosine):
 
 
 def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", group: str = "label",
-                 min_cosine: float = MIN_COSINE, codewords: int = CODEWORDS, reach: float = REACH) -> DataFrame:
+                 min_cosine: float = MIN_COSINE, codewords: int = CODEWORDS) -> DataFrame:
     """(key, n_links, component_id, kept) per row of ``vectors``.
 
     Vectors of one group link at ``min_cosine`` or more, computed in double
@@ -89,15 +85,15 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     points = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
     middle = points.shape[1] // 2
     books = [codebook(h, codewords) if len(h) else h for h in (points[:, :middle], points[:, middle:])]
-    # A near-duplicate's difference has this length at most, spread over all components.
-    step = reach * np.sqrt((2 - 2 * min_cosine) / max(points.shape[1], 1))
+    # The distance of two unit vectors at the least cosine, and a little for rounding.
+    reach = np.sqrt(max(2 - 2 * min_cosine, 0)) + 1e-6
 
     def dealt(batches):
         for batch in batches:
             for first in range(0, len(batch), BLOCK_ROWS):
                 part = batch.slice(first, BLOCK_ROWS)
                 values = matrix(part.column("vector"))
-                who, cell, home = _visits(values / np.linalg.norm(values, axis=1, keepdims=True), books, step)
+                who, cell, home = _visits(values / np.linalg.norm(values, axis=1, keepdims=True), books, reach)
                 yield pa.RecordBatch.from_arrays(
                     [*part.take(pa.array(who)).columns, pa.array(cell, pa.int32()), pa.array(home[who] == cell)],
                     names=["key", "group", "vector", "cell", "home"])

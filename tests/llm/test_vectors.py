@@ -49,10 +49,9 @@ def test_nearest_with_few_rows_returns_all_candidates(spark):
     assert nearest(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
 
-def test_near_vectors_equal_brute_force(spark, clustered):
-    labels = [None if i % 50 == 0 else "ab"[i % 2] for i in range(len(clustered))]
-    got = {r.vec_id: r for r in near_vectors(table(spark, clustered, labels)).collect()}
-    unit = clustered.astype(float)
+def check_near_vectors(points, labels, got):
+    got = {r.vec_id: r for r in got}
+    unit = points.astype(float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     close = unit @ unit.T >= 0.93
     names = np.array([x or f"none{i}" for i, x in enumerate(labels)])
@@ -71,6 +70,17 @@ def test_near_vectors_equal_brute_force(spark, clustered):
         assert (got[key].n_links, got[key].component_id, got[key].kept) == (0, key, True)
 
 
+def test_near_vectors_equal_brute_force(spark, clustered):
+    labels = [None if i % 50 == 0 else "ab"[i % 2] for i in range(len(clustered))]
+    check_near_vectors(clustered, labels, near_vectors(table(spark, clustered, labels)).collect())
+
+
+def test_near_vectors_that_differ_in_few_directions_are_all_counted(spark):
+    rng = np.random.default_rng(5)
+    points = (rng.standard_normal((1500, 2)) @ rng.standard_normal((2, 64))).astype(np.float32)
+    check_near_vectors(points, ["a"] * len(points), near_vectors(table(spark, points)).collect())
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert near_vectors(spark.createDataFrame(ODD, SCHEMA)).count() == len(ODD)
