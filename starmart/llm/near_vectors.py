@@ -4,24 +4,28 @@ Vectors are cut in two halves and each half has its own small codebook; the
 pairs of codewords form a grid of cells.  A vector lives in the cell of its
 nearest codewords.  To find its near-duplicates, it visits every cell into
 which one could have strayed, and all vectors met there are compared in full.
+Identical vectors are merged first, and crowded cells are cut into blocks.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from starmart.llm.graph import components, local_roots
 from starmart.llm.vectors import matrix, sample, usable
-from starmart.llm.words import gathered
 from starmart.sources.workspace import materialize
 
 MIN_COSINE = 0.93
 CODEWORDS = 8
 SAMPLE_ROWS = 8192
-BLOCK_ROWS = 4096
+BATCH_ROWS = 4096
+# About how many visitors, and how many residents, of a cell meet in one task at a time.
+BLOCK_ROWS = 16384
+TILE_ROWS = 1024
 
 
 def codebook(points: np.ndarray, words: int, rounds: int = 12) -> np.ndarray:
@@ -38,87 +42,131 @@ def _strays(half: np.ndarray, centres: np.ndarray) -> np.ndarray:
     away = (centres ** 2).sum(axis=1) - 2 * half @ centres.T
     own = away.argmin(axis=1)
     gap = np.linalg.norm(centres[own][:, None] - centres[None], axis=2)
-    return (away - away.min(axis=1, keepdims=True)) / np.maximum(2 * gap, 1e-12)
+    return (away - away.min(axis=1, keepdims=True)) / np.maximum(2 * gap, 1e-6)
 
 
 def _visits(unit: np.ndarray, books, reach: float):
-    """(vector, cell) for all cells within reach, by the sum of the squared distances of both halves."""
+    """(vector, cell) for its home and all later cells within reach, and each vector's home.
+
+    Two vectors no further apart than ``reach`` always meet: the one with the
+    earlier home visits the other's.
+    """
     middle = unit.shape[1] // 2
     one, two = _strays(unit[:, :middle], books[0]), _strays(unit[:, middle:], books[1])
-    stray = (one ** 2)[:, :, None] + (two ** 2)[:, None]
-    who, cell = np.nonzero(stray.reshape(len(unit), -1) <= reach ** 2)
     home = one.argmin(axis=1) * len(books[1]) + two.argmin(axis=1)
-    return who, cell, home
+    near = ((one ** 2)[:, :, None] + (two ** 2)[:, None]).reshape(len(unit), -1) <= reach ** 2
+    near &= np.arange(near.shape[1]) >= home[:, None]
+    near[np.arange(len(unit)), home] = True
+    return *np.nonzero(near), home
+
+
+def _compared(ids, unit, copies, visits, at_home, min_cosine):
+    """(links per vector, roots of the trees that join them) between a cell's visitors and residents."""
+    visitors, residents = np.flatnonzero(visits), np.flatnonzero(~visits)
+    links, parent = np.zeros(len(ids)), np.arange(len(ids))
+    for first in range(0, len(visitors), TILE_ROWS):
+        here = visitors[first:first + TILE_ROWS]
+        for low in range(0, len(residents), TILE_ROWS):
+            there = residents[low:low + TILE_ROWS]
+            who, other = np.nonzero(unit[here] @ unit[there].T >= min_cosine)
+            who, other = here[who], there[other]
+            # Residents visit their own cell too, so there each pair is met twice.
+            once = ~at_home[who] | (ids[who] > ids[other])
+            who, other = who[once], other[once]
+            if len(who):
+                links += np.bincount(who, copies[other], len(ids)) + np.bincount(other, copies[who], len(ids))
+                parent = local_roots(parent, who, other)
+    return links.astype(np.int64), parent
+
+
+def meetings(placed: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The rows of ``placed`` as visitors and residents of cells, dealt to blocks (group, cell, r, v).
+
+    Each visitor of a cell meets each resident in exactly one block, and a
+    block holds about ``block_rows`` of either at most.
+    """
+    visits = placed.withColumn("cell", F.explode("cells")).drop("cells")
+    crowded = (visits.groupBy("group", "cell")
+                     .agg(F.count(F.lit(1)).alias("visitors"), F.count_if(F.col("cell") == F.col("home")).alias("residents"))
+                     .where(F.col("visitors") > block_rows))
+    # One row at most for each ``block_rows`` visits, so it is small enough to send to every task.
+    crowded = F.broadcast(materialize(crowded, "crowded"))
+
+    def blocks(count: str) -> Column:
+        return F.greatest(F.ceil(F.coalesce(count, F.lit(0)) / block_rows), F.lit(1)).cast("int")
+
+    def one(count: str, salt: int) -> Column:
+        return F.pmod(F.xxhash64("key", F.lit(salt)), blocks(count)).cast("int")
 
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), blocks(count) - 1))
 
-def _compared(ids, vector, home, min_cosine):
-    """(links per visiting vector, roots of the trees that join them) within one cell."""
-    unit = vector / np.linalg.norm(vector, axis=1, keepdims=True)
-    lives = np.flatnonzero(home)
-    links, parent = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-    for first in range(0, len(ids), BLOCK_ROWS):
-        for low in range(0, len(lives), BLOCK_ROWS):
-            there = lives[low:low + BLOCK_ROWS]
-            who, other = np.nonzero(unit[first:first + BLOCK_ROWS] @ unit[there].T >= min_cosine)
-            who, other = who + first, there[other]
-            apart = ids[who] != ids[other]
-            links += np.bincount(who[apart], minlength=len(ids))
-            parent = local_roots(parent, who[apart], other[apart])
-    return links, parent
+    row = ["group", "cell", "key", "vector", "copies", "home"]
+    guests = (visits.join(crowded, ["group", "cell"], "left")
+                    .select(*row, F.lit(True).alias("visits"), every("residents").alias("r"), one("visitors", 1).alias("v")))
+    hosts = (placed.withColumn("cell", F.col("home")).join(crowded, ["group", "cell"], "left")
+                   .select(*row, F.lit(False).alias("visits"), one("residents", 2).alias("r"), every("visitors").alias("v")))
+    return guests.unionByName(hosts)
 
 
 def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", group: str = "label",
-                 min_cosine: float = MIN_COSINE, codewords: int = CODEWORDS) -> DataFrame:
+                 min_cosine: float = MIN_COSINE, codewords: int = CODEWORDS,
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(key, n_links, component_id, kept) per row of ``vectors``.
 
     Vectors of one group link at ``min_cosine`` or more, computed in double
     precision.  Nulls in the group or vector, zero vectors and those with
     null or non-finite components link with nothing.  ``component_id`` is
     the smallest key reachable; the row with that key is kept.  Keys are
-    taken as unique; rows that repeat one count as one vector.  Each task returns a count and a link per
+    taken as unique; rows that repeat one count as one vector.  Identical
+    vectors are compared once, and each block returns a count and a link per
     vector, never all pairs.  The codebooks are fitted on SAMPLE_ROWS rows.
     """
     rows = vectors.select(F.col(key).cast("long").alias("key"), F.col(group).alias("group"),
                           F.col(vector).alias("vector"))
     able = rows.where(usable("vector") & F.col("group").isNotNull() & F.col("key").isNotNull())
-    points = sample(able, "vector", "key", SAMPLE_ROWS)
+    able = materialize(able.dropDuplicates(["key"]), "able")
+    merged = materialize(able.groupBy("group", "vector").agg(F.min("key").alias("key"),
+                                                             F.count(F.lit(1)).alias("copies")), "merged")
+    points = sample(merged, "vector", "key", SAMPLE_ROWS)
     points = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
     middle = points.shape[1] // 2
     books = [codebook(h, codewords) if len(h) else h for h in (points[:, :middle], points[:, middle:])]
     # The distance of two unit vectors at the least cosine, and a little for rounding.
     reach = np.sqrt(max(2 - 2 * min_cosine, 0)) + 1e-6
 
-    def dealt(batches):
+    def housed(batches):
         for batch in batches:
-            for first in range(0, len(batch), BLOCK_ROWS):
-                part = batch.slice(first, BLOCK_ROWS)
+            for first in range(0, len(batch), BATCH_ROWS):
+                part = batch.slice(first, BATCH_ROWS)
                 values = matrix(part.column("vector"))
                 who, cell, home = _visits(values / np.linalg.norm(values, axis=1, keepdims=True), books, reach)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.take(pa.array(who)).columns, pa.array(cell, pa.int32()), pa.array(home[who] == cell)],
-                    names=["key", "group", "vector", "cell", "home"])
-
-    def linked(batches):
-        table = gathered(batches)
-        if table is None:
-            return
-        ids, cell = table.column("key").to_numpy(), table.column("cell").to_numpy()
-        _, kind = np.unique(np.array(table.column("group").to_pylist(), dtype=object).astype(str), return_inverse=True)
-        home, vector = table.column("home").to_numpy(), table.column("vector").combine_chunks()
-        order = np.lexsort((cell, kind))
-        cuts = np.flatnonzero((np.diff(cell[order]) != 0) | (np.diff(kind[order]) != 0)) + 1
-        for rows in np.split(order, cuts):
-            links, parent = _compared(ids[rows], matrix(vector.take(pa.array(rows))), home[rows], min_cosine)
-            some = links > 0
-            yield pa.RecordBatch.from_arrays([pa.array(ids[rows][some]), pa.array(ids[rows][parent][some]),
-                                              pa.array(links[some])], names=["node", "root", "links"])
-
-    schema = able.schema.add("cell", "integer").add("home", "boolean")
-    found = materialize(able.dropDuplicates(["key"]).mapInArrow(dealt, schema).repartition("group", "cell")
-                            .mapInArrow(linked, "node long, root long, links long"), "found")
+                ends = np.concatenate(([0], np.cumsum(np.bincount(who, minlength=len(part)))))
+                cells = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cell, pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(home, pa.int32()), cells],
+                                                 names=[*part.schema.names, "home", "cells"])
+
+    def linked(block):
+        ids, values = block.column("key").to_numpy(), matrix(block.column("vector"))
+        at_home = block.column("home").to_numpy() == block.column("cell").to_numpy()
+        links, parent = _compared(ids, values / np.linalg.norm(values, axis=1, keepdims=True),
+                                  block.column("copies").to_numpy(), block.column("visits").to_numpy(), at_home,
+                                  min_cosine)
+        some = links > 0
+        return pa.table({"node": ids[some], "root": ids[parent][some], "links": links[some]})
+
+    schema = StructType([*merged.schema, StructField("home", IntegerType()),
+                         StructField("cells", ArrayType(IntegerType()))])
+    placed = materialize(merged.mapInArrow(housed, schema), "placed")
+    found = materialize(meetings(placed, block_rows).groupBy("group", "cell", "r", "v")
+                        .applyInArrow(linked, "node long, root long, links long"), "found")
     roots = components(found.select("node", "root")).select(F.col("node").alias("key"), "root")
-    links = found.groupBy(F.col("node").alias("key")).agg(F.sum("links").alias("n_links"))
+    links = found.groupBy(F.col("node").alias("key")).agg(F.sum("links").alias("links"))
+    told = (merged.join(links, "key", "left").join(roots, "key", "left")
+                  .select("group", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                          F.coalesce("root", "key").alias("root")))
+    named = able.join(told, ["group", "vector"]).select("key", "n_links", "root")
     component = F.coalesce("root", "key")
-    return (rows.select("key").join(links, "key", "left").join(roots, "key", "left")
+    return (rows.select("key").join(named, "key", "left")
                 .select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                         component.alias("component_id"), (F.col("key") == component).alias("kept")))

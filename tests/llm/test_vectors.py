@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.ann import nearest
-from starmart.llm.near_vectors import near_vectors
+from starmart.llm.near_vectors import meetings, near_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label string, note string"
 ODD = [(9001, None, "a", ""), (9002, [0.0] * 16, "a", ""), (9003, [float("nan")] * 16, "a", ""),
@@ -81,6 +81,23 @@ def test_near_vectors_that_differ_in_few_directions_are_all_counted(spark):
     check_near_vectors(points, ["a"] * len(points), near_vectors(table(spark, points)).collect())
 
 
+def test_copies_and_crowded_cells_meet_in_small_blocks(spark, clustered, monkeypatch):
+    points = clustered.copy()
+    points[100:500] = points[100]
+    points[500:900] = points[500] + 0.01 * points[500:900]
+    sizes = []
+
+    def watched(placed, block_rows):
+        met = meetings(placed, block_rows)
+        sizes.extend(r["count"] for r in met.groupBy("group", "cell", "r", "v", "visits").count().collect())
+        return met
+
+    monkeypatch.setattr("starmart.llm.near_vectors.meetings", watched)
+    got = near_vectors(table(spark, points), block_rows=60).collect()
+    check_near_vectors(points, ["a"] * len(points), got)
+    assert max(sizes) <= 120
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert near_vectors(spark.createDataFrame(ODD, SCHEMA)).count() == len(ODD)
