@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (ann, bpe, lm_scoring, mixing, near_vectors, quality, simhash, substrings,
-                          token_counts)
+from starmart.llm import (ann, bpe, importance, lm_scoring, mixing, near_vectors, quality, simhash, substrings,
+                          token_counts, token_files)
+from starmart.sources.workspace import Workspace
 
 QUERY_EVERY = 20
 FOLDS = 5
@@ -75,3 +76,17 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each vector's number of near-duplicates under the same label, and their group."""
     return near_vectors.near_vectors(table(spark, source_dir, "embeddings"))
+
+
+def token_file_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document lies in files of token ids, and a digest of its ids as read back from them."""
+    path = Workspace(spark).table_path("token_files")
+    token_files.write_token_files(table(spark, source_dir, "documents"), path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def draw_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark texts."""
+    ranks = importance.importance_ranks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")

@@ -21,6 +21,16 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def padded(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Rows of up to ``width`` components in double precision; shorter ones are filled up with zeros."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    sizes = column.value_lengths().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(column), width))
+    out[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    return out
+
+
 def sample(vectors: DataFrame, column: str, key: str, rows: int) -> np.ndarray:
     """At most ``rows`` vectors, drawn by a hash of their key, so that reruns draw the same."""
     drawn = vectors.orderBy(F.xxhash64(key), key).limit(rows).select(column).toArrow()
