@@ -17,6 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,12 @@ class WordEncoder:
         return [b"".join((head.tobytes(), *map(self.words.__getitem__, words))) for head, words in zip(heads, rest)]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """This worker's encoder, kept with the words it knows from task to task."""
+    return WordEncoder(definition)
+
+
 def id_type(size: int) -> np.dtype:
     """The smallest little-endian type that holds ids below ``size``."""
     return np.dtype("<u2" if size <= 1 << 16 else "<u4")
@@ -177,9 +184,8 @@ def _staged(docs: DataFrame, key: str, text: str, definition: str, end_id: int)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encoded(batches):
-        encoder, squeeze = None, zstandard.ZstdCompressor(level=1).compress
+        encoder, squeeze = word_encoder(shared.value), zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            encoder = encoder or WordEncoder(shared.value)
             end, column = np.array([end_id], dtype=encoder.kind).tobytes(), batch.column("text")
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
@@ -224,7 +230,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     other in any order.  Files already under ``path`` are replaced.
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer)
-    size = WordEncoder(definition).size
+    size = word_encoder(definition).size
     kind = id_type(size)
     staged = materialize(_staged(docs, key, text, definition, end_id), "tokens")
     frequencies = _frequencies(staged, size)
