@@ -14,6 +14,8 @@ from starmart.functions.columns import (
     tidy,
     full_name,
     to_column,
+    utc_date,
+    utc_month,
 )
 
 __all__ = [
@@ -26,4 +28,6 @@ __all__ = [
     "tidy",
     "full_name",
     "to_column",
+    "utc_date",
+    "utc_month",
 ]

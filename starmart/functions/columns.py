@@ -78,3 +78,13 @@ def title_words(c: str | Column) -> Column:
 def full_name(first: str | Column, last: str | Column) -> Column:
     """Scrubbed first and last names joined by one space; NULL when both are missing."""
     return F.nullif(F.concat_ws(" ", tidy(first), tidy(last)), F.lit(""))
+
+
+def utc_date(c: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(to_column(c)) / 86400).cast("int"))
+
+
+def utc_month(c: str | Column) -> Column:
+    """The first day of a timestamp's UTC month."""
+    return F.trunc(utc_date(c), "month")

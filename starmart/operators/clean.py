@@ -85,10 +85,13 @@ def clean_product_rows(df: DataFrame) -> DataFrame:
     return default_brands(clean_prices(df))
 
 
-def clean_order_rows(df: DataFrame) -> DataFrame:
-    """The silver order rules that act on one row: keys present, quantity above 0, ISO date."""
+def clean_order_rows(df: DataFrame, *more: str) -> DataFrame:
+    """The silver order rules that act on one row: keys present, quantity above 0, ISO date.
+
+    Returns the order columns and those named in ``more``.
+    """
     df = positive_quantities(require_keys(df, ["CustomerID", "ProductID"]))
-    return standardize_dates(df, ["OrderDate"]).select(*ORDER_COLUMNS)
+    return standardize_dates(df, ["OrderDate"]).select(*ORDER_COLUMNS, *more)
 
 
 def silver_customers(bronze: DataFrame) -> DataFrame:

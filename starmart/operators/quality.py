@@ -31,11 +31,17 @@ def _blank(c: str):
     return F.col(c).isNull() | (F.col(c) == F.lit(""))
 
 
-def parsed_orders(bronze: DataFrame) -> DataFrame:
-    """The seven order columns with Quantity and OrderDate read as in silver cleaning."""
+def parsed_orders(bronze: DataFrame, *more: str) -> DataFrame:
+    """The seven order columns with Quantity and OrderDate read as in silver cleaning, and the columns ``more``."""
     return bronze.select(*[
         lenient_int(c).alias(c) if c == "Quantity" else iso_date(c).alias(c) if c == "OrderDate"
-        else F.col(c) for c in ORDER_COLUMNS])
+        else F.col(c) for c in ORDER_COLUMNS], *more)
+
+
+def reject_reason():
+    """Why a parsed order row is rejected as it stands, else NULL."""
+    return (F.when(_blank("CustomerID") | _blank("ProductID"), F.lit(MISSING_KEY))
+             .when(F.col("Quantity").isNull() | (F.col("Quantity") <= 0), F.lit(BAD_QUANTITY)))
 
 
 def order_rejects(bronze: DataFrame, chunk: int = 100_000) -> DataFrame:
@@ -49,9 +55,7 @@ def order_rejects(bronze: DataFrame, chunk: int = 100_000) -> DataFrame:
     is spread over tasks instead of being expanded by one.
     """
     parsed = parsed_orders(bronze)
-    reason = (F.when(_blank("CustomerID") | _blank("ProductID"), F.lit(MISSING_KEY))
-               .when(F.col("Quantity").isNull() | (F.col("Quantity") <= 0), F.lit(BAD_QUANTITY)))
-    tagged = parsed.withColumn("reason", reason)
+    tagged = parsed.withColumn("reason", reject_reason())
     invalid = tagged.where(F.col("reason").isNotNull())
     groups = (tagged.where(F.col("reason").isNull()).groupBy(*ORDER_COLUMNS)
                     .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
@@ -78,17 +82,47 @@ def explode_counts(groups: DataFrame, count, chunk: int = 100_000,
     return expanded.drop("_k", "_start", "_i")
 
 
-def fact_rejects(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Silver lines left out of the sales fact, with the first reason that applies."""
+def line_fates(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """``lines`` with the first reason that keeps each out of the sales fact, NULL for those that are in it."""
     prod = products.select(F.col("ProductID_BK").alias("ProductID"), F.lit(True).alias("_p"),
                            "SellingPrice", "CostPrice")
     cust = customers.select(F.col("CustomerID_BK").alias("CustomerID"), F.lit(True).alias("_c"))
-    lines = line_measures(orders.join(prod, "ProductID", "left").join(cust, "CustomerID", "left"))
+    joined = line_measures(lines.join(prod, "ProductID", "left").join(cust, "CustomerID", "left"))
     reason = (F.when(F.col("_p").isNull(), F.lit(UNKNOWN_PRODUCT))
                .when(F.col("_c").isNull(), F.lit(UNKNOWN_CUSTOMER))
                .when(F.col("Revenue").isNull() | F.col("Cost").isNull(), F.lit(UNPRICED)))
-    return (lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
-                 .select(*ORDER_COLUMNS, "reason"))
+    return joined.select(*lines.columns, reason.alias("reason"))
+
+
+def fact_rejects(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Silver lines left out of the sales fact, with the first reason that applies."""
+    return line_fates(orders, products, customers).where(F.col("reason").isNotNull()).select(*ORDER_COLUMNS, "reason")
+
+
+def audit_landing_files(bronze: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """What became of every landed order row, counted per landing file.
+
+    Each row has one fate: rejected for a missing key or a bad quantity, a
+    copy of a line landed earlier, lost for the reason in ``line_fates``, or
+    in the sales fact.  Of equal lines the earliest landed is kept.  Lines
+    are folded to the file that keeps them before they meet the dimensions,
+    and a file's copies are its valid rows less the lines it keeps.
+    """
+    rows = parsed_orders(bronze, "_source_file", "_ingested_at").withColumn("reason", reject_reason())
+    landed = rows.groupBy("_source_file").agg(
+        F.count(F.lit(1)).alias("landed"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in (MISSING_KEY, BAD_QUANTITY)])
+    first = F.min(F.struct("_ingested_at", "_source_file")).alias("_first")
+    kept = (rows.where(F.col("reason").isNull()).groupBy(*ORDER_COLUMNS).agg(first)
+                .select("CustomerID", "ProductID", "Quantity", F.col("_first._source_file").alias("_file")))
+    fates = line_fates(kept, products, customers).groupBy("_file").agg(
+        F.count(F.lit(1)).alias("kept"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in (UNKNOWN_PRODUCT, UNKNOWN_CUSTOMER, UNPRICED)],
+        F.count_if(F.col("reason").isNull()).alias("in_fact"))
+    counts = landed.join(fates, F.col("_source_file").eqNullSafe(F.col("_file")), "left").na.fill(0)
+    copies = F.col("landed") - F.col(MISSING_KEY) - F.col(BAD_QUANTITY) - F.col("kept")
+    return counts.select(F.col("_source_file").alias("source_file"), "landed", MISSING_KEY, BAD_QUANTITY,
+                         copies.alias("duplicates"), UNKNOWN_PRODUCT, UNKNOWN_CUSTOMER, UNPRICED, "in_fact")
 
 
 def check_references(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

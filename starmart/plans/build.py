@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import clean, merge, quality, star
+from starmart.operators import clean, history, merge, quality, star
 from starmart.schemas import CUSTOMER_COLUMNS, LANDING_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
 from starmart.sources import Workspace, read_landed_csv, read_raw, write_table
 from starmart.sources.tables import file_states
@@ -102,6 +102,18 @@ class RetailBuild:
         return self._stored("analytics/facts", lambda: star.analytics_facts(
             self.fact_sales(), self.dim_product(), self.dim_customer(), self.dim_date()))
 
+    def customer_history(self) -> DataFrame:
+        return self._stored("history/customers", lambda: history.customer_history(self.bronze("customers")))
+
+    def product_history(self) -> DataFrame:
+        """Versions over both product feeds."""
+        return self._stored("history/products", lambda: history.product_history(
+            self.raw_table(RAW_TABLES["products"][0]), self.raw_table(PRODUCTS_V2_TABLE)))
+
+    def fact_sales_as_ordered(self) -> DataFrame:
+        return self._stored("history/fact_sales", lambda: history.fact_sales_as_ordered(
+            self.silver_orders(), self.customer_history(), self.product_history()))
+
     def order_rejects(self) -> DataFrame:
         """The quarantine table: raw order lines silver drops, with the reason."""
         return self._stored("quarantine/orders", lambda: quality.order_rejects(self.bronze("orders")))

@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import clean, encode, faults, gate, merge, quality, report
+from starmart.operators import behaviour, clean, encode, faults, gate, merge, quality, report, restate
 from starmart.plans import publish, refresh
-from starmart.plans.build import PRODUCTS_V2_TABLE, shared_build
+from starmart.plans.build import PRODUCTS_V2_TABLE, RetailBuild, shared_build
 from starmart.schemas import PRODUCT_COLUMNS
 from starmart.sources import VersionedTable, Workspace, write_table
 
@@ -165,6 +165,11 @@ def fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.fact_rejects(b.silver_orders(), b.dim_product(), b.dim_customer())
 
 
+def audit_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = shared_build(spark, source_dir)
+    return quality.audit_landing_files(b.bronze("orders"), b.dim_product(), b.dim_customer())
+
+
 def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
     b = shared_build(spark, source_dir)
     return quality.check_references(b.silver_orders(), b.silver_customers(), b.silver_products())
@@ -227,6 +232,37 @@ def recover_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge.recover_dates(b.raw_table("bronze_orders").select("OrderID", "OrderDate", "_ingested_at"))
 
 
+# History ----------------------------------------------------------------------
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shared_build(spark, source_dir).customer_history()
+
+
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shared_build(spark, source_dir).product_history()
+
+
+def fact_sales_as_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales at the prices and places of their order date, stored beside both histories."""
+    return shared_build(spark, source_dir).fact_sales_as_ordered()
+
+
+def monthly_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = shared_build(spark, source_dir)
+    return restate.monthly_restatements(b.bronze("orders"), b.bronze("products"), b.bronze("customers"))
+
+
+# Customer behaviour -----------------------------------------------------------
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = shared_build(spark, source_dir)
+    return behaviour.customer_segments(b.fact_sales(), b.dim_customer())
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behaviour.cohort_retention(shared_build(spark, source_dir).fact_sales())
+
+
 # Refresh entry points ---------------------------------------------------------
 
 def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,13 +304,21 @@ def export_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish.export_summary(b.analytics_facts(), Workspace(spark).table_path("exports/summary"))
 
 
-def encoded_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The coded fact, written with its lookup table beside it."""
-    b = shared_build(spark, source_dir)
+def _encoded(b: RetailBuild, folder: str, floor_losses: bool) -> DataFrame:
     facts = b.analytics_facts()
     codes = encode.code_tables(facts)
-    write_table(encode.code_lookup(facts, codes), b.workspace.table_path("encoded/lookup"))
-    return write_table(encode.encoded_facts(facts, codes), b.workspace.table_path("encoded/facts"))
+    write_table(encode.code_lookup(facts, codes), b.workspace.table_path(f"{folder}/lookup"))
+    return write_table(encode.encoded_facts(facts, codes, floor_losses), b.workspace.table_path(f"{folder}/facts"))
+
+
+def encoded_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The coded fact, written with its lookup table beside it."""
+    return _encoded(shared_build(spark, source_dir), "encoded", floor_losses=True)
+
+
+def encoded_facts_keep_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The coded fact with losses as negative pence, written with its lookup table beside it."""
+    return _encoded(shared_build(spark, source_dir), "encoded_losses", floor_losses=False)
 
 
 def executive_report(spark: SparkSession, source_dir: str) -> DataFrame:
