@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import utc_date
 from starmart.operators import behaviour, clean, encode, faults, gate, merge, quality, report, restate
 from starmart.plans import publish, refresh
 from starmart.plans.build import PRODUCTS_V2_TABLE, RetailBuild, shared_build
-from starmart.schemas import PRODUCT_COLUMNS
+from starmart.plans.incremental import IncrementalSales
+from starmart.schemas import ORDER_COLUMNS, PRODUCT_COLUMNS
 from starmart.sources import VersionedTable, Workspace, write_table
 
 
@@ -279,6 +281,22 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh_all(spark, source_dir, Workspace(spark).path)
 
 
+LANDING_RUNS = 3
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact after the raw tables were applied day by day as they landed, in a few runs."""
+    b = shared_build(spark, source_dir)
+    raw = {entity: b.bronze(entity) for entity in ("orders", "products", "customers")}
+    landed = [df.select(utc_date("_ingested_at").alias("day")) for df in raw.values()]
+    days = sorted(r.day for r in landed[0].union(landed[1]).union(landed[2]).where("day is not null").distinct().collect())
+    sales = IncrementalSales(spark, Workspace(spark).path)
+    for run in range(1, LANDING_RUNS + 1):
+        if days:
+            sales.apply(**raw, until=days[len(days) * run // LANDING_RUNS - 1])
+    return sales.fact_sales().select(*ORDER_COLUMNS, "Revenue", "Cost", "Profit")
+
+
 # Publishing and exports -------------------------------------------------------
 
 def sink_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:

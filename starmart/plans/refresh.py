@@ -1,8 +1,11 @@
 """Refresh entry points: rebuild silver, gold and the analytics table into a lake folder.
 
-Every table lives at ``<lake>/<layer>/<table>`` as numbered versions (see
-``VersionedTable``).  A refresh writes each table as a new version and
-reads the previous layer from its latest complete version, so:
+Silver tables and the analytics table live at ``<lake>/<layer>/<table>`` as
+numbered versions (see ``VersionedTable``).  The gold tables refer to each
+other by surrogate keys, so they live at ``<lake>/gold`` as versions of the
+whole group (see ``VersionedGroup``) and are published together.  A refresh
+writes new versions and reads the previous layer from its latest complete
+one, so:
 
 - a build that fails leaves the previous version readable and unchanged;
 - a rerun, also after a stop partway, rebuilds the same tables from the
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import clean, gate, star
 from starmart.plans.build import read_bronze
-from starmart.sources import VersionedTable
+from starmart.sources import VersionedGroup, VersionedTable
 
 SILVER_TABLES = ("silver_customers", "silver_products", "silver_orders")
 GOLD_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
@@ -32,17 +35,19 @@ REFRESH_REPORT_SCHEMA = "table string, rows bigint"
 class Lake:
     """The versioned silver, gold and analytics tables under one folder."""
 
-    LAYERS = {**{t: "silver" for t in SILVER_TABLES}, **{t: "gold" for t in GOLD_TABLES},
-              "analytics_facts": "analytics"}
+    LAYERS = {**{t: "silver" for t in SILVER_TABLES}, "analytics_facts": "analytics"}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.gold = VersionedGroup(spark, f"{self.root}/gold")
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{self.LAYERS[name]}/{name}")
 
     def read(self, name: str) -> DataFrame:
+        if name in GOLD_TABLES:
+            return self.gold.read(name)
         df = self.table(name).latest()
         if df is None:
             raise FileNotFoundError(f"{name} has no complete version under {self.root}")
@@ -82,14 +87,13 @@ def refresh_silver(spark: SparkSession, source_dir: str, lake_root: str,
 
 
 def _write_gold(lake: Lake) -> list[tuple[str, int]]:
-    rows = _build_all(lake, [
-        ("dim_customer", lambda: star.dim_customer(lake.read("silver_customers"))),
-        ("dim_product", lambda: star.dim_product(lake.read("silver_products"))),
-        ("dim_date", lambda: star.dim_date(lake.read("silver_orders"))),
-    ])
-    rows.append(lake.write("fact_sales", star.fact_sales(
-        lake.read("silver_orders"), lake.read("dim_product"), lake.read("dim_customer"),
-        lake.read("dim_date"))))
+    version = lake.gold.next_version()
+    products = lake.gold.write(version, "dim_product", star.dim_product(lake.read("silver_products")))
+    customers = lake.gold.write(version, "dim_customer", star.dim_customer(lake.read("silver_customers")))
+    dates = lake.gold.write(version, "dim_date", star.dim_date(lake.read("silver_orders")))
+    fact = lake.gold.write(version, "fact_sales", star.fact_sales(lake.read("silver_orders"), products, customers, dates))
+    rows = [(name, df.count()) for name, df in zip(GOLD_TABLES, (customers, products, dates, fact))]
+    lake.gold.publish(version)
     return rows
 
 

@@ -13,7 +13,7 @@ from starmart.sources.tables import (
     write_csv,
     write_partitioned,
 )
-from starmart.sources.versioned import VersionedTable
+from starmart.sources.versioned import VersionedGroup, VersionedTable
 from starmart.sources.workspace import Workspace, workspace_root
 
 __all__ = [
@@ -28,6 +28,7 @@ __all__ = [
     "text_schema",
     "write_csv",
     "write_partitioned",
+    "VersionedGroup",
     "VersionedTable",
     "Workspace",
     "workspace_root",
