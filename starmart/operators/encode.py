@@ -11,6 +11,8 @@ size allows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +39,13 @@ ENCODED_COLUMNS = (
 )
 
 
-def code_tables(facts: DataFrame) -> dict[str, DataFrame]:
-    """Per analytics column, (value, code) over its distinct non-NULL values.
+def code_tables(facts: DataFrame, columns: Sequence[str] = tuple(col for _, col, _ in CODED_COLUMNS)) -> dict[str, DataFrame]:
+    """For each of ``columns``, (value, code) over its distinct non-NULL values.
 
     Text sorts by code point; numbers by value, through a zero-padded sort
     key (years and surrogate keys are never negative).
     """
     types = dict(facts.dtypes)
-    columns = [col for _, col, _ in CODED_COLUMNS]
     entries = []
     for col in columns:
         value = F.col(col).cast("string")

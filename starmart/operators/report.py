@@ -85,7 +85,7 @@ def _kpi_aggregates() -> list[Column]:
     ]
 
 
-def _kpi_ratios(totals: DataFrame) -> DataFrame:
+def kpi_ratios(totals: DataFrame) -> DataFrame:
     """Average order value per line and margin as a percentage of revenue; 0 when undefined."""
     return totals.withColumns({
         "aov": F.coalesce(F.try_divide(F.col("revenue").cast("double"), F.col("orders").cast("double")),
@@ -97,7 +97,7 @@ def _kpi_ratios(totals: DataFrame) -> DataFrame:
 
 def kpi_summary(facts: DataFrame, filters: Mapping[str, Any] | None = None) -> DataFrame:
     """One row of headline KPIs; an empty selection gives zeros."""
-    return _kpi_ratios(select_lines(facts, filters).agg(*_kpi_aggregates()))
+    return kpi_ratios(select_lines(facts, filters).agg(*_kpi_aggregates()))
 
 
 def kpis_by_filter_value(facts: DataFrame, dimension: str = "Category",
@@ -118,7 +118,7 @@ def kpis_by_filter_value(facts: DataFrame, dimension: str = "Category",
         value = F.col(dimension).cast("string")
     lines = select_lines(facts, filters).where(F.col(dimension).isNotNull())
     grouped = lines.groupBy(value.alias("value")).agg(*_kpi_aggregates())
-    return _kpi_ratios(grouped.select(F.lit(dimension).alias("filter"), "*"))
+    return kpi_ratios(grouped.select(F.lit(dimension).alias("filter"), "*"))
 
 
 def approx_kpi_distincts(facts: DataFrame, filters: Mapping[str, Any] | None = None,

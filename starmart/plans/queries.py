@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import utc_date
-from starmart.operators import behaviour, clean, encode, faults, gate, merge, quality, report, restate
+from starmart.operators import (behaviour, clean, cluster, encode, faults, gate, linkage, merge, quality, report,
+                                restate, sketches)
 from starmart.plans import publish, refresh
 from starmart.plans.build import PRODUCTS_V2_TABLE, RetailBuild, shared_build
 from starmart.plans.incremental import IncrementalSales
@@ -265,6 +266,10 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return behaviour.cohort_retention(shared_build(spark, source_dir).fact_sales())
 
 
+def match_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return linkage.match_customers(shared_build(spark, source_dir).silver_customers())
+
+
 # Refresh entry points ---------------------------------------------------------
 
 def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -304,6 +309,21 @@ def sink_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish.partition_counts(b.analytics_facts(), b.workspace.table_path("serving/analytics_by_month"))
 
 
+def sink_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The analytics table stored so that filters on brand, city or customer skip files, and how many they read."""
+    b = shared_build(spark, source_dir)
+    return cluster.sink_clustered(b.analytics_facts(), b.workspace.table_path("serving/analytics_clustered"))
+
+
+def selection_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored summary table for any filter selection, with its sketches read out."""
+    b = shared_build(spark, source_dir)
+    facts = (b.analytics_facts().join(b.dim_customer().select("CustomerKey", F.col("CustomerID_BK").alias("CustomerID")), "CustomerKey")
+                                .join(b.dim_product().select("ProductKey", F.col("ProductID_BK").alias("ProductID")), "ProductKey"))
+    stored = write_table(sketches.sketch_selections(facts), b.workspace.table_path("serving/selections"))
+    return sketches.with_estimates(stored)
+
+
 def land_bronze_files(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = ("bronze_customers", "bronze_products", PRODUCTS_V2_TABLE, "bronze_orders")
     return publish.land_files(spark, source_dir, Workspace(spark).table_path("landing"), tables)
