@@ -4,7 +4,9 @@ Two models of single words and word pairs, with the same smoothing and
 vocabulary, are counted over a target corpus and over the whole background
 corpus.  A document's score is the mean over its words of the target
 model's loss minus the background model's; low scores look more like the
-target.
+target.  Both models leave out what the document itself and its exact copies
+have brought in.  So a target document is not favoured for being in the
+target, and texts alike score alike on either side.
 
 Both models grow with the corpus and stay distributed.  Texts are packed in
 slices of bounded size.  Each slice sends its distinct words and pairs to be
@@ -59,16 +61,30 @@ def _distinct(words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """(rows) per slice: whole rows of (key, text, wanted), compressed."""
+    """(rows, digests, wanted) per slice: whole rows of (key, text, wanted), compressed, and columns to find copies by."""
     def packed(batches):
         for batch in batches:
             for first, _, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 part, sink = batch.slice(first, len(offsets) - 1), pa.BufferOutputStream()
+                marks = [pa.array([part.column(c).to_pylist()]) for c in ("digest", "wanted")]
+                part = part.select(["key", "text", "wanted"])
                 with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                     out.write_batch(part)
-                yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()])], names=["rows"])
+                yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()]), *marks],
+                                                 names=["rows", "digests", "wanted"])
 
-    return docs.mapInArrow(packed, "rows binary")
+    return docs.withColumn("digest", F.xxhash64("text")).mapInArrow(
+        packed, "rows binary, digests array<long>, wanted array<boolean>")
+
+
+def _copies(slices: DataFrame) -> DataFrame:
+    """(slice, copies): for each row of a slice, how many rows and how many target rows have its text."""
+    members = slices.select("slice", F.posexplode(F.arrays_zip("digests", "wanted")).alias("at", "m")).select(
+        "slice", "at", F.col("m.digests").alias("digest"), F.col("m.wanted").alias("wanted"))
+    kinds = materialize(members.groupBy("digest").agg(F.count(F.lit(1)).alias("background"), F.count_if("wanted").alias("target")),
+                        "copies")
+    found = members.drop("wanted").join(kinds, "digest")
+    return found.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("at", "background", "target"))).alias("copies"))
 
 
 def _unpacked(rows: pa.BinaryScalar) -> pa.RecordBatch:
@@ -115,18 +131,36 @@ def _counted(pieces: pa.Table) -> pa.Table:
     return pa.table({"slice": pieces.column("slice"), "range": pieces.column("range"), **counts})
 
 
-def _losses(words: np.ndarray, pairs: np.ndarray, counts: dict[str, np.ndarray]) -> np.ndarray:
-    """Target loss minus background loss of each word, in nats."""
+def _own(grams: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each gram occurs in its own text."""
+    _, kind, counts = np.unique(text * (grams.max(initial=0) + 1) + grams, return_inverse=True, return_counts=True)
+    return counts[kind]
+
+
+def _losses(words: np.ndarray, pairs: np.ndarray, sizes: np.ndarray, counts: dict[str, np.ndarray],
+            copies: dict[str, np.ndarray]) -> np.ndarray:
+    """Target loss minus background loss of each word, in nats; 0 for words that no other text has."""
     codes = _distinct(words, pairs)
     word_at, pair_at, starts = np.searchsorted(codes, words), np.searchsorted(codes, pairs), pairs == EMPTY
-    common = counts["background"][word_at] / max(counts["background"][0], 1)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    own_word, own_pair = _own(word_at, text), _own(pair_at, text)
+
+    def others(model: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts of each place's word and pair and of all words, without the text and its copies."""
+        n, times = counts[model], copies[model][text]
+        return (np.maximum(n[word_at] - times * own_word, 0), np.where(starts, 0, np.maximum(n[pair_at] - times * own_pair, 0)),
+                np.maximum(n[0] - times * sizes[text], 0))
+
+    background = others("background")
+    common = background[0] / np.maximum(background[2], 1)
+    known = common > 0
 
-    def log_chance(n: np.ndarray) -> np.ndarray:
-        chance = (n[word_at] + SMOOTHING * common) / (n[0] + SMOOTHING)
-        before = np.where(starts, 0, np.roll(n[word_at], 1))
-        return np.log((np.where(starts, 0, n[pair_at]) + SMOOTHING * chance) / (before + SMOOTHING))
+    def log_chance(word: np.ndarray, pair: np.ndarray, total: np.ndarray) -> np.ndarray:
+        chance = (word + SMOOTHING * common) / (total + SMOOTHING)
+        before = np.where(starts, 0, np.roll(word, 1))
+        return np.log(np.where(known, (pair + SMOOTHING * chance) / (before + SMOOTHING), 1))
 
-    return log_chance(counts["background"]) - log_chance(counts["target"])
+    return log_chance(*background) - log_chance(*others("target"))
 
 
 def loss_differences(docs: DataFrame, is_target: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -135,8 +169,9 @@ def loss_differences(docs: DataFrame, is_target: Column, key: str = "doc_id", te
     The target corpus is the rows of ``docs`` for which ``is_target`` holds;
     the background is all of them.  A word's chance after another is smoothed
     by its chance alone, and that by its share of the background; what is
-    left over is the chance that the text ends.  Null and wordless texts have
-    no tokens and score 0.
+    left over is the chance that the text ends.  Words that occur in no other
+    text tell nothing and count as 0.  Null and wordless texts have no tokens
+    and score 0.  Rows that repeat a key, or have none, are texts of their own.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"),
                        F.coalesce(is_target, F.lit(False)).alias("wanted"))
@@ -149,11 +184,14 @@ def loss_differences(docs: DataFrame, is_target: Column, key: str = "doc_id", te
         rows = _unpacked(packed.column("rows")[0])
         words, pairs, sizes = _grams(rows.column("text"))
         counts = counts.sort_by("range")
-        losses = _losses(words, pairs, {c: np.concatenate(_restored(counts.column(c)))
-                                        for c in ("background", "target")})
+        copies = pa.array(packed.column("copies").to_pylist()[0])
+        models = ("background", "target")
+        losses = _losses(words, pairs, sizes, {c: np.concatenate(_restored(counts.column(c))) for c in models},
+                         {c: copies.field(c).to_numpy() for c in models})
         sums, ends = np.concatenate(([0.0], np.cumsum(losses))), np.cumsum(sizes)
         return pa.table({key: rows.column("key"), "n_tokens": pa.array(sizes, pa.int64()),
                          "score": (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)})
 
-    return (slices.groupBy("slice").cogroup(counts.groupBy("slice"))
+    told = slices.select("slice", "rows").join(_copies(slices), "slice")
+    return (told.groupBy("slice").cogroup(counts.groupBy("slice"))
                   .applyInArrow(scored, f"`{key}` long, n_tokens long, score double"))

@@ -184,25 +184,37 @@ def test_loss_differences_equal_brute_force(spark, monkeypatch):
         found = [WORD.findall(t or "") for t in texts]
         return Counter(w for ws in found for w in ws), Counter(p for ws in found for p in zip(ws, ws[1:]))
 
-    common, _ = grams(docs)
-
-    def log_chance(model, before, word):
+    def log_chance(model, common, before, word):
         words, pairs = model
-        chance = ((words[word] + lm_scoring.SMOOTHING * common[word] / common.total())
-                  / (words.total() + lm_scoring.SMOOTHING))
+        chance = (words[word] + lm_scoring.SMOOTHING * common[word] / common.total()) / (words.total() + lm_scoring.SMOOTHING)
         return np.log((pairs[before, word] + lm_scoring.SMOOTHING * chance) / (words[before] + lm_scoring.SMOOTHING))
 
-    background, wanted = grams(docs), grams(docs[i] for i in target)
     rows = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(docs)],
                                  "doc_id long, text string, slice string, wanted int")
     got = lm_scoring.loss_differences(rows, F.when(F.col("doc_id").isin(target), True)).collect()
     assert sorted(r.doc_id for r in got) == list(range(len(docs)))
     for r in got:
         words = WORD.findall(docs[r.doc_id] or "")
-        losses = [log_chance(background, a, b) - log_chance(wanted, a, b) for a, b in zip([None, *words], words)]
+        background = grams(t for t in docs if t != docs[r.doc_id])
+        wanted = grams(docs[i] for i in target if docs[i] != docs[r.doc_id])
+        losses = [log_chance(background, background[0], a, b) - log_chance(wanted, background[0], a, b) if background[0][b] else 0
+                  for a, b in zip([None, *words], words)]
         assert r.n_tokens == len(words) and r.score == pytest.approx(np.mean(losses or [0]), abs=1e-9)
 
 
+def test_target_documents_score_like_others_of_their_kind(spark):
+    draw = random.Random(4)
+    kinds = [[f"{kind}{i}" for i in range(300)] + ["and", "of"] * 20 for kind in "xy"]
+    texts = [" ".join(draw.choices(kinds[i % 2], k=60)) for i in range(800)]
+    texts[10] = texts[20] = texts[12]  # copies inside and outside the target
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm_scoring.loss_differences(rows, F.col("doc_id") % 8 < F.col("doc_id") % 2 * -9 + 3).collect()}
+    inside, outside, unlike = (np.median([v for i, v in got.items() if i % 2 == odd and (odd or (i % 8 < 3) == target)])
+                               for odd, target in ((0, True), (0, False), (1, None)))
+    assert abs(inside - outside) < 0.1 and unlike > max(inside, outside) + 1
+    assert got[10] == pytest.approx(got[12]) == pytest.approx(got[20])
+
+
 def test_rules_separate_held_out_texts(spark):
     rng = random.Random(9)
     common = [f"word{i}" for i in range(400)]
