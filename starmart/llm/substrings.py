@@ -126,8 +126,10 @@ def repeated_windows(rows: DataFrame, window: int = WINDOW, anchor_words: int =
     often = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
     bits = (windows.join(often, "window").groupBy("stretch")
                    .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("bits")))
+    # Stored first, so that the tasks of a stretch that is very common can be split.
+    bits = materialize(bits, "bits")
     return (stretches.select("id", "first", "stretch").join(bits, "stretch")
-                     .groupBy("id").agg(F.collect_list(F.struct("first", "bits")).alias("spans")))
+                     .groupBy("id").agg(F.collect_set(F.struct("first", "bits")).alias("spans")))
 
 
 def _kept_words(text: bytes, spans, window: int) -> tuple[int, list[bytes]]:
@@ -151,9 +153,8 @@ def _removed(docs: DataFrame, key: str, text: str, window: int, anchor_words: in
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), body.alias("text"),
                        F.xxhash64(F.col(f"`{key}`"), body).alias("id"))
-    # Rows that repeat key and text share an id and would each list the same spans.
-    spans = repeated_windows(rows, window, anchor_words).withColumn("spans", F.array_distinct("spans"))
-    return rows.join(spans, "id", "left")
+    # Rows that repeat key and text share an id, and so their spans.
+    return rows.join(repeated_windows(rows, window, anchor_words), "id", "left")
 
 
 def deduplicated_digest(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW,
