@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.vectors import matrix, usable
+from starmart.llm.vectors import equally_long, matrix, usable
 from starmart.llm.words import gathered
 
 NEIGHBOURS = 20
@@ -83,6 +83,7 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     """
     able = (vectors.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"), is_query.alias("asks"))
                    .where(usable("vector") & F.col("key").isNotNull()).dropDuplicates(["key"]))
+    able = equally_long(able, "vector")
     total, asking = able.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     row_blocks, query_blocks = total // BLOCK_ROWS + 1, asking // BLOCK_QUERIES + 1
 

@@ -1,14 +1,17 @@
 """Near-duplicate embeddings through an inverted multi-index.
 
-Vectors are cut in two halves and each half has its own small codebook; the
-pairs of codewords form a grid of cells.  A vector lives in the cell of its
-nearest codewords.  To find its near-duplicates, it visits every cell into
-which one could have strayed, and all vectors met there are compared in full.
+Vectors are cut in two halves and each half has its own codebook; the pairs of
+codewords form a grid of cells.  A vector lives in the cell of its nearest
+codewords.  To find its near-duplicates it visits cells nearest first, as many
+as a sample needs to reach the target recall, and all vectors met there are
+compared in full.  Codebooks grow with the table, so cells stay small.
 Identical vectors are merged first, and crowded cells are cut into blocks.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,12 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from starmart.llm.graph import components, local_roots
-from starmart.llm.vectors import matrix, sample, usable
+from starmart.llm.vectors import equally_long, matrix, sample, usable
 from starmart.sources.workspace import materialize
 
 MIN_COSINE = 0.93
-CODEWORDS = 8
+# Share of partners at just the least cosine that a visit must reach; closer ones are found more often.
+RECALL = 0.99
 SAMPLE_ROWS = 8192
+# A half has about as many codewords as keep this many vectors in a cell, within these limits.
+CELL_ROWS = 256
+LEAST_CODEWORDS, MOST_CODEWORDS = 8, 512
 BATCH_ROWS = 4096
 # About how many visitors, and how many residents, of a cell meet in one task at a time.
 BLOCK_ROWS = 16384
@@ -37,27 +44,65 @@ def codebook(points: np.ndarray, words: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def _strays(half: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """How far each vector lies from the border between its own codeword's region and each other's."""
-    away = (centres ** 2).sum(axis=1) - 2 * half @ centres.T
-    own = away.argmin(axis=1)
-    gap = np.linalg.norm(centres[own][:, None] - centres[None], axis=2)
-    return (away - away.min(axis=1, keepdims=True)) / np.maximum(2 * gap, 1e-6)
+def _distances(unit: np.ndarray, books) -> list[np.ndarray]:
+    """Each vector's squared distances to the codewords of either half, less a term that all of them share."""
+    middle = unit.shape[1] // 2
+    return [(words ** 2).sum(axis=1) - 2 * half @ words.T
+            for half, words in zip((unit[:, :middle], unit[:, middle:]), books)]
 
 
-def _visits(unit: np.ndarray, books, reach: float):
-    """(vector, cell) for its home and all later cells within reach, and each vector's home.
+def nearest_cells(unit: np.ndarray, books, count: int) -> np.ndarray:
+    """The ``count`` nearest cells of each vector, nearest first; the first is its home.
 
-    Two vectors no further apart than ``reach`` always meet: the one with the
-    earlier home visits the other's.
+    Codewords are ordered by distance in either half.  A cell of the a-th and
+    b-th has a * b - 1 cells that are no further away, so only those with
+    a * b <= count can be among the nearest.
     """
-    middle = unit.shape[1] // 2
-    one, two = _strays(unit[:, :middle], books[0]), _strays(unit[:, middle:], books[1])
-    home = one.argmin(axis=1) * len(books[1]) + two.argmin(axis=1)
-    near = ((one ** 2)[:, :, None] + (two ** 2)[:, None]).reshape(len(unit), -1) <= reach ** 2
-    near &= np.arange(near.shape[1]) >= home[:, None]
-    near[np.arange(len(unit)), home] = True
-    return *np.nonzero(near), home
+    one, two = _distances(unit, books)
+    order = [np.argsort(d, axis=1, kind="stable")[:, :count] for d in (one, two)]
+    one, two = np.take_along_axis(one, order[0], 1), np.take_along_axis(two, order[1], 1)
+    a, b = np.nonzero(np.outer(np.arange(1, one.shape[1] + 1), np.arange(1, two.shape[1] + 1)) <= count)
+    first = np.argsort(one[:, a] + two[:, b], axis=1, kind="stable")[:, :count]
+    return np.take_along_axis(order[0][:, a] * len(books[1]) + order[1][:, b], first, 1)
+
+
+def _needed(visitors: np.ndarray, homes: np.ndarray, books) -> np.ndarray:
+    """How many of its nearest cells each visitor must see to reach the given one."""
+    one, two = _distances(visitors, books)
+    two_ordered = np.sort(two, axis=1)
+    row = np.arange(len(visitors))
+    far = one[row, homes // len(books[1])] + two[row, homes % len(books[1])] + 1e-9
+    return np.array([np.searchsorted(two_ordered[i], far[i] - one[i], side="right").sum() for i in row], dtype=np.int64)
+
+
+def cells_to_visit(points: np.ndarray, books, min_cosine: float, recall: float) -> int:
+    """How many nearest cells reach all near-duplicates within a sample and ``recall`` of the hardest ones.
+
+    The sample's own pairs are found by brute force.  The hardest ones are made:
+    each vector gets a partner at just the least cosine, turned towards
+    another vector of the sample.
+    """
+    if len(points) < 2:
+        return 1
+    cells = len(books[0]) * len(books[1])
+    home = nearest_cells(points, books, 1)[:, 0]
+    # Of two vectors the one with the earlier home visits the other's, so pairs are kept as (vector, cell).
+    met = []
+    for first in range(0, len(points), TILE_ROWS):
+        who, other = np.nonzero(points[first:first + TILE_ROWS] @ points.T >= min_cosine)
+        who += first
+        met.append(np.unique((who * cells + home[other])[home[who] < home[other]]))
+    met = np.unique(np.concatenate(met))
+    own = _needed(points[met // cells], met % cells, books)
+
+    towards = np.roll(points, 1, axis=0)
+    towards = towards - (towards * points).sum(axis=1, keepdims=True) * points
+    length = np.linalg.norm(towards, axis=1, keepdims=True)
+    partner = min_cosine * points + np.sqrt(max(1 - min_cosine ** 2, 0)) * towards / np.maximum(length, 1e-12)
+    there = nearest_cells(partner, books, 1)[:, 0]
+    earlier = home <= there
+    made = _needed(np.where(earlier[:, None], points, partner), np.where(earlier, there, home), books)
+    return int(max(own.max(initial=1), np.quantile(made, recall, method="higher")))
 
 
 def _compared(ids, unit, copies, visits, at_home, min_cosine):
@@ -110,7 +155,7 @@ def meetings(placed: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
 
 
 def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", group: str = "label",
-                 min_cosine: float = MIN_COSINE, codewords: int = CODEWORDS,
+                 min_cosine: float = MIN_COSINE, recall: float = RECALL,
                  block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(key, n_links, component_id, kept) per row of ``vectors``.
 
@@ -118,31 +163,36 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     precision.  Nulls in the group or vector, zero vectors and those with
     null or non-finite components link with nothing.  ``component_id`` is
     the smallest key reachable; the row with that key is kept.  Keys are
-    taken as unique; rows that repeat one count as one vector.  Identical
-    vectors are compared once, and each block returns a count and a link per
-    vector, never all pairs.  The codebooks are fitted on SAMPLE_ROWS rows.
+    taken as unique; rows that repeat one count as one vector.  Vectors shorter
+    than the longest are filled up with zeros.  Identical vectors are compared
+    once, and each block returns a count and a link per vector, never all
+    pairs.  The codebooks and the number of cells to visit are fitted on
+    SAMPLE_ROWS rows; every row is indexed.
     """
     rows = vectors.select(F.col(key).cast("long").alias("key"), F.col(group).alias("group"),
                           F.col(vector).alias("vector"))
     able = rows.where(usable("vector") & F.col("group").isNotNull() & F.col("key").isNotNull())
-    able = materialize(able.dropDuplicates(["key"]), "able")
+    able = equally_long(materialize(able.dropDuplicates(["key"]), "able"), "vector")
     merged = materialize(able.groupBy("group", "vector").agg(F.min("key").alias("key"),
                                                              F.count(F.lit(1)).alias("copies")), "merged")
     points = sample(merged, "vector", "key", SAMPLE_ROWS)
     points = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
     middle = points.shape[1] // 2
-    books = [codebook(h, codewords) if len(h) else h for h in (points[:, :middle], points[:, middle:])]
-    # The distance of two unit vectors at the least cosine, and a little for rounding.
-    reach = np.sqrt(max(2 - 2 * min_cosine, 0)) + 1e-6
+    words = min(max(math.isqrt(merged.count() // CELL_ROWS), LEAST_CODEWORDS), MOST_CODEWORDS)
+    books = [codebook(h, words) if len(h) else h for h in (points[:, :middle], points[:, middle:])]
+    count = cells_to_visit(points, books, min_cosine, recall)
 
     def housed(batches):
         for batch in batches:
             for first in range(0, len(batch), BATCH_ROWS):
                 part = batch.slice(first, BATCH_ROWS)
                 values = matrix(part.column("vector"))
-                who, cell, home = _visits(values / np.linalg.norm(values, axis=1, keepdims=True), books, reach)
-                ends = np.concatenate(([0], np.cumsum(np.bincount(who, minlength=len(part)))))
-                cells = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cell, pa.int32()))
+                cells = nearest_cells(values / np.linalg.norm(values, axis=1, keepdims=True), books, count)
+                home = cells[:, 0]
+                # Of two vectors the one with the earlier home visits the other's, so each pair meets once.
+                onward = cells >= home[:, None]
+                ends = np.concatenate(([0], np.cumsum(onward.sum(axis=1))))
+                cells = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cells[onward], pa.int32()))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(home, pa.int32()), cells],
                                                  names=[*part.schema.names, "home", "cells"])
 

@@ -14,6 +14,13 @@ def usable(vector: str) -> Column:
     return F.coalesce(~bad & F.exists(F.col(vector), lambda x: x != 0), F.lit(False))
 
 
+def equally_long(vectors: DataFrame, column: str) -> DataFrame:
+    """``vectors`` with all shorter ones of ``column`` filled up with zeros; reads the column once."""
+    width = vectors.agg(F.max(F.size(column))).first()[0] or 0
+    zeros = F.array_repeat(F.lit(0).cast(vectors.schema[column].dataType.elementType), F.lit(width) - F.size(column))
+    return vectors.withColumn(column, F.when(F.size(column) < width, F.concat(column, zeros)).otherwise(F.col(column)))
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Rows of equally long vectors, in double precision."""
     if isinstance(column, pa.ChunkedArray):

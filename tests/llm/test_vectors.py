@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.ann import nearest
-from starmart.llm.near_vectors import meetings, near_vectors
+from starmart.llm.near_vectors import cells_to_visit, codebook, meetings, near_vectors, nearest_cells
 
 SCHEMA = "vec_id long, embedding array<float>, label string, note string"
 ODD = [(9001, None, "a", ""), (9002, [0.0] * 16, "a", ""), (9003, [float("nan")] * 16, "a", ""),
@@ -98,6 +98,37 @@ def test_copies_and_crowded_cells_meet_in_small_blocks(spark, clustered, monkeyp
     assert max(sizes) <= 120
 
 
+def test_nearest_cells_are_those_of_a_full_sort():
+    rng = np.random.default_rng(1)
+    points, books = rng.standard_normal((50, 6)), [rng.standard_normal((7, 3)), rng.standard_normal((5, 3))]
+    grid = np.array([np.concatenate((a, b)) for a in books[0] for b in books[1]])
+    exact = np.linalg.norm(points[:, None] - grid[None], axis=2).argsort(axis=1)
+    for count in (1, 4, 12, 35, 99):
+        assert (nearest_cells(points, books, count) == exact[:, :count]).all()
+
+
+def test_few_cells_reach_nearly_all_partners_at_the_least_cosine():
+    rng = np.random.default_rng(2)
+    unit = rng.standard_normal((6000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    books = [codebook(unit[:, :32], 32), codebook(unit[:, 32:], 32)]
+    count = cells_to_visit(unit, books, 0.93, 0.95)
+    assert count < 0.05 * 32 * 32
+    away = rng.standard_normal(unit.shape)
+    away -= (away * unit).sum(axis=1, keepdims=True) * unit
+    partner = 0.93 * unit + np.sqrt(1 - 0.93 ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    home = nearest_cells(partner, books, 1)
+    assert (nearest_cells(unit, books, count) == home).any(axis=1).mean() > 0.93
+
+
+def test_shorter_vectors_count_as_filled_up_with_zeros(spark):
+    rows = [(0, [1.0, 2.0], "a", ""), (20, [1.0, 2.0, 0.0], "a", ""), (3, [0.0, 0.0, 1.0], "a", ""), (4, [], "a", "")]
+    got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {k: (r.n_links, r.component_id) for k, r in got.items()} == {0: (1, 0), 20: (1, 0), 3: (0, 3), 4: (0, 4)}
+    found = nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()
+    assert [(r.vec_id, r.score) for r in found] == [(20, 5.0), (3, 0.0)]
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert near_vectors(spark.createDataFrame(ODD, SCHEMA)).count() == len(ODD)
