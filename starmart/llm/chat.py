@@ -29,9 +29,9 @@ def _passage(line: Column) -> Column:
 
 
 def own_text(text: str) -> Column:
-    """The text without its quoted lines and the blank lines around what is left."""
+    """The text without its quoted lines and the blank lines around what is left, which keeps its indentation."""
     lines = F.filter(F.split(F.col(text), "\n"), lambda line: _level(line) == 0)
-    return F.regexp_replace(F.array_join(lines, "\n"), r"^\s+|\s+$", "")
+    return F.regexp_replace(F.array_join(lines, "\n"), r"^\s+\z|^\s*\n|\n\s*\z", "")
 
 
 def answered(messages: DataFrame, key: str, mailbox: str, text: str) -> DataFrame:
@@ -48,7 +48,7 @@ def answered(messages: DataFrame, key: str, mailbox: str, text: str) -> DataFram
                              F.explode(F.split(F.col(text), "\n")).alias("line"))
                      .select("key", "mailbox", _level(F.col("line")).alias("level"),
                              _passage(F.col("line")).alias("passage"))
-                     .where("passage is not null").distinct())
+                     .where("passage is not null and mailbox is not null").distinct())
     before = (Window.partitionBy("mailbox", "passage").orderBy("key")
                     .rangeBetween(Window.unboundedPreceding, -1))
     writer = F.max(F.when(F.col("level") == 0, F.col("key"))).over(before)
@@ -82,8 +82,9 @@ def conversations(messages: DataFrame, key: str = "message_id", mailbox: str = "
 
     ``key`` is a long that grows with time, so every message comes after the
     one it answers, and a conversation is named by its first.  A message
-    that quotes nothing known starts one.  Null texts stay null; rows with a
-    null key are left out, and of rows that repeat a key each is returned.
+    that quotes nothing known starts one, and so does each without a mailbox.
+    Null texts stay null; rows with a null key are left out, and of rows that
+    repeat a key each is returned.
     """
     known = messages.where(F.col(key).isNotNull())
     replies = materialize(answered(known, key, mailbox, text), "replies")

@@ -46,6 +46,16 @@ def test_odd_messages(spark):
     assert linked(spark, []) == []
 
 
+def test_messages_without_a_mailbox_are_never_linked(spark):
+    rows = [(1, None, "user", "a shared line"), (2, None, "user", "> a shared line\nreply")]
+    assert linked(spark, rows) == [(1, 1, None, "a shared line"), (2, 2, None, "reply")]
+
+
+def test_only_blank_lines_are_trimmed(spark):
+    rows = [(1, 7, "user", "\n  \n    def f():\n        return 1  \n\n \n"), (2, 7, "user", "   "), (3, 7, "user", "> x\n  y")]
+    assert [r[3] for r in linked(spark, rows)] == ["    def f():\n        return 1  ", "", "  y"]
+
+
 @pytest.mark.parametrize("length", [1, 2, 5, 37])
 def test_long_chains_and_wide_answers_lead_to_the_first_message(spark, length):
     chain = [(i + 1, i) for i in range(1, length + 1)]
