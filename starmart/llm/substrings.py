@@ -1,15 +1,17 @@
 """Removal of long passages that occur more than once anywhere in a corpus.
 
 The passages are the nodes at depth ``window`` of the corpus's suffix tree,
-over words, that have two or more suffixes below them.  Suffixes are grouped
-by their prefixes: first by a short one, kept only if it repeats, then by
-the whole path down to the depth that counts.  A path is known by a hash of
-its words, so the tree is never held anywhere.
-
-Only some suffixes are looked at first.  Of the short word sequences inside a
-window, the one with the smallest hash is its anchor.  Equal windows have equal
-anchors, and neighbouring windows mostly share theirs, so a window can
-repeat only if its anchor does, and there are far fewer anchors than words.
+over words, that have two or more suffixes below them.  The tree is built in
+parts.  Of the short word sequences inside a window, the one with the smallest
+hash is its anchor.  Equal windows have equal anchors at equal places, so the
+suffixes that start with one anchor, and the words before it, hold all windows
+that can be equal.  Anchors are dealt to groups that fit in memory, and each
+group grows its trees word by word from the anchors on.  Anchors too common for
+one group are split by a longer prefix: the whole window.
+
+Neighbouring windows mostly share their anchor and are kept together as a
+stretch of text.  A stretch is looked at only if its anchor repeats, and equal
+stretches only once.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ from starmart.sources.workspace import materialize
 
 WINDOW = 35
 ANCHOR_WORDS = 8
+# About how many different stretches of text the trees of one group hold.
+GROUP_STRETCHES = 1 << 15
 FILTER_WORDS = 1 << 21  # 64-bit words of the anchor filter: 16 MB at most
 
 
@@ -83,11 +88,12 @@ def _anchor_filter(rows: DataFrame, window: int, anchor_words: int) -> np.ndarra
     return out
 
 
-def _stretches(rows: DataFrame, repeated_anchors, window: int, anchor_words: int) -> DataFrame:
+def _stretches(rows: DataFrame, repeated_anchors, window: int, anchor_words: int, texts: bool) -> DataFrame:
     """Windows that may repeat, one row for each stretch that shares an anchor.
 
-    (id, first, path): ``path`` holds a hash of each window and
-    ``id``, ``first`` say where the stretch begins.
+    Hashes of its anchor and of all its words name a stretch.  With ``texts``
+    come the number of words before the anchor and all words, else the
+    text's id and the stretch's first word in it.
     """
     def found(batches):
         for batch in batches:
@@ -96,40 +102,101 @@ def _stretches(rows: DataFrame, repeated_anchors, window: int, anchor_words: int
                 anchor = anchors[place]
                 word, bits = _filter_bits(anchor)
                 maybe = (repeated_anchors.value[word] & bits) == bits
-                first, place = first[maybe], place[maybe]
+                first, place, anchor = first[maybe], place[maybe], anchor[maybe]
                 if not len(first):
                     continue
-                path = run_hashes(words, first, first + window, salt=3).view(np.int64)
                 cut = np.flatnonzero(np.concatenate(([True], (np.diff(place) != 0) | (np.diff(first) != 1))))
-                texts = word_spans(data, offsets)[2]
-                text = np.searchsorted(texts, first[cut], side="right") - 1
-                lists = pa.ListArray.from_arrays(pa.array([*cut, len(first)], pa.int32()), pa.array(path))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(text + row)), pa.array(first[cut] - texts[text]), lists],
-                    names=["id", "first", "path"])
-
-    return rows.select("id", "text").mapInArrow(found, "id long, first long, path array<long>")
-
-
-def repeated_windows(rows: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
+                start, end = first[cut], first[np.append(cut[1:], len(first)) - 1] + window
+                names = [pa.array(anchor[cut].view(np.int64)),
+                         pa.array(run_hashes(words, start, end, salt=3).view(np.int64))]
+                starts, ends, borders = word_spans(data, offsets)
+                if texts:
+                    body = data.tobytes()
+                    spelt = [body[i:j] for i, j in zip(starts.tolist(), ends.tolist())]
+                    told = pa.array([b" ".join(spelt[i:j]) for i, j in zip(start.tolist(), end.tolist())], pa.binary())
+                    yield pa.RecordBatch.from_arrays([*names, pa.array((place[cut] - start).astype(np.int32)),
+                                                      told.cast(pa.string())], names=["anchor", "stretch", "before", "words"])
+                else:
+                    text = np.searchsorted(borders, start, side="right") - 1
+                    yield pa.RecordBatch.from_arrays([*names, batch.column("id").take(pa.array(text + row)),
+                                                      pa.array(start - borders[text])],
+                                                     names=["anchor", "stretch", "id", "first"])
+
+    more = "before int, words string" if texts else "id long, first long"
+    return rows.select("id", "text").mapInArrow(found, f"anchor long, stretch long, {more}")
+
+
+def _deep_nodes(before: np.ndarray, lists: pa.ListArray, copies: np.ndarray, window: int, anchor_words: int) -> np.ndarray:
+    """For each stretch, the bits of its windows that occur more than once among all of them.
+
+    Two trees grow from the anchors, one over the words from there on and one over
+    those before, read backwards.  A window with k words before its anchor is
+    a node at depth ``window`` - k of the first and one at depth k of the second.
+    """
+    words = lists.flatten().dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    offsets = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py()
+    start, end = offsets[:-1], offsets[1:]
+    anchor, kinds = start + before, words.max(initial=0) + 1
+
+    def children(node: np.ndarray, at: np.ndarray) -> np.ndarray:
+        word = np.where((at >= start) & (at < end), words[np.clip(at, 0, len(words) - 1)], 0)
+        return np.unique(node * kinds + word, return_inverse=True)[1]
+
+    root = np.zeros(len(start), dtype=np.int64)
+    after = [root]
+    for depth in range(window):
+        after.append(children(after[-1], anchor + depth))
+    bits, back = np.zeros(len(start), dtype=np.int64), root
+    for k in range(window - anchor_words + 1):
+        if k:
+            back = children(back, anchor - k)
+        here = np.flatnonzero((k <= before) & (anchor - k + window <= end))
+        node = np.unique(after[window - k][here] * len(start) + back[here], return_inverse=True)[1]
+        again = np.bincount(node, copies[here])[node] > 1 if len(here) else here
+        bits[here] |= again.astype(np.int64) << (before[here] - k)
+    return bits
+
+
+def _window_bits(kinds: DataFrame, window: int, anchor_words: int, group_stretches: int) -> DataFrame:
+    """(anchor, stretch, bits) of the different stretches ``kinds`` that hold repeated windows."""
+    def deep(group: pa.Table) -> pa.Table:
+        lists = pc.split_pattern(group.column("words").combine_chunks(), " ")
+        bits = _deep_nodes(group.column("before").to_numpy().astype(np.int64), lists, group.column("n").to_numpy(),
+                           window, anchor_words)
+        return group.select(["anchor", "stretch"]).append_column("bits", pa.array(bits)).filter(pa.array(bits != 0))
+
+    common = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > group_stretches)
+    # One row at most for each ``group_stretches`` stretches, so it is small enough to send to every task.
+    common = F.broadcast(materialize(common.select("anchor"), "common"))
+    groups = kinds.count() // group_stretches + 1
+    trees = (kinds.join(common, "anchor", "left_anti")
+                  .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"))
+                  .applyInArrow(deep, "anchor long, stretch long, bits long"))
+
+    words = F.split("words", " ")
+    windows = (kinds.join(common, "anchor", "left_semi")
+                    .select("anchor", "stretch", "n", "words", F.explode(F.sequence(F.lit(0), F.size(words) - window)).alias("at"))
+                    .select("anchor", "stretch", "n", "at",
+                            F.md5(F.array_join(F.slice(words, F.col("at") + 1, window), " ")).alias("path")))
+    often = windows.groupBy("path").agg(F.sum("n").alias("n")).where("n > 1").select("path")
+    wide = windows.join(often, "path").groupBy("anchor", "stretch").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("bits"))
+    return trees.unionByName(wide)
+
+
+def repeated_windows(rows: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS,
+                     group_stretches: int = GROUP_STRETCHES) -> DataFrame:
     """(id, spans) of texts with repeated windows; a span is (first, bits) of the windows that start there.
 
-    ``rows`` holds (id, text).  Windows are counted by stretch first, so a
-    passage copied very often meets in one row per task and not in one place.
+    ``rows`` holds (id, text).  Equal stretches are counted first, so a
+    passage copied very often is one row of a tree.
     """
     shared = rows.sparkSession.sparkContext.broadcast(_anchor_filter(rows, window, anchor_words))
-    stretches = materialize(_stretches(rows, shared, window, anchor_words)
-                            .withColumn("stretch", F.xxhash64("path")), "stretches")
-    kinds = stretches.groupBy("stretch", "path").agg(F.count(F.lit(1)).alias("n"))
-    kinds = materialize(kinds, "kinds")
-    windows = kinds.select("stretch", "n", F.posexplode("path").alias("at", "window"))
-    often = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
-    bits = (windows.join(often, "window").groupBy("stretch")
-                   .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("bits")))
+    kinds = (_stretches(rows, shared, window, anchor_words, texts=True)
+             .groupBy("anchor", "stretch", "before", "words").agg(F.count(F.lit(1)).alias("n")))
     # Stored first, so that the tasks of a stretch that is very common can be split.
-    bits = materialize(bits, "bits")
-    return (stretches.select("id", "first", "stretch").join(bits, "stretch")
-                     .groupBy("id").agg(F.collect_set(F.struct("first", "bits")).alias("spans")))
+    bits = materialize(_window_bits(materialize(kinds, "kinds"), window, anchor_words, group_stretches), "bits")
+    return (_stretches(rows, shared, window, anchor_words, texts=False).join(bits, ["anchor", "stretch"])
+            .groupBy("id").agg(F.collect_set(F.struct("first", "bits")).alias("spans")))
 
 
 def _kept_words(text: bytes, spans, window: int) -> tuple[int, list[bytes]]:

@@ -116,6 +116,20 @@ def test_repeated_passages_equal_brute_force(spark, texts):
         assert got[i].kept_sha256 == hashlib.sha256(rest.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("group_stretches", [1, 1 << 15])
+def test_windows_of_few_different_words_equal_brute_force(spark, group_stretches):
+    rng = random.Random(group_stretches)
+    texts = ["  ".join(rng.choices(["a", "b", "\u00e9\u00a0c"], k=rng.randrange(60))) for _ in range(60)] + ["a " * 40, "", "b"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    spans = {r.id: r.spans for r in substrings.repeated_windows(rows, 9, 3, group_stretches).collect()}
+    words = [WORD.findall(t) for t in texts]
+    seen = Counter(tuple(w[i:i + 9]) for w in words for i in range(len(w) - 8))
+    for i, w in enumerate(words):
+        got = {s["first"] + at for s in spans.get(i, []) for at in range(7) if s["bits"] >> at & 1}
+        assert got == {j for j in range(len(w) - 8) if seen[tuple(w[j:j + 9])] > 1}
+    assert 1 in seen.values() and max(seen.values()) > 1
+
+
 def test_removing_passages_leaves_other_texts_and_columns_alone(spark, texts):
     docs = table(spark, texts)
     got = substrings.remove_repeats(docs)
