@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.vectors import equally_long, matrix, usable
 from starmart.llm.words import gathered
+from starmart.sources.workspace import materialize
 
 NEIGHBOURS = 20
 PROJECTIONS = 32
@@ -78,12 +79,14 @@ def nearest(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: s
     Queries are the rows of ``vectors`` for which ``is_query`` holds and
     never find themselves.  Scores are inner products in double precision,
     ties go to the smaller key.  Vectors that are null or zero or hold null or
-    non-finite components take no part.  Rows and queries meet in blocks of fixed
-    size, and each block returns ``k`` rows for each query.
+    non-finite components take no part, and shorter ones are filled up with
+    zeros.  Keys are taken as unique: of rows that repeat one, any single row
+    counts.  Rows and queries meet in blocks of fixed size, and each block
+    returns ``k`` rows for each query.
     """
     able = (vectors.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"), is_query.alias("asks"))
                    .where(usable("vector") & F.col("key").isNotNull()).dropDuplicates(["key"]))
-    able = equally_long(able, "vector")
+    able = equally_long(materialize(able, "able"), "vector")
     total, asking = able.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     row_blocks, query_blocks = total // BLOCK_ROWS + 1, asking // BLOCK_QUERIES + 1
 
