@@ -59,12 +59,28 @@ class RetailBuild:
         self.source_dir = source_dir.rstrip("/")
         self.workspace = workspace or Workspace(spark)
         self._tables: dict[str, DataFrame] = {}
+        self._customers: DataFrame | None = None
         self.built_at: dict[str, datetime] = {}
         self._lock = threading.RLock()
 
     def bronze(self, entity: str) -> DataFrame:
+        if entity == "customers" and self._customers is not None:
+            return self._customers
         return read_bronze(self.spark, self.source_dir, entity)
 
+    def with_customers(self, customers: DataFrame) -> RetailBuild:
+        """A build in a folder of its own from other raw customer rows, which are stored there first.
+
+        The rows must have the same CustomerIDs.  Tables without any customer
+        details are shared with this build.
+        """
+        other = RetailBuild(self.spark, self.source_dir)
+        other._customers = write_table(customers, other.workspace.table_path("bronze/customers"))
+        other._tables = {"silver/orders": self.silver_orders(), "silver/products": self.silver_products(),
+                         "gold/dim_product": self.dim_product(), "gold/dim_date": self.dim_date(),
+                         "gold/fact_sales": self.fact_sales()}
+        return other
+
     def raw_table(self, table: str) -> DataFrame:
         """A raw table exactly as stored, with whatever columns it has."""
         return self.spark.read.parquet(raw_path(self.source_dir, table))

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import utc_date
-from starmart.operators import (behaviour, clean, cluster, encode, faults, gate, linkage, merge, quality, report,
-                                restate, sketches)
+from starmart.operators import (behaviour, clean, cluster, demand, encode, erasure, faults, gate, linkage, merge,
+                                quality, report, restate, sketches)
 from starmart.plans import publish, refresh
 from starmart.plans.build import PRODUCTS_V2_TABLE, RetailBuild, shared_build
 from starmart.plans.incremental import IncrementalSales
 from starmart.schemas import ORDER_COLUMNS, PRODUCT_COLUMNS
 from starmart.sources import VersionedTable, Workspace, write_table
+from starmart.sources.workspace import materialize
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -270,6 +271,36 @@ def match_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return linkage.match_customers(shared_build(spark, source_dir).silver_customers())
 
 
+def erase_lapsed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The silver customers after the personal data of those who stopped buying was left out of every layer.
+
+    The raw customers and all layers that hold their details are written to a
+    new folder without them.  Sales figures stay as they are.  Earlier
+    folders are not touched: whoever owns them removes them once readers use
+    the new one.
+    """
+    b = shared_build(spark, source_dir)
+    lapsed = materialize(erasure.lapsed_customers(b.bronze("customers"), b.bronze("orders")), "lapsed")
+    erased = b.with_customers(erasure.without_details(b.bronze("customers"), lapsed))
+    erased.dim_customer()
+    erased.customer_history()
+    erased.analytics_facts()
+    marks = lapsed.withColumn("erased", F.lit(True))
+    return erased.silver_customers().join(marks, "CustomerID", "left").na.fill(False, ["erased"])
+
+
+# Product demand ---------------------------------------------------------------
+
+def forecast_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = shared_build(spark, source_dir)
+    return demand.forecast_demand(b.fact_sales(), b.dim_product())
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = shared_build(spark, source_dir)
+    return demand.bought_together(b.fact_sales(), b.dim_product())
+
+
 # Refresh entry points ---------------------------------------------------------
 
 def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
