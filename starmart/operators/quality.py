@@ -149,8 +149,13 @@ def duplicate_keys(df: DataFrame, table: str, key: str, business: Sequence[str])
 
     Two aggregates, both combined map-side: rows per (key, business values),
     then per key.  A key owning many rows sends one partial row per task.
+    Two 64-bit hashes stand in for the values, so that no text is shuffled;
+    they only have to tell apart the versions of one key.
     """
-    versions = (df.where(F.col(key).isNotNull()).groupBy(*business)
+    # A hash skips NULLs, so which columns are NULL is hashed as well.
+    values = [v for c in business for v in (F.col(c), F.col(c).isNull())]
+    versions = (df.where(F.col(key).isNotNull())
+                  .groupBy(key, F.xxhash64(*values).alias("_v"), F.xxhash64(F.lit(1), *values).alias("_w"))
                   .agg(F.count(F.lit(1)).alias("_rows")))
     per_key = versions.groupBy(key).agg(F.sum("_rows").cast("bigint").alias("copies"),
                                         F.count(F.lit(1)).cast("bigint").alias("versions"))

@@ -86,6 +86,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # CSV options that keep text exactly: no trimming, quotes doubled as in RFC 4180.
 CSV_WRITE_OPTIONS = {
+    # Values may hold line breaks, so each file is read by one task.
+    "maxRecordsPerFile": "1000000",
     "header": "true",
     "escape": '"',
     "quoteAll": "false",

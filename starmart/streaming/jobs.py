@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +14,26 @@ from starmart.schemas import CUSTOMER_COLUMNS, MONEY_SUM, ORDER_COLUMNS, SILVER_
 
 BATCH_COLUMN = "batch"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB instead of in executor memory.
+
+    A store that the session names itself is kept, and a restarted query
+    goes on with the one its checkpoint was begun with.
+    """
+    before = spark.conf.get(STATE_STORE, IN_MEMORY)
+    if before == IN_MEMORY:
+        spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
 
 def raw_stream_schema(columns) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns]
@@ -43,7 +66,7 @@ def run_silver_orders(spark: SparkSession, landing_dir: str, silver_root: str, c
     saved with the checkpoint, remembers every line already appended, so a
     batch is checked against earlier ones by key lookups instead of by
     reading back what was written.  The state holds one entry per distinct
-    line; on a cluster use the RocksDB state store provider.
+    line and is kept on disk (see ``state_on_disk``).
 
     With ``priced`` = (dim_product, dim_customer) and ``totals_root``, each
     batch also writes its new lines' per-day totals there (see ``sales_by_day``).
@@ -57,9 +80,10 @@ def run_silver_orders(spark: SparkSession, landing_dir: str, silver_root: str, c
             day_totals(written, *priced).write.mode("overwrite").parquet(_batch_path(totals_root, batch_id))
 
     lines = clean.clean_order_rows(read_landing(spark, landing_dir, ORDER_COLUMNS, files_per_batch))
-    query = (lines.dropDuplicates(list(ORDER_COLUMNS))
-             .writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        query = (lines.dropDuplicates(list(ORDER_COLUMNS))
+                 .writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
     return silver_orders_table(spark, silver_root)
 
@@ -127,8 +151,9 @@ def run_silver_customers(spark: SparkSession, landing_dir: str, changes_root: st
     raw = clean.require_keys(read_landing(spark, landing_dir, CUSTOMER_COLUMNS, files_per_batch),
                              ["CustomerID"])
     best = raw.groupBy("CustomerID").agg(F.max(F.struct(*[F.col(c) for c in rest])).alias("_best"))
-    query = (best.writeStream.outputMode("update").foreachBatch(apply)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        query = (best.writeStream.outputMode("update").foreachBatch(apply)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return silver_customers_state(spark, changes_root)
 
