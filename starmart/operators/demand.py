@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.alike import alike_by_buyers
 from starmart.sources.workspace import materialize
 
 FORECAST_MONTHS = 3
@@ -90,33 +91,21 @@ def bought_together(fact: DataFrame, products: DataFrame, limit: int = RECOMMEND
     ``likeness`` is the number of customers who bought both, over those who
     bought either; ties go to the smaller product ID.
 
-    Pairs of products are formed within each customer.  One customer, such as
-    a trade account, may have bought nearly everything and would pair every
-    product with every other.  As a pair needs two common buyers, it has one
-    besides the busiest customer; so pairs are formed without that customer,
-    who is then added to those where both products are theirs.
+    One customer, such as a trade account, may have bought nearly everything
+    and would make every product a candidate for every other.  As a pair
+    needs two common buyers, it has one besides the busiest customer; so
+    pairs are looked for without that customer, who is then added to those
+    where both products are theirs.
     """
     buys = materialize(fact.select("CustomerKey", "ProductKey").distinct(), "buys")
     busiest = buys.groupBy("CustomerKey").count().orderBy(F.desc("count"), "CustomerKey").first()
     theirs = F.col("CustomerKey") == F.lit(busiest["CustomerKey"] if busiest else None).cast("bigint")
-    buyers = materialize(buys.groupBy("ProductKey").agg(
-        F.count(F.lit(1)).alias("buyers"), F.max(theirs.cast("int")).alias("busy")), "buyers")
-
-    others = buys.where(~theirs)
-    pairs = (others.withColumnRenamed("ProductKey", "a").join(others.withColumnRenamed("ProductKey", "b"), "CustomerKey")
-                   .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")))
-    for side in ("a", "b"):
-        pairs = pairs.join(buyers.select(F.col("ProductKey").alias(side), F.col("buyers").alias(f"{side}_buyers"),
-                                         F.col("busy").alias(f"{side}_busy")), side)
-    both = F.col("common") + F.col("a_busy") * F.col("b_busy")
-    pairs = pairs.withColumn("both", both).where("both >= 2").withColumn(
-        "likeness", F.col("both") / (F.col("a_buyers") + F.col("b_buyers") - F.col("both")))
-    ways = F.explode(F.array(F.struct(F.col("a").alias("ProductKey"), F.col("b").alias("other")),
-                             F.struct(F.col("b").alias("ProductKey"), F.col("a").alias("other")))).alias("w")
+    # Surrogate keys are numbered from 1, so they fit an int, which halves the lists.
+    lists = materialize(buys.groupBy("ProductKey").agg(
+        F.count(F.lit(1)).alias("buyers"), F.max(theirs.cast("int")).cast("bigint").alias("busy"),
+        F.collect_list(F.when(~theirs, F.col("CustomerKey").cast("int"))).alias("customers")).where(F.size("customers") > 0), "buyers")
     # Product keys are numbered in the order of their IDs.
-    order = Window.partitionBy("ProductKey").orderBy(F.desc("likeness"), "other")
-    best = (pairs.select(ways, "both", "likeness").select("w.*", "both", "likeness")
-                 .withColumn("position", F.row_number().over(order)).where(F.col("position") <= limit))
+    best = alike_by_buyers(lists, buys.count(), limit)
     names = products.select("ProductKey", F.col("ProductID_BK").alias("ProductID"))
     other_names = products.select(F.col("ProductKey").alias("other"), F.col("ProductID_BK").alias("other_ProductID"))
     return best.join(names, "ProductKey").join(other_names, "other").select(

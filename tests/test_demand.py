@@ -9,10 +9,11 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import demand, erasure
+from starmart.operators import alike, demand, erasure
 from starmart.plans import queries as q
 from starmart.plans.build import shared_build
 
@@ -80,6 +81,28 @@ def test_products_bought_together_equal_a_full_comparison(spark, traders):
     assert {tuple(r) for r in demand.bought_together(fact, products(spark, 40)).collect()} == want
 
 
+@pytest.mark.parametrize("step", [1, 50, 10**6])
+def test_common_buyers_are_counted_in_steps_of_any_size(step):
+    draw = random.Random(step)
+    buyers = {p: {draw.randint(1, 30) for _ in range(draw.randint(1, 12))} for p in range(1, 31)}
+    rows = [{"side": s, "ProductKey": p, "customers": sorted(c), "buyers": len(c) + p % 2, "busy": p % 2}
+            for s in (0, 1) for p, c in buyers.items()]
+    want = set()
+    for a in buyers:
+        both = {b: len(buyers[a] & buyers[b]) + a % 2 * (b % 2) for b in buyers if b != a and buyers[a] & buyers[b]}
+        found = sorted((-n / (len(buyers[a]) + len(buyers[b]) + a % 2 + b % 2 - n), b, n) for b, n in both.items() if n >= 2)
+        want |= {(a, b, n, -s) for s, b, n in found[:3]}
+    got = alike.most_alike(pa.Table.from_pylist(rows), 3, step).to_pylist()
+    assert {tuple(r.values()) for r in got} == want and len(got) == len(want)
+
+
+def test_pairs_of_products_never_become_rows(spark):
+    lines = spark.createDataFrame([(c, p, None, 1) for c in range(1, 5) for p in range(1, 41)], LINES)
+    plan = demand.bought_together(lines, products(spark, 40))._jdf.queryExecution().optimizedPlan().toString()
+    assert "CustomerKey" not in "".join(line for line in plan.split("\n") if "Join" in line)
+    assert "FlatMapGroupsInArrow" in plan
+
+
 def test_only_customers_gone_for_a_year_are_lapsed(spark):
     schema = "CustomerID string, Email string, City string, _ingested_at timestamp"
 
