@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,9 +56,10 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str],
 
     Each folder is cut into ``ceil(rows / rows_per_file)`` buckets: rows are
     counted per folder first (one small aggregate, with a row per folder),
-    then shuffled on the partition columns plus a hash bucket of the whole
-    row below that folder's count, into as many partitions as there are
-    buckets in all.  A busy value, such as a peak month, is written by
+    then put into one of its buckets by a hash of the whole row.  The
+    buckets of all folders are numbered through and each is written by a
+    task of its own, so no task holds more than about ``rows_per_file``
+    rows.  A busy value, such as a peak month, is written by
     about as many tasks as its size needs, and a quiet one is not split
     into tiny files.  A rewrite replaces every earlier folder, including
     values that no longer occur.
@@ -67,15 +68,16 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str],
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
     files = counts.select(*[F.col(c).alias(f"_p_{c}") for c in cols],
                           F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).alias("_files"))
-    files = materialize(files, "files")
+    before = Window.orderBy(*[f"_p_{c}" for c in cols]).rowsBetween(Window.unboundedPreceding, -1)
+    files = materialize(files.withColumn("_first", F.coalesce(F.sum("_files").over(before), F.lit(0))), "files")
     match = None
     for c in cols:
         term = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
         match = term if match is None else match & term
     sized = df.join(files, match, "left").drop(*[f"_p_{c}" for c in cols])
-    bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("_files"))
+    bucket = F.col("_first") + F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("_files"))
     total = int(files.agg(F.sum("_files")).first()[0] or 1)
-    (sized.repartition(total, *[F.col(c) for c in cols], bucket).drop("_files").write.mode("overwrite")
+    (sized.repartitionById(total, bucket.cast("int")).drop("_files", "_first").write.mode("overwrite")
           .option("partitionOverwriteMode", "static").partitionBy(*cols)
           .option("compression", "snappy").parquet(path))
     return df.sparkSession.read.parquet(path)

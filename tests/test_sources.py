@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from starmart.sources import VersionedTable, land_csv, read_landed_csv
 from starmart.sources.tables import read_raw, write_partitioned
 
@@ -102,3 +104,11 @@ def test_busy_folders_get_more_files(spark, tmp_path):
     assert 3 <= len(files(tmp_path / "p" / "Year=2024" / "Month=1")) <= 5
     assert len(files(tmp_path / "p" / "Year=2024" / "Month=2")) == 1
     assert back.where("Year IS NULL").count() == 1
+
+
+def test_each_task_writes_one_bucket_of_one_folder(spark, tmp_path):
+    # Made-up rows: 30 folders of 100 rows, some of them without a value.
+    df = spark.range(3000).selectExpr("nullif(id % 30, 7) as part", "id")
+    back = write_partitioned(df, str(tmp_path / "t"), ["part"], rows_per_file=50)
+    tasks = back.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)-", 1).alias("task"), "part").distinct()
+    assert back.count() == 3000 and tasks.groupBy("task").count().where("count > 1").isEmpty()
