@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions import utc_date
 from starmart.operators.clean import clean_customer_rows, clean_product_rows, require_keys
 from starmart.operators.merge import conform_products
+from starmart.operators.spread import common_keys, join_spread
 from starmart.operators.star import line_measures
 from starmart.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
 
@@ -69,7 +70,7 @@ def product_history(*feeds: DataFrame) -> DataFrame:
 
 
 def in_force(lines: DataFrame, history: DataFrame, key: str, day: str, columns: Sequence[str],
-             version: str) -> DataFrame:
+             version: str, common: dict | None = None) -> DataFrame:
     """``lines`` with ``columns`` of the version of ``key`` in force on ``day``, its number named ``version``.
 
     That is the last version that began on or before the day, by UTC date; the
@@ -77,22 +78,24 @@ def in_force(lines: DataFrame, history: DataFrame, key: str, day: str, columns:
     NULL.  Lines whose key has no history drop out.
 
     Every version holds from its day up to the next version's, so a line
-    matches exactly one and a busy key multiplies nothing.
+    matches exactly one and a busy key multiplies nothing.  The ``common``
+    keys are dealt to several tasks (see ``spread``).
     """
     begins = F.when(F.col("version") > 1, utc_date("valid_from"))
-    spans = history.select(F.col(key).alias("_key"), begins.alias("_from"), utc_date("valid_to").alias("_to"),
+    spans = history.select(F.col(key), begins.alias("_from"), utc_date("valid_to").alias("_to"),
                            F.col("version").alias(version), *[F.col(c) for c in columns])
     spans = spans.where(F.col("_from").isNull() | F.col("_to").isNull() | (F.col("_from") < F.col("_to")))
     holds = F.when(F.col(day).isNull(), F.col("_to").isNull()).otherwise(
         (F.col("_from").isNull() | (F.col("_from") <= F.col(day))) & (F.col("_to").isNull() | (F.col(day) < F.col("_to"))))
-    return lines.join(spans, (F.col(key) == F.col("_key")) & holds).drop("_key", "_from", "_to")
+    return join_spread(lines, spans, key, common or {}).where(holds).drop("_from", "_to")
 
 
 def fact_sales_as_ordered(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Silver lines priced and placed by the product and customer versions in force on their order date."""
+    common = common_keys(orders, ["ProductID", "CustomerID"])
     lines = in_force(orders, products, "ProductID", "OrderDate", ["Category", "SellingPrice", "CostPrice"],
-                     "product_version")
-    lines = in_force(lines, customers, "CustomerID", "OrderDate", ["City"], "customer_version")
+                     "product_version", common["ProductID"])
+    lines = in_force(lines, customers, "CustomerID", "OrderDate", ["City"], "customer_version", common["CustomerID"])
     priced = line_measures(lines).where(F.col("Revenue").isNotNull() & F.col("Cost").isNotNull())
     return priced.select(*ORDER_COLUMNS, "customer_version", "product_version", "City", "Category",
                          "Revenue", "Cost", "Profit")
