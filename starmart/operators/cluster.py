@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.encode import code_tables
+from starmart.operators.spread import common_keys, join_spread
 from starmart.sources.workspace import materialize
 
 CLUSTERED_COLUMNS = ("Brand", "City", "CustomerKey")
@@ -40,11 +41,11 @@ def write_clustered(facts: DataFrame, path: str, codes: dict[str, DataFrame], mi
     ``encode.code_tables`` does; NULL ranks lowest.  Files are cut at equal
     numbers of rows, so a common value fills several.
     """
-    rows, steps = facts, []
+    rows, steps, common = facts, [], common_keys(facts, list(codes))
     for i, (column, table) in enumerate(codes.items()):
         values = max(table.count(), 1)
         step = F.floor(F.col("code") * (1 << CURVE_BITS) / values).cast("long").alias(f"_s{i}")
-        rows = rows.join(table.select(F.col(column).alias(f"_v{i}"), step), F.col(column) == F.col(f"_v{i}"), "left").drop(f"_v{i}")
+        rows = join_spread(rows, table.select(column, step), column, common[column], "left", F.struct(*facts.columns))
         steps.append(F.coalesce(F.col(f"_s{i}"), F.lit(0)).cast("long"))
     placed = rows.select(*[F.col(c) for c in facts.columns], curve_place(steps).alias("_place"),
                          F.xxhash64(*facts.columns).alias("_row"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import spread
+from starmart.operators import cluster, encode, spread
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -29,3 +29,12 @@ def test_a_common_key_is_dealt_to_several_tasks_and_loses_nothing(spark, how):
 
 def test_no_rows_have_no_common_keys(spark):
     assert spread.common_keys(spark.createDataFrame([], "k string, n long"), ["k", "n"]) == {"k": {}, "n": {}}
+
+
+def test_clustering_deals_common_values_too(spark, tmp_path, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(cluster, "common_keys", lambda df, columns: dealt.append(found := spread.common_keys(df, columns, rows=100)) or found)
+    facts = spark.range(1000).select(F.when(F.col("id") < 700, 1).otherwise(F.col("id")).alias("CustomerKey"), F.col("id").alias("Revenue"))
+    stored = cluster.write_clustered(facts, str(tmp_path / "t"), encode.code_tables(facts, ["CustomerKey"]), min_files=4)
+    assert dealt == [{"CustomerKey": {1: 7}}]
+    assert sorted(stored.collect()) == sorted(facts.collect())
