@@ -60,9 +60,19 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str,
     return latest_per_key(rows, key, cols, order_by=order_by)
 
 
+# Rows that one task sorts to find the latest of each order.
+ROWS_PER_TASK = 500_000
+
+
 def current_order_lines(bronze: DataFrame) -> DataFrame:
-    """Per OrderID the latest landed row, then cleaned; an invalid current row drops the order."""
-    latest = latest_per_key(bronze, "OrderID", list(ORDER_COLUMNS) + ["_ingested_at"])
+    """Per OrderID the latest landed row, then cleaned; an invalid current row drops the order.
+
+    Rows are dealt out by order and landing time first, as a task would
+    otherwise sort all it reads from a file.  An order sent very often is
+    still combined by many tasks.
+    """
+    dealt = bronze.repartition(bronze.count() // ROWS_PER_TASK + 1, "OrderID", "_ingested_at")
+    latest = latest_per_key(dealt, "OrderID", list(ORDER_COLUMNS) + ["_ingested_at"])
     return clean_order_rows(latest)
 
 

@@ -12,7 +12,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import behaviour, clean, history, quality, restate, star
+from starmart.operators import behaviour, clean, history, merge, quality, restate, star
 from starmart.plans import queries as q
 from starmart.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS, PRODUCT_V2_ALIASES
 
@@ -183,3 +183,14 @@ def test_the_earliest_copy_is_the_one_kept(spark, feeds):
     got = quality.audit_landing_files(copies, star.dim_product(clean.silver_products(feeds["products"])),
                                       star.dim_customer(clean.silver_customers(feeds["customers"])))
     assert {(r.source_file, r.duplicates, r.in_fact) for r in got.collect()} == {("late", 1, 0), ("early", 0, 1)}
+
+
+def test_latest_order_rows_are_found_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 100)
+    # Made-up rows: 300 orders, each sent three times with a growing quantity.
+    rows = spark.range(900).selectExpr(
+        "concat('O', id % 300) as OrderID", "'C1' as CustomerID", "'P1' as ProductID", "cast(id div 300 + 1 as string) as Quantity",
+        "'2024-01-01' as OrderDate", "'Shipped' as Status", "'Cash' as PaymentMethod", "timestamp_seconds(id) as _ingested_at")
+    got = merge.current_order_lines(rows)
+    assert [r.Quantity for r in got.collect()] == [3] * 300
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
