@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.report import kpi_ratios, select_lines
+from starmart.operators.spread import common_keys, join_spread
 from starmart.schemas import FILTER_COLUMNS, MONEY_SUM
 
 # 2**14 registers: estimates are within 2.5% of the exact count 99 times in 100.
@@ -33,6 +34,15 @@ def _merged() -> list[Column]:
             *[F.hll_union_agg(s).alias(s) for s in SKETCHES]]
 
 
+def with_business_keys(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Analytics lines with the ``CustomerID`` and ``ProductID`` of their surrogate keys."""
+    common, by = common_keys(facts, ["CustomerKey", "ProductKey"]), F.struct(*facts.columns)
+    lines = join_spread(facts, customers.select("CustomerKey", F.col("CustomerID_BK").alias("CustomerID")),
+                        "CustomerKey", common["CustomerKey"], by=by)
+    return join_spread(lines, products.select("ProductKey", F.col("ProductID_BK").alias("ProductID")),
+                       "ProductKey", common["ProductKey"], by=by)
+
+
 def sketch_selections(facts: DataFrame) -> DataFrame:
     """One row per combination of the filter columns, NULL being a value of its own, with totals and sketches.
 

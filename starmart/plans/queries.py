@@ -349,8 +349,7 @@ def sink_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
 def selection_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored summary table for any filter selection, with its sketches read out."""
     b = shared_build(spark, source_dir)
-    facts = (b.analytics_facts().join(b.dim_customer().select("CustomerKey", F.col("CustomerID_BK").alias("CustomerID")), "CustomerKey")
-                                .join(b.dim_product().select("ProductKey", F.col("ProductID_BK").alias("ProductID")), "ProductKey"))
+    facts = sketches.with_business_keys(b.analytics_facts(), b.dim_customer(), b.dim_product())
     stored = write_table(sketches.sketch_selections(facts), b.workspace.table_path("serving/selections"))
     return sketches.with_estimates(stored)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import cluster, encode, spread
+from starmart.operators import cluster, encode, sketches, spread
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -38,3 +38,15 @@ def test_clustering_deals_common_values_too(spark, tmp_path, monkeypatch):
     stored = cluster.write_clustered(facts, str(tmp_path / "t"), encode.code_tables(facts, ["CustomerKey"]), min_files=4)
     assert dealt == [{"CustomerKey": {1: 7}}]
     assert sorted(stored.collect()) == sorted(facts.collect())
+
+
+def test_business_keys_are_joined_with_common_ones_dealt_too(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(sketches, "common_keys", lambda df, columns: dealt.append(found := spread.common_keys(df, columns, rows=100)) or found)
+    facts = spark.range(1000).select(F.when(F.col("id") < 700, 1).otherwise(F.col("id")).alias("CustomerKey"),
+                                     (F.col("id") % 20).alias("ProductKey"), F.col("id").alias("Revenue"))
+    customers = spark.range(990).select(F.col("id").alias("CustomerKey"), F.concat(F.lit("C"), "id").alias("CustomerID_BK"))
+    products = spark.range(20).select(F.col("id").alias("ProductKey"), F.concat(F.lit("P"), "id").alias("ProductID_BK"))
+    got = sketches.with_business_keys(facts, customers, products).select("Revenue", "CustomerID", "ProductID").collect()
+    assert dealt == [{"CustomerKey": {1: 7}, "ProductKey": {}}]
+    assert sorted(map(tuple, got)) == [(i, f"C{1 if i < 700 else i}", f"P{i % 20}") for i in range(990)]
