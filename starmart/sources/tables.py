@@ -113,13 +113,21 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+# Landed text is several times as large as the same rows in Parquet unless it is compressed.
+LANDED_TEXT_OPTIONS = {
+    "compression": "gzip",
+    # A compressed file is read by one task.
+    "maxRecordsPerFile": "1000000",
+}
+
+
+def write_csv(df: DataFrame, path: str, **options: str) -> None:
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS | options).csv(path)
 
 
 def land_csv(df: DataFrame, path: str) -> None:
-    """Land a raw table unchanged as CSV with a header."""
-    write_csv(_as_text(df), path)
+    """Land a raw table unchanged as gzipped CSV with a header."""
+    write_csv(_as_text(df), path, **LANDED_TEXT_OPTIONS)
 
 
 def land_parquet(df: DataFrame, path: str) -> None:
@@ -128,8 +136,8 @@ def land_parquet(df: DataFrame, path: str) -> None:
 
 
 def land_jsonl(df: DataFrame, path: str) -> None:
-    """Land a raw table as JSON Lines, keeping NULL fields."""
-    (_as_text(df).write.mode("overwrite").option("ignoreNullFields", "false")
+    """Land a raw table as gzipped JSON Lines, keeping NULL fields."""
+    (_as_text(df).write.mode("overwrite").options(**LANDED_TEXT_OPTIONS).option("ignoreNullFields", "false")
        .option("timestampFormat", TIMESTAMP_FORMAT).json(path))
 
 

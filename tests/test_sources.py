@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starmart.plans import publish
 from starmart.sources import VersionedTable, land_csv, read_landed_csv
 from starmart.sources.tables import read_raw, write_partitioned
 
@@ -112,3 +113,13 @@ def test_each_task_writes_one_bucket_of_one_folder(spark, tmp_path):
     back = write_partitioned(df, str(tmp_path / "t"), ["part"], rows_per_file=50)
     tasks = back.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)-", 1).alias("task"), "part").distinct()
     assert back.count() == 3000 and tasks.groupBy("task").count().where("count > 1").isEmpty()
+
+
+def test_landed_text_is_compressed_and_reads_back_unchanged(spark, tmp_path):
+    rows = spark.range(5000).select(F.concat(F.lit("O"), "id").alias("OrderID"), F.lit('says "hi", \u00e9').alias("Note"),
+                                    F.timestamp_seconds("id").alias("_ingested_at"))
+    for fmt in ("csv", "jsonl"):
+        back = publish.land_table(rows, str(tmp_path / fmt), fmt)
+        assert sorted(back.collect()) == sorted(rows.collect())
+        size = sum(f.stat().st_size for f in (tmp_path / fmt).glob("part-*"))
+        assert size < 20 * 5000
