@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import clean_price, iso_date, lenient_int, map_values
+from starmart.operators.spread import deal_rows
 from starmart.schemas import (
     COUNTRY_ALIASES,
     CUSTOMER_COLUMNS,
@@ -117,7 +118,8 @@ def silver_orders(bronze: DataFrame) -> DataFrame:
 
     Copies are merged after typing, so re-deliveries from other landing files
     and rows that differ only in an unreadable date collapse to one line.
-    ``distinct`` is a hash aggregate with a map-side step, so a hot customer
-    or product never lands in one task whole.
+    Lines are dealt out by all their values first, so a task holds a bounded
+    number of them and a hot customer or product never lands in one whole.
     """
-    return clean_order_rows(bronze).distinct()
+    lines, _ = deal_rows(clean_order_rows(bronze), ORDER_COLUMNS, "OrderID")
+    return lines.distinct()

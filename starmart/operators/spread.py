@@ -1,4 +1,4 @@
-"""Joins in which one very common key, such as a trade account, is not left to one task."""
+"""Joins and groupings in which one very common key, such as a trade account, is not left to one task."""
 
 from __future__ import annotations
 
@@ -41,3 +41,22 @@ def join_spread(lines: DataFrame, side: DataFrame, key: str, common: dict, how:
     lines = lines.withColumn("_part", F.pmod(F.xxhash64(by), _parts(F.col(key), common)).cast("int"))
     side = side.withColumn("_part", F.explode(F.sequence(F.lit(0), _parts(F.col(key), common) - 1)))
     return lines.join(side, [key, "_part"], how).drop("_part")
+
+
+def deal_rows(df: DataFrame, columns: Sequence[str], key: str | Column, rows: int = ROWS_PER_TASK) -> tuple[DataFrame, bool]:
+    """``df`` dealt to tasks of about ``rows`` rows by the values of ``columns``, to be grouped by these next.
+
+    A task that groups what it reads from a large file holds nearly all of it
+    in memory.  Here it holds its share, and the grouping shuffles nothing
+    again.  ``key`` is the same in equal rows.  Where one of its values has
+    over ``rows`` rows, these go to several tasks, and Spark combines what
+    each has found; the second value returned tells so.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    found = df.select(key.alias("_key")).agg(F.count(F.lit(1)).alias("n"), F.expr("approx_top_k(_key, 100, 10000)").alias("top")).first()
+    common = [t["item"] for t in found["top"] or [] if t["item"] is not None and t["count"] > rows]
+    tasks = found["n"] // rows + 1
+    if not common:
+        return df.repartition(tasks, *[F.col(f"`{c}`") for c in columns]), False
+    part = F.when(key.isin(common), F.spark_partition_id())
+    return df.withColumn("_part", part).repartition(tasks, *[F.col(f"`{c}`") for c in columns], "_part").drop("_part"), True

@@ -5,7 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import cluster, encode, sketches, spread
+from starmart.operators import clean, cluster, encode, sketches, spread
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -31,6 +35,34 @@ def test_no_rows_have_no_common_keys(spark):
     assert spread.common_keys(spark.createDataFrame([], "k string, n long"), ["k", "n"]) == {"k": {}, "n": {}}
 
 
+def test_rows_are_dealt_by_value_to_be_grouped_without_another_shuffle(spark):
+    rows = spark.range(1000).select((F.col("id") % 500).alias("a"), (F.col("id") % 2).alias("b"))
+    dealt, large = spread.deal_rows(rows, ["a", "b"], "a", rows=100)
+    assert not large and dealt.rdd.getNumPartitions() == 11
+    counts = dealt.groupBy("a", "b").count()
+    assert _plan(counts).count("Exchange") == 1
+    assert sorted(map(tuple, counts.collect())) == [(i, i % 2, 2) for i in range(500)]
+
+
+def test_very_many_equal_rows_are_dealt_to_several_tasks(spark):
+    rows = spark.range(0, 1000, 1, 4).select(F.when(F.col("id") % 10 < 8, -1).otherwise(F.col("id")).alias("a"))
+    dealt, large = spread.deal_rows(rows, ["a"], "a", rows=100)
+    assert large and dealt.columns == ["a"]
+    assert dealt.where("a = -1").select(F.spark_partition_id()).distinct().count() > 1
+    assert dealt.groupBy("a").count().where("a = -1").first()["count"] == 800
+    assert dealt.distinct().count() == 201
+
+
+def test_order_lines_are_dealt_out_before_copies_are_merged(spark):
+    stamp = F.timestamp_seconds("id")
+    rows = spark.range(100).select(F.concat(F.lit("O"), F.col("id") % 50).alias("OrderID"), F.lit("C1").alias("CustomerID"),
+                                   F.lit("P1").alias("ProductID"), F.lit("2").alias("Quantity"), F.lit("2024-01-05").alias("OrderDate"),
+                                   F.lit("Shipped").alias("Status"), F.lit("Cash").alias("PaymentMethod"), stamp.alias("_ingested_at"))
+    lines = clean.silver_orders(rows)
+    assert "Aggregate" not in _plan(lines).split("Exchange", 1)[1]
+    assert lines.count() == 50
+
+
 def test_clustering_deals_common_values_too(spark, tmp_path, monkeypatch):
     dealt = []
     monkeypatch.setattr(cluster, "common_keys", lambda df, columns: dealt.append(found := spread.common_keys(df, columns, rows=100)) or found)
