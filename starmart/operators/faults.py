@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import iso_date
 from starmart.operators.quality import explode_counts
+from starmart.operators.spread import deal_rows
 
 _MANTISSA = (1 << 53) - 1
 
@@ -140,13 +141,14 @@ def negate_quantities(df: DataFrame, column: str = "Quantity", rate: float = 0.0
 def inject_duplicates(df: DataFrame, rate: float = 0.04, seed: int = 42) -> DataFrame:
     """Every row, plus one exact copy of each row the draw picks.
 
-    Identical rows are drawn separately by occurrence number.  They are
-    counted with a map-side combined aggregate and the occurrences expanded
-    in bounded chunks (``explode_counts``), so a very large group of
-    identical rows is spread over many tasks.
+    Identical rows are drawn separately by occurrence number.  Rows are dealt
+    out by their values to be counted, so a task holds a bounded number of
+    them.  Where there are very large groups of identical rows, both the
+    counting and the occurrences are spread over many tasks.
     """
     cols = df.columns
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
-    numbered = explode_counts(groups, F.col("_n"), with_index="_occ")
+    dealt, large = deal_rows(df, cols, F.xxhash64(*[F.col(f"`{c}`") for c in cols]))
+    groups = dealt.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = explode_counts(groups, F.col("_n"), with_index="_occ", spread=large)
     picked = numbered.where(uniform(seed, "dup", [*cols, "_occ"]) < F.lit(rate))
     return df.unionByName(picked.select(*[F.col(f"`{c}`") for c in cols]))

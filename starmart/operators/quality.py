@@ -64,19 +64,21 @@ def order_rejects(bronze: DataFrame, chunk: int = 100_000) -> DataFrame:
 
 
 def explode_counts(groups: DataFrame, count, chunk: int = 100_000,
-                   with_index: str | None = None) -> DataFrame:
+                   with_index: str | None = None, spread: bool = True) -> DataFrame:
     """One output row per unit of ``count`` for each group row; counts of 0 or less give none.
 
     Counts are first split into chunk ranges, the ranges are spread over
-    tasks by a round-robin repartition, and only then expanded.  With
+    tasks by a round-robin repartition, and only then expanded.  Without
+    ``spread`` they stay where they are, for groups known to be small.  With
     ``with_index`` each output row also carries its number, 1 to count.
     """
     n = groups.withColumn("_k", count.cast("bigint")).where(F.col("_k") > 0)
     starts = n.withColumn("_start", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                            F.col("_k") - 1, F.lit(chunk).cast("bigint"))))
-    spread = starts.repartition(starts.sparkSession.sparkContext.defaultParallelism)
+    if spread:
+        starts = starts.repartition(starts.sparkSession.sparkContext.defaultParallelism)
     end = F.least(F.col("_start") + F.lit(chunk), F.col("_k")) - 1
-    expanded = spread.withColumn("_i", F.explode(F.sequence(F.col("_start"), end)))
+    expanded = starts.withColumn("_i", F.explode(F.sequence(F.col("_start"), end)))
     if with_index:
         expanded = expanded.withColumn(with_index, F.col("_i") + 1)
     return expanded.drop("_k", "_start", "_i")

@@ -79,6 +79,12 @@ def test_inject_duplicates_adds_exact_copies_at_most_once(spark):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in out.collect())
 
 
+def test_rows_are_dealt_out_before_identical_ones_are_counted(spark):
+    out = faults.inject_duplicates(spark.range(100).select((F.col("id") % 40).alias("a")), rate=0.5)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
 def test_markup_and_emoji_wrap_only_hit_rows(spark, small_dir):
     products = spark.read.parquet(f"{small_dir}/bronze_products.parquet")
     marked = faults.inject_markup(products, rate=0.5, seed=2)
