@@ -43,6 +43,28 @@ def join_spread(lines: DataFrame, side: DataFrame, key: str, common: dict, how:
     return lines.join(side, [key, "_part"], how).drop("_part")
 
 
+# Rows up to which a table is sent whole to every task; about 100 bytes of memory each.
+WHOLE_ROWS = 2_000_000
+
+
+def whole_if_small(side: DataFrame, rows: int = WHOLE_ROWS) -> DataFrame:
+    """A stored table to join to, marked to be sent whole to every task unless it has over ``rows`` rows."""
+    return F.broadcast(side) if side.count() <= rows else side
+
+
+def join_lookup(lines: DataFrame, side: DataFrame, key: str, stored: DataFrame, how: str = "inner",
+                by: str | Column = "OrderID", rows: int = WHOLE_ROWS) -> DataFrame:
+    """``lines`` joined to a stored ``side`` that is far smaller, such as the products of a shop.
+
+    With up to ``rows`` rows it is sent to every task, and the lines stay
+    where they are.  A larger one is joined as in ``join_spread``, and common
+    keys are then looked for in ``stored``, the table the lines come from.
+    """
+    if side.count() <= rows:
+        return lines.join(F.broadcast(side), key, how)
+    return join_spread(lines, side, key, common_keys(stored, [key])[key], how, by)
+
+
 def deal_rows(df: DataFrame, columns: Sequence[str], key: str | Column, rows: int = ROWS_PER_TASK) -> tuple[DataFrame, bool]:
     """``df`` dealt to tasks of about ``rows`` rows by the values of ``columns``, to be grouped by these next.
 

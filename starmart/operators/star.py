@@ -4,8 +4,8 @@ The fact is one join chain over the silver order lines.  Dimension joins are
 plain equi-joins: Spark's adaptive execution turns a join into a broadcast
 only after measuring the built side.  Keys with very many lines, such as the
 trade account, are dealt to several tasks (see ``spread``).
-Only the calendar, whose size is bounded by the number of days in the order
-span, is broadcast by hint.  Labels are scrubbed on dimension rows before
+The calendar, whose size is bounded by the number of days in the order span,
+is broadcast by hint, and so are the products unless there are millions.  Labels are scrubbed on dimension rows before
 they meet the fact, so regular expressions run once per customer or product,
 not once per order line.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import full_name, gender_label, tidy, title_words
 from starmart.operators.keys import dense_keys
-from starmart.operators.spread import common_keys, join_spread
+from starmart.operators.spread import common_keys, join_lookup, join_spread
 from starmart.schemas import ANALYTICS_COLUMNS, MONEY
 
 
@@ -80,9 +80,9 @@ def priced_lines(orders: DataFrame, products: DataFrame, customers: DataFrame,
                            "SellingPrice", "CostPrice")
     cust = customers.select(F.col("CustomerID_BK").alias("CustomerID"), "CustomerKey")
     cal = F.broadcast(dates.select(F.col("Date").alias("OrderDate"), "DateKey"))
-    common = common_keys(orders, ["ProductID", "CustomerID"])
-    lines = join_spread(orders, prod, "ProductID", common["ProductID"])
-    lines = join_spread(lines, cust, "CustomerID", common["CustomerID"])
+    # Customers first, so that what products add is not shuffled with the lines.
+    lines = join_spread(orders, cust, "CustomerID", common_keys(orders, ["CustomerID"])["CustomerID"])
+    lines = join_lookup(lines, prod, "ProductID", orders)
     return line_measures(lines.join(cal, "OrderDate", "left"))
 
 
@@ -116,10 +116,10 @@ def analytics_facts(fact: DataFrame, products: DataFrame, customers: DataFrame,
                     dates: DataFrame) -> DataFrame:
     """One flat, labelled row per fact line; dimensions are looked up by key with left joins."""
     cal = F.broadcast(dates.select("DateKey", "Year", "Month"))
-    common = common_keys(fact, ["ProductKey", "CustomerKey"])
     by = F.struct("DateKey", "Quantity", "Revenue", "Status", "PaymentMethod")
-    df = join_spread(fact, product_labels(products), "ProductKey", common["ProductKey"], "left", by)
-    df = join_spread(df, customer_labels(customers), "CustomerKey", common["CustomerKey"], "left", by)
+    common = common_keys(fact, ["CustomerKey"])["CustomerKey"]
+    df = join_spread(fact, customer_labels(customers), "CustomerKey", common, "left", by)
+    df = join_lookup(df, product_labels(products), "ProductKey", fact, "left", by)
     df = df.join(cal, "DateKey", "left")
     df = df.withColumns({
         "PaymentMethod": tidy("PaymentMethod"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import clean, cluster, encode, sketches, spread
+from starmart.operators import clean, cluster, encode, sketches, spread, star
 
 
 def _plan(df) -> str:
@@ -31,6 +31,36 @@ def test_a_common_key_is_dealt_to_several_tasks_and_loses_nothing(spark, how):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lines_stay_in_place_when_a_small_table_is_joined(spark, how):
+    lines = spark.range(1000).select(F.col("id").alias("OrderID"), F.when(F.col("id") % 9 > 0, F.col("id") % 50).alias("k"))
+    side = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k long, v string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small, large = (spread.join_lookup(lines, side, "k", lines, how, rows=n) for n in (4, 3))
+        assert "hashpartitioning" not in _plan(small) and "hashpartitioning" in _plan(large)
+        want = sorted(map(str, lines.join(side, "k", how).collect()))
+        assert sorted(map(str, small.collect())) == sorted(map(str, large.collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_order_lines_are_shuffled_by_customer_alone_for_the_fact_and_its_labels(spark):
+    orders = spark.sql("select 'O1' OrderID, concat('C', id) CustomerID, concat('P', id) ProductID, 2 Quantity, "
+                       "date'2024-01-05' OrderDate, 'Sent' Status, 'Cash' PaymentMethod from range(1)")
+    products = spark.sql("select concat('P', id) ProductID_BK, id ProductKey, 'Toys' Category, 'Abc' Brand, 3.00BD SellingPrice, 1.00BD CostPrice from range(1)")
+    customers = spark.sql("select concat('C', id) CustomerID_BK, id CustomerKey, 'F' Gender, 'Leeds' City, 'Ann' FirstName, 'Lee' LastName from range(1)")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = star.fact_sales(orders, products, customers, star.dim_date(orders))
+        assert _plan(fact).count("SortMergeJoin") == 1
+        labelled = star.analytics_facts(fact.localCheckpoint(), products, customers, star.dim_date(orders))
+        assert _plan(labelled).count("SortMergeJoin") == 1
+        assert [(r.Brand, r.City, r.Revenue) for r in labelled.collect()] == [("Abc", "Leeds", 6)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_no_rows_have_no_common_keys(spark):
     assert spread.common_keys(spark.createDataFrame([], "k string, n long"), ["k", "n"]) == {"k": {}, "n": {}}
 
