@@ -25,12 +25,15 @@ from starmart.functions import utc_date
 from starmart.operators import clean, star
 from starmart.operators.keys import dense_keys
 from starmart.operators.merge import merge_latest
+from starmart.operators.spread import ROWS_PER_TASK, deal_rows, whole_if_small
 from starmart.plans.publish import ANALYTICS_DDL
 from starmart.schemas import ANALYTICS_COLUMNS, CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
 from starmart.sources import VersionedGroup
 from starmart.sources.workspace import materialize
 
 MONTH = "order_month"
+# Order lines are written several times; keys as text take far less space this way.
+COMPRESSION = "zstd"
 _LINE = "OrderID string, CustomerID string, ProductID string, Quantity int, OrderDate date, Status string, PaymentMethod string"
 # Tables that only grow, one folder for each run.
 GROWING = {
@@ -72,6 +75,12 @@ def _upserted(old: DataFrame | None, batch: DataFrame, key: str, columns, surrog
     return numbered.select(*wanted) if kept is None else numbered.select(*wanted).unionByName(kept.select(*wanted))
 
 
+def _known_before(now: DataFrame, before: DataFrame, key: str, changed: Column, *more: Column) -> DataFrame:
+    """The ``key`` of each ``changed`` row that was there before, to be sent whole to every task if they are few."""
+    found = now.where(changed).join(before.select(key), key, "left_semi").select(key, *more)
+    return whole_if_small(materialize(found, "changed"))
+
+
 class IncrementalSales:
     """Silver, gold and analytics tables under one folder, brought up to date by ``apply``."""
 
@@ -89,25 +98,32 @@ class IncrementalSales:
         return self.spark.read.schema(GROWING[name]).parquet(f"{self.root}/{name}").where(F.col("run") <= last)
 
     def _add(self, name: str, run: int, rows: DataFrame, *folders: str) -> DataFrame:
-        rows.write.mode("overwrite").partitionBy(*folders).parquet(f"{self.root}/{name}/run={run}")
+        rows.write.mode("overwrite").option("compression", COMPRESSION).partitionBy(*folders).parquet(f"{self.root}/{name}/run={run}")
         return self._added(name, run).where(F.col("run") == run)
 
     def _new_lines(self, batch: DataFrame, last: int | None) -> DataFrame:
-        """Cleaned lines of the batch that are not in silver yet.
+        """Cleaned lines of the batch that are not in silver yet, those of a month in few tasks.
 
-        Only the order months that the batch touches are read back, and of
-        them only lines whose hash occurs in the batch go into the comparison.
+        Only the order months that the batch touches are read back.  They are
+        compared by hashes first, and only lines whose hash is known by all
+        their values.
         """
         month = F.coalesce(F.date_format("OrderDate", "yyyy-MM"), F.lit("none"))
-        lines = materialize(clean.clean_order_rows(batch).distinct().withColumn(MONTH, month), "lines")
+        rows = clean.clean_order_rows(batch).withColumn(MONTH, month)
+        months = {r[MONTH]: r["count"] for r in rows.groupBy(MONTH).count().collect()}
+        digest = F.xxhash64(*ORDER_COLUMNS)
+        buckets = 4 * max(months.values(), default=0) // ROWS_PER_TASK + 1
+        dealt, resent = deal_rows(rows.withColumn("_bucket", F.pmod(digest, F.lit(buckets))), [MONTH, "_bucket"], "OrderID")
+        lines = dealt.distinct().drop("_bucket")
+        if resent:
+            lines = lines.hint("rebalance", MONTH)
         if last is None:
             return lines
-        digest = F.xxhash64(*ORDER_COLUMNS)
-        months = [r[0] for r in lines.select(MONTH).distinct().collect()]
-        hashes = lines.select(digest.alias("_line")).distinct()
-        known = (self._added("silver_orders", last).where(F.col(MONTH).isin(months)).withColumn("_line", digest)
-                     .join(hashes, "_line", "left_semi"))
-        return lines.alias("n").join(known.alias("o"), _same(ORDER_COLUMNS), "left_anti")
+        lines = materialize(lines, "lines", COMPRESSION)
+        silver = self._added("silver_orders", last).where(F.col(MONTH).isin(list(months))).withColumn("_line", digest)
+        met = materialize(lines.select(digest.alias("_line")).join(silver.select("_line"), "_line", "left_semi"), "met")
+        known = materialize(silver.join(whole_if_small(met), "_line", "left_semi").select(*ORDER_COLUMNS), "known")
+        return lines.alias("n").join(whole_if_small(known).alias("o"), _same(ORDER_COLUMNS), "left_anti")
 
     def apply(self, orders: DataFrame, products: DataFrame, customers: DataFrame, until: date | None = None) -> bool:
         """Apply all rows landed since the last run, up to and with the day ``until``; False if there are none.
@@ -136,38 +152,41 @@ class IncrementalSales:
         goods = self.store.write(run, "silver_products", _upserted(
             known_products, clean.clean_product_rows(products), "ProductID", PRODUCT_COLUMNS, "ProductKey", run,
             {"priced_in": prices, "labelled_in": F.struct("Category", "Brand")}))
+        known_customers = state("silver_customers")
         people = self.store.write(run, "silver_customers", _upserted(
-            state("silver_customers"), clean.clean_customer_rows(customers), "CustomerID", CUSTOMER_COLUMNS,
+            known_customers, clean.clean_customer_rows(customers), "CustomerID", CUSTOMER_COLUMNS,
             "CustomerKey", run, {"labelled_in": F.struct("Gender", "City", "FirstName", "LastName")}))
 
-        lines = self._add("silver_orders", run, self._new_lines(orders, last).hint("rebalance", MONTH), MONTH)
-        open_lines = lines.select(*ORDER_COLUMNS)
+        open_lines = self._add("silver_orders", run, self._new_lines(orders, last), MONTH).select(*ORDER_COLUMNS)
         if last is not None:
-            open_lines = open_lines.unionByName(state("waiting"))
-            repriced = (goods.where(F.col("priced_in") == run).join(known_products.select("ProductID"), "ProductID", "left_semi")
-                             .select("ProductID"))
-            if not repriced.isEmpty():
-                again = self._added("silver_orders", last).join(repriced, "ProductID", "left_semi")
-                # Lines that wait for their customer come from both sides.
-                open_lines = open_lines.unionByName(again.select(*ORDER_COLUMNS)).distinct()
-        placed = materialize(open_lines.join(goods.select("ProductID", "ProductKey", "SellingPrice", "CostPrice"), "ProductID", "left")
-                                       .join(people.select("CustomerID", "CustomerKey"), "CustomerID", "left"), "placed")
+            repriced = _known_before(goods, known_products, "ProductID", F.col("priced_in") == run)
+            # Waiting lines of a re-priced product are among all its lines.
+            again = self._added("silver_orders", last).join(repriced, "ProductID", "left_semi")
+            open_lines = (open_lines.unionByName(state("waiting").join(repriced, "ProductID", "left_anti").select(*ORDER_COLUMNS))
+                                    .unionByName(again.select(*ORDER_COLUMNS)))
+        prices = whole_if_small(goods.select("ProductID", "ProductKey", "SellingPrice", "CostPrice"))
+        placed = materialize(open_lines.join(people.select("CustomerID", "CustomerKey"), "CustomerID", "left")
+                                       .join(prices, "ProductID", "left"), "placed", COMPRESSION)
         unknown = F.col("ProductKey").isNull() | F.col("CustomerKey").isNull()
         self.store.write(run, "waiting", placed.where(unknown).select(*ORDER_COLUMNS))
         priced = star.line_measures(placed.where(~unknown)).where("Revenue is not null and Cost is not null")
         self._add("fact_sales", run, priced.select(*ORDER_COLUMNS, "CustomerKey", "ProductKey", "Revenue", "Cost", "Profit"))
-        self._add("analytics_facts", run, self._labelled(run, goods, people))
+        self._add("analytics_facts", run, self._labelled(run, goods, people, known_products, known_customers))
         self.store.write(run, "applied", self.spark.createDataFrame([(max(filter(None, newest)),)], "day date"))
         self.store.publish(run)
         return True
 
-    def _labelled(self, run: int, products: DataFrame, customers: DataFrame) -> DataFrame:
+    def _labelled(self, run: int, products: DataFrame, customers: DataFrame, known_products: DataFrame | None,
+                  known_customers: DataFrame | None) -> DataFrame:
         """Analytics rows for the fact rows of this run, and for older ones whose labels changed in it."""
-        fact = self._valid(self._added("fact_sales", run), products, customers, ["priced_in"], [])
-        changed = [df.where(F.col("labelled_in") == run).select(key, F.lit(True).alias(f"_{key}"))
-                   for df, key in ((products, "ProductKey"), (customers, "CustomerKey"))]
-        rows = (fact.join(changed[0], "ProductKey", "left").join(changed[1], "CustomerKey", "left")
-                    .where((F.col("run") == run) | F.col("_ProductKey") | F.col("_CustomerKey")))
+        rows = self._added("fact_sales", run)
+        older, rows = rows.where(F.col("run") < run), rows.where(F.col("run") == run)
+        if known_products is not None:
+            older = self._valid(older, products, customers, ["priced_in"], [])
+            for now, before, key in ((products, known_products, "ProductKey"), (customers, known_customers, "CustomerKey")):
+                changed = _known_before(now, before, key, F.col("labelled_in") == run, F.lit(True).alias(f"_{key}"))
+                older = older.join(changed, key, "left")
+            rows = rows.unionByName(older.where("_ProductKey or _CustomerKey").drop("_ProductKey", "_CustomerKey"))
         dated = rows.withColumn("DateKey", F.date_format("OrderDate", "yyyyMMdd").cast("int"))
         dates = star.calendar_attributes(rows.where("OrderDate is not null").select(F.col("OrderDate").alias("Date")).distinct())
         return star.analytics_facts(dated, products, customers, dates)
@@ -178,7 +197,7 @@ class IncrementalSales:
         for df, key, marks in ((products, "ProductKey", by_product), (customers, "CustomerKey", by_customer)):
             if marks:
                 since = F.greatest(*marks) if len(marks) > 1 else F.col(marks[0])
-                rows = rows.join(df.select(key, since.alias("_since")), key).where(F.col("run") >= F.col("_since")).drop("_since")
+                rows = rows.join(whole_if_small(df.select(key, since.alias("_since"))), key).where(F.col("run") >= F.col("_since")).drop("_since")
         return rows
 
     def fact_sales(self) -> DataFrame:

@@ -46,12 +46,12 @@ class Workspace:
         return f"{self.path}/{name}"
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to a new folder in the shared workspace and return a reader over it.
 
     Unlike ``checkpoint()`` on a plan that is not cached, the plan runs
     once; the reader starts a short lineage that survives lost executors.
     """
     path = f"{workspace_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.parquet(path)

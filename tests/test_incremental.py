@@ -84,6 +84,22 @@ def test_any_grouping_of_days_equals_a_full_build(spark, feeds, rebuilt, tmp_pat
     assert (rows(sales.fact_sales(), [*ORDER_COLUMNS, "Revenue", "Cost", "Profit"]), rows(sales.analytics_facts(), LABELS)) == rebuilt
 
 
+def test_products_never_move_order_lines_between_tasks(spark, feeds, tmp_path, monkeypatch):
+    sales, plans = IncrementalSales(spark, str(tmp_path)), []
+    add = sales._add
+    monkeypatch.setattr(sales, "_add", lambda name, run, df, *folders: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or add(name, run, df, *folders))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for day in (3, 6):
+            sales.apply(**feeds, until=dt.date(2023, 1, day))
+        plans.append(sales.fact_sales()._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Silver, fact and analytics rows of two runs, then the fact as read: only labels of customers need a shuffle.
+    assert [plan.count("SortMergeJoin") for plan in plans] == [0, 0, 1, 0, 0, 1, 0]
+
+
 def test_a_stop_before_publishing_changes_nothing_and_a_rerun_ends_alike(spark, feeds, rebuilt, tmp_path, monkeypatch):
     sales = IncrementalSales(spark, str(tmp_path))
     sales.apply(**feeds, until=dt.date(2023, 1, 2))
