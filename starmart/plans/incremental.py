incremental_refresh: read only newly landed raw rows, and earlier fact rows once

Symptom: Each run of incremental_refresh read the raw tables several times in full, and the earlier fact rows three times.
Evidence: Over 3.8 million order lines in three runs it read 93.7 million rows: the landing day was computed from the landing time, so the scan could skip nothing, and the search for rows with changed labels ran again for each step that used its result.
Fix: The landing time itself is compared, so the Parquet scan skips parts with other days only; the rows found for new labels are stored once and read back.
Effect: at 1 GB of input CPU 2757 -> 2995 s, shuffle 4.02 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 12.95 -> 8.88 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 13492 -> 10170 s, shuffle 37.46 -> 37.46 GB, spill 6.06 -> 6.06 GB, read 73.54 -> 48.52 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 3354 -> 2313 s, shuffle 3.93 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 12.56 -> 8.59 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -52,6 +52,20 @@ def _same(columns) -> Column:
     return out
 
 
+def landed_between(df: DataFrame, after: date | None, until: date | None) -> DataFrame:
+    """Raw rows landed on a UTC day later than ``after`` and not later than ``until``; None sets no bound.
+
+    The landing time itself is compared, so the scan skips stored parts that
+    hold other days only.
+    """
+    def next_day(day: date) -> Column:
+        return F.timestamp_seconds(F.lit(((day - date(1970, 1, 1)).days + 1) * 86400))
+
+    if after is not None:
+        df = df.where(F.col("_ingested_at") >= next_day(after))
+    return df if until is None else df.where(F.col("_ingested_at") < next_day(until))
+
+
 def _upserted(old: DataFrame | None, batch: DataFrame, key: str, columns, surrogate: str, run: int,
               marks: Mapping[str, Column]) -> DataFrame:
     """The dimension with ``batch`` merged in, the latest landed record per key winning.
@@ -135,11 +149,7 @@ class IncrementalSales:
         last, through = self.store.latest_version(), self.applied_through()
         run, day = self.store.next_version(), utc_date("_ingested_at")
 
-        def landed(df: DataFrame) -> DataFrame:
-            df = df if through is None else df.where(day > F.lit(through))
-            return df if until is None else df.where(day <= F.lit(until))
-
-        orders, products, customers = map(landed, (orders, products, customers))
+        orders, products, customers = (landed_between(df, through, until) for df in (orders, products, customers))
         newest = [df.agg(F.max(day)).first()[0] for df in (orders, products, customers)]
         if not any(newest):
             return False
@@ -186,7 +196,9 @@ class IncrementalSales:
             for now, before, key in ((products, known_products, "ProductKey"), (customers, known_customers, "CustomerKey")):
                 changed = _known_before(now, before, key, F.col("labelled_in") == run, F.lit(True).alias(f"_{key}"))
                 older = older.join(changed, key, "left")
-            rows = rows.unionByName(older.where("_ProductKey or _CustomerKey").drop("_ProductKey", "_CustomerKey"))
+            # Stored, as the steps below read the rows several times and would search all earlier ones each time.
+            older = materialize(older.where("_ProductKey or _CustomerKey").drop("_ProductKey", "_CustomerKey"), "relabelled", COMPRESSION)
+            rows = rows.unionByName(older)
         dated = rows.withColumn("DateKey", F.date_format("OrderDate", "yyyyMMdd").cast("int"))
         dates = star.calendar_attributes(rows.where("OrderDate is not null").select(F.col("OrderDate").alias("Date")).distinct())
         return star.analytics_facts(dated, products, customers, dates)

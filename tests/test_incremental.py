@@ -6,11 +6,12 @@ All rows below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from starmart.operators import clean, star
-from starmart.plans.incremental import IncrementalSales
+from starmart.plans.incremental import IncrementalSales, landed_between
 from starmart.plans.refresh import GOLD_TABLES, Lake, refresh_gold, refresh_silver
 from starmart.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
 from tests.test_history import at, order, raw
@@ -100,6 +101,35 @@ def test_products_never_move_order_lines_between_tasks(spark, feeds, tmp_path, m
     assert [plan.count("SortMergeJoin") for plan in plans] == [0, 0, 1, 0, 0, 1, 0]
 
 
+def test_rows_of_other_landing_days_are_skipped_by_the_scan(spark, tmp_path):
+    times = [None, *(f"2023-01-0{d}T{t}+00:00" for d in (1, 2, 3) for t in ("00:00:00", "23:59:59.999999"))]
+    stamps = spark.createDataFrame([(t,) for t in times], "text string").selectExpr("text", "cast(text as timestamp) as _ingested_at")
+    stamps.write.parquet(f"{tmp_path}/raw")
+    raw_rows, first, second = spark.read.parquet(f"{tmp_path}/raw"), dt.date(2023, 1, 1), dt.date(2023, 1, 2)
+    for zone in ("UTC", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            landed = landed_between(raw_rows, first, second)
+            plan = landed._jdf.queryExecution().executedPlan().toString()
+            got = [{r.text for r in df.collect()} for df in (landed, landed_between(raw_rows, second, dt.date.max), landed_between(raw_rows, None, first))]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == [set(times[3:5]), set(times[5:]), set(times[1:3])]
+        pushed = plan[plan.index("PushedFilters"):]
+        assert "GreaterThanOrEqual(_ingested_at" in pushed and "LessThan(" in pushed
+
+
+def test_earlier_fact_rows_are_searched_once_for_new_labels(spark, feeds, tmp_path, monkeypatch):
+    sales, plans = IncrementalSales(spark, str(tmp_path)), {}
+    add = sales._add
+    monkeypatch.setattr(sales, "_add", lambda name, run, df, *folders: plans.update({
+        name: df._jdf.queryExecution().optimizedPlan().toString()}) or add(name, run, df, *folders))
+    for day in (2, 6):
+        sales.apply(**feeds, until=dt.date(2023, 1, day))
+    # Runs are numbered from 0, so the second one reads its own rows of run 1 and none of those before.
+    assert re.search(r"run#\d+ = 1\)", plans["analytics_facts"]) and not re.search(r"run#\d+ < 1\)", plans["analytics_facts"])
+
+
 def test_a_stop_before_publishing_changes_nothing_and_a_rerun_ends_alike(spark, feeds, rebuilt, tmp_path, monkeypatch):
     sales = IncrementalSales(spark, str(tmp_path))
     sales.apply(**feeds, until=dt.date(2023, 1, 2))
